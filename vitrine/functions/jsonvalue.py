@@ -75,7 +75,7 @@ def integer_like(v: Column) -> tuple[Column, Column]:
     truncated_num = F.when(num >= 0, F.floor(num)).otherwise(F.ceil(num)).cast("decimal(38,0)")
     text = F.try_variant_get(v, "$", "string")
     int_text = F.regexp_extract(text, r"^[\t\n\x0b\x0c\r ]*([+-]?[0-9]+)[\t\n\x0b\x0c\r ]*$", 1)
-    from_text = F.try_cast(int_text, "decimal(38,0)")
+    from_text = int_text.try_cast("decimal(38,0)")
     ok = (k.isin("integer", "number") & truncated_num.isNotNull()) | ((k == "string") & (int_text != "") & from_text.isNotNull())
     value = F.when(k.isin("integer", "number"), truncated_num).when(k == "string", from_text)
     return ok, F.when(ok, value)
@@ -101,6 +101,6 @@ def truthy(raw: Column) -> Column:
     """
     t = F.trim(raw)
     squeezed = F.regexp_replace(t, r"\s", "")
-    is_zero = t.rlike(_NUMBER) & (F.try_cast(t, "double") == 0)
+    is_zero = t.rlike(_NUMBER) & (t.try_cast("double") == 0)
     falsy = t.isNull() | t.isin("null", "false", '""') | squeezed.isin("[]", "{}") | is_zero
     return ~falsy
