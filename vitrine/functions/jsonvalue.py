@@ -23,7 +23,8 @@ def parse_object(text: Column) -> Column:
 
 def member(obj: Column, name: str) -> Column:
     """The member as a variant; SQL null when absent, variant null for JSON null."""
-    return F.variant_get(obj, f"$.{name}") if _simple(name) else F.variant_get(obj, f"$['{name}']")
+    path = f"$.{name}" if _simple(name) else f"$['{name}']"
+    return F.variant_get(obj, path, "variant")
 
 
 def _simple(name: str) -> bool:
