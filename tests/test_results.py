@@ -166,3 +166,29 @@ def test_log_tally_matches_python(spark, sf001, runs):
                 want[(r["run_id"], p[1])][0 if p[0] == "PASS" else 1] += 1
     got = {(x.run_id, x.suite): [x.passed, x.failed] for x in jobs.test_log_tally(spark, sf001).collect()}
     assert got == dict(want)
+
+
+def test_check_responses_rules(spark):
+    # made-up recorded responses
+    resp = spark.createDataFrame([
+        (1, "regression", "product_not_found", 404, None, None),
+        (1, "regression", "product_detail", 200, '{"name": "x"}', None),
+        (1, "regression", "products_list", 200, "[1]", None),
+        (1, "regression", "health", 500, None, None),
+        (1, "smoke", "/healthz", None, None, "timeout"),
+        (1, "regression", "unknown_check", 200, None, None),
+        (1, "regression", "related_products", 200, '{"products": []}', None),
+    ], "run_id bigint, suite string, name string, status int, body string, error string")
+    got = {r.name: (r.passed, r.reason) for r in ops.check_responses(resp, ops.expectations(spark)).collect()}
+    assert got == {
+        "product_not_found": (True, None), "product_detail": (False, "response check failed"),
+        "products_list": (True, None), "health": (False, "expected 200 got 500"), "/healthz": (False, "timeout"),
+        "unknown_check": (True, None), "related_products": (True, None),
+    }
+
+
+def test_check_responses_job_agrees_with_logs(spark, sf001):
+    rows = jobs.check_responses(spark, sf001).collect()
+    assert rows
+    judged = [r for r in rows if r.passed is not None]
+    assert all(r.agrees for r in judged if r.reason is None or r.reason.startswith("expected"))

@@ -207,3 +207,90 @@ def suite_results(parsed: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "PASS").alias("passed"), F.count_if(F.col("status") == "FAIL").alias("failed")
     )
     return agg.withColumn("ok", F.col("failed") == 0)
+
+
+# Checks of the smoke and regression suites: (name, expected status, body check).
+# Body checks: "is_list", "has_key:<k>", "list_or_products", "contains:<text>".
+SMOKE_CHECKS = [
+    ("/healthz", 200, None),
+    ("/api/products", 200, None),
+]
+REGRESSION_CHECKS = [
+    ("homepage_html", 200, None),
+    ("health", 200, None),
+    ("products_list", 200, "is_list"),
+    ("product_detail", 200, "has_key:id"),
+    ("product_not_found", 404, None),
+    ("discounted_products", 200, "list_or_products"),
+    ("discounted_with_filter", 200, None),
+    ("related_products", 200, "list_or_products"),
+    ("related_invalid", 404, None),
+]
+
+
+def expectations(spark) -> DataFrame:
+    rows = [("smoke", n, s, c) for n, s, c in SMOKE_CHECKS] + [("regression", n, s, c) for n, s, c in REGRESSION_CHECKS]
+    return spark.createDataFrame(rows, "suite string, name string, expected_status int, body_check string")
+
+
+def _body_ok(check: Column, body: Column) -> Column:
+    v = F.try_parse_json(body)
+    sch = F.schema_of_variant(v)
+    key = F.regexp_extract(check, "^has_key:(.*)$", 1)
+    text = F.regexp_extract(check, "^contains:(.*)$", 1)
+    products = F.schema_of_variant(F.try_variant_get(v, "$.products", "variant"))
+    return (
+        F.when(check == "is_list", sch.startswith("ARRAY"))
+        .when(check.startswith("has_key:"), sch.startswith("OBJECT") & F.array_contains(F.json_object_keys(F.to_json(v)), key))
+        .when(check == "list_or_products", sch.startswith("ARRAY") | F.coalesce(products.startswith("ARRAY"), F.lit(False)))
+        .when(check.startswith("contains:"), F.instr(F.lower(body), F.lower(text)) > 0)
+    )
+
+
+def check_responses(responses: DataFrame, expected: DataFrame, default_status: int = 200) -> DataFrame:
+    """Judge recorded responses as the suites do.
+
+    ``responses``: (run_id, suite, name, status, body, error); ``expected``:
+    (suite, name, expected_status, body_check). A transport error fails with
+    its text; then the status must equal the expected one (``expected X got Y``);
+    then an optional body check must hold (``response check failed``). A check
+    without an expectation expects ``default_status``. When neither a status
+    nor an error was recorded the verdict is null (``status not recorded``);
+    a body check is only applied to a recorded body.
+    """
+    j = responses.join(expected, ["suite", "name"], "left")
+    exp = F.coalesce(F.col("expected_status"), F.lit(default_status))
+    status_ok = F.col("status") == exp
+    body_ok = F.when(F.col("body_check").isNull() | F.col("body").isNull(), F.lit(True)).otherwise(
+        F.coalesce(_body_ok(F.col("body_check"), F.col("body")), F.lit(False))
+    )
+    passed = (
+        F.when(F.col("error").isNotNull(), F.lit(False)).when(F.col("status").isNull(), F.lit(None).cast("boolean"))
+        .otherwise(status_ok & body_ok)
+    )
+    reason = (
+        F.when(F.col("error").isNotNull(), F.col("error"))
+        .when(F.col("status").isNull(), F.lit("status not recorded"))
+        .when(~status_ok, F.concat(F.lit("expected "), exp.cast("string"), F.lit(" got "), F.col("status").cast("string")))
+        .when(~body_ok, F.lit("response check failed"))
+    )
+    keep = [c for c in responses.columns if c not in ("body", "error")]
+    return j.select(*keep, exp.cast("int").alias("expected_status"), passed.alias("passed"), reason.alias("reason"))
+
+
+def recorded_responses(test_runs: DataFrame) -> DataFrame:
+    """Smoke and regression results as the console log recorded them.
+
+    A PASS line's detail is the status code; a FAIL line's detail is either
+    ``expected X got Y`` (status Y) or the transport error. Bodies are not
+    logged. Also returns the logged verdict for comparison.
+    """
+    parsed = parse_test_logs(test_runs).filter(F.col("suite").isin("smoke", "regression") & F.col("test").isNotNull())
+    got = F.regexp_extract(F.coalesce("detail", F.lit("")), r"^expected [0-9]+ got ([0-9]+)$", 1)
+    plain = F.regexp_extract(F.coalesce("detail", F.lit("")), r"^([0-9]{3})$", 1)
+    status = F.when(got != "", got).when(plain != "", plain).cast("int")
+    error = F.when((F.col("status") == "FAIL") & (got == "") & (plain == ""), F.col("detail"))
+    return parsed.select(
+        "run_id", "line_no", "suite", F.col("test").alias("name"), status.alias("status"),
+        F.lit(None).cast("string").alias("body"), error.alias("error"), (F.col("status") == "PASS").alias("logged_passed"),
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.operators import results as ops
 from vitrine.session import work_dir
@@ -50,3 +51,12 @@ def test_log_tally(spark: SparkSession, root: str) -> DataFrame:
     out = f"{work_dir(spark, 'test-log')}/parsed_lines"
     ops.parse_test_logs(_runs(spark, root)).write.parquet(out)
     return ops.suite_results(spark.read.parquet(out))
+
+
+def check_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Re-judge the logged smoke and regression results and flag verdicts that disagree with the log."""
+    judged = ops.check_responses(ops.recorded_responses(_runs(spark, root)), ops.expectations(spark))
+    return judged.select(
+        "run_id", "line_no", "suite", "name", "expected_status", "status", "passed", "reason", "logged_passed",
+        (F.col("passed") == F.col("logged_passed")).alias("agrees"),
+    )
