@@ -8,7 +8,7 @@ computed on that row; only cross-report results shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.sources.schemas import DIAGNOSES, EVIDENCE
@@ -185,14 +185,13 @@ def failure_clusters(reports: DataFrame, checkpoint_every: int = 1) -> DataFrame
     Min-label propagation on the bipartite report-key graph: every key takes
     the smallest label of its reports, every report the smallest label of
     its keys, until nothing changes. Each round is a pair of partially
-    aggregated group-bys; lineage is cut with a reliable checkpoint each round.
+    aggregated group-bys; lineage is cut each round by writing the labels to
+    the shared checkpoint folder.
     Returns report_id, cluster_id (the smallest report_id of its cluster) and cluster_size.
     """
-    spark: SparkSession = reports.sparkSession
-    from vitrine.session import checkpoint_root
+    from vitrine.session import materialize
 
-    checkpoint_root(spark)
-    edges = _link_keys(reports).checkpoint()
+    edges = materialize(_link_keys(reports), "cluster-edges")
     labels = reports.select("report_id").distinct().select("report_id", F.col("report_id").alias("label"))
     round_no = 0
     while True:
@@ -204,7 +203,7 @@ def failure_clusters(reports: DataFrame, checkpoint_every: int = 1) -> DataFrame
             (F.col("plabel") < F.col("label")).alias("_changed"),
         )
         if round_no % checkpoint_every == 0:
-            new = new.checkpoint()
+            new = materialize(new, "cluster-labels")
         changed = new.filter(F.coalesce(F.col("_changed"), F.lit(False))).limit(1).count()
         labels = new.drop("_changed")
         if changed == 0:

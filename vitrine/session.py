@@ -59,3 +59,16 @@ def work_dir(spark: SparkSession, label: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialize(df, label: str = "stage"):
+    """Write ``df`` as a parquet table under the shared checkpoint root and read it back.
+
+    Cuts the lineage in one job (an eager ``checkpoint()`` of an unpersisted
+    DataFrame computes it twice) and leaves a copy that survives the loss of
+    any executor.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark, label)}/data"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
