@@ -143,3 +143,19 @@ def test_category_sections_utf16_order(spark):
     p, c, _, _ = _catalog(spark, prods, cats)
     got = [(r.label, r.position, r.product_ids) for r in catalog.category_sections(p, c).orderBy("position").collect()]
     assert got == [("Uncategorised", 1, [4, 3]), ("\U0001f600", 2, [2]), ("～", 3, [1])]
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from collections import Counter
+
+    def run():
+        return Counter(tuple(r) for r in jobs.list_reviews(spark, sf001).collect()), Counter(
+            tuple(r) for r in jobs.related_products(spark, sf001).collect())
+
+    base = run()
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        assert run() == base
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)

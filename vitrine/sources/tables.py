@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from vitrine.sources.schemas import CATALOG
 
 
+# CSV marker for a null field (the PostgreSQL COPY convention).
+CSV_NULL = "\\N"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -22,7 +26,8 @@ def read_catalog(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[s
 
     Columns are cast to the declared types, so a file that stores an id as
     int or a timestamp without zone still reads with the catalogue schema.
-    ``fmt`` may be ``parquet``, ``json`` or ``csv`` (with a header row).
+    ``fmt`` may be ``parquet``, ``json`` or ``csv`` (with a header row, outer
+    spaces kept, and nulls written as ``\\N`` so they differ from empty text).
     """
     out = {}
     for name, schema in CATALOG.items():
@@ -31,7 +36,12 @@ def read_catalog(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[s
         elif fmt == "json":
             raw = spark.read.schema(schema).json(f"{root.rstrip('/')}/{name}.json")
         elif fmt == "csv":
-            raw = spark.read.schema(schema).option("header", True).csv(f"{root.rstrip('/')}/{name}.csv")
+            raw = (
+                spark.read.schema(schema).option("header", True).option("multiLine", True)
+                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+                .option("nullValue", CSV_NULL).option("emptyValue", "")
+                .csv(f"{root.rstrip('/')}/{name}.csv")
+            )
         else:
             raise ValueError(f"unknown format {fmt!r}")
         out[name] = raw.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
