@@ -224,3 +224,11 @@ def test_failure_clusters(spark, sf001, reports):
     want = {rid: (min(m), len(m)) for m in comp.values() for rid in m}
     got = {x.report_id: (x.cluster_id, x.cluster_size) for x in jobs.failure_clusters(spark, sf001).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("name", ["event_timeline", "environments_touching", "suite_flakiness", "environment_expiry",
+                                  "reconcile_cycles", "environment_activity"])
+def test_matches_reference_sql(spark, sf001, name):
+    from tests.oracle import assert_same
+
+    assert_same(getattr(jobs, name)(spark, sf001), sf001, getattr(ops, name.upper() + "_SQL"))

@@ -149,3 +149,65 @@ def environment_activity(events: DataFrame) -> DataFrame:
         F.count_distinct("correlation_id").alias("cycles"),
         F.min("occurred_at").alias("first_at"), F.max("occurred_at").alias("last_at"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw event table, used by the tests.
+_EVENTS = "(SELECT DISTINCT * FROM lifecycle_events)"
+
+EVENT_TIMELINE_SQL = f"""
+SELECT environment, CAST(n - r + 1 AS INTEGER) AS position, event_id, occurred_at, type, test_suite, outcome, message
+FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY environment ORDER BY occurred_at DESC, event_id DESC) AS r,
+         LEAST(COUNT(*) OVER (PARTITION BY environment), 20) AS n
+  FROM {_EVENTS}
+) WHERE r <= 20
+"""
+
+ENVIRONMENTS_TOUCHING_SQL = f"""
+SELECT environment, COUNT(*) AS matching_events, MIN(occurred_at) AS first_at, MAX(occurred_at) AS last_at
+FROM {_EVENTS} WHERE list_contains(file_patterns, 'db/migrations/') GROUP BY environment
+"""
+
+SUITE_FLAKINESS_SQL = f"""
+SELECT environment, test_suite, passed, failed, failed / (passed + failed) AS fail_rate,
+       CAST(CASE WHEN failed / (passed + failed) > 0.3 THEN 10 ELSE 0 END AS INTEGER) AS penalty
+FROM (
+  SELECT environment, test_suite,
+         COUNT(*) FILTER (WHERE outcome IS NOT DISTINCT FROM 'Succeeded') AS passed,
+         COUNT(*) FILTER (WHERE outcome IS DISTINCT FROM 'Succeeded') AS failed
+  FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY environment ORDER BY occurred_at DESC, event_id DESC) AS r FROM {_EVENTS}
+  ) WHERE r <= 10 AND type = 'TestFinished'
+  GROUP BY environment, test_suite
+)
+"""
+
+ENVIRONMENT_EXPIRY_SQL = f"""
+SELECT environment, provisioned_at, provisioned_at + INTERVAL 48 HOUR AS expires_at,
+       provisioned_at + INTERVAL 48 HOUR < TIMESTAMPTZ '2026-07-01 00:00:00+00' AS expired, last_event_at
+FROM (
+  SELECT environment, MIN(occurred_at) FILTER (WHERE type = 'Provisioned') AS provisioned_at, MAX(occurred_at) AS last_event_at
+  FROM {_EVENTS} GROUP BY environment
+) WHERE provisioned_at IS NOT NULL
+"""
+
+RECONCILE_CYCLES_SQL = f"""
+SELECT environment, correlation_id, COUNT(*) AS events, MIN(occurred_at) AS first_at, MAX(occurred_at) AS last_at,
+       epoch_us(MAX(occurred_at)) / 1e6 - epoch_us(MIN(occurred_at)) / 1e6 AS seconds,
+       COUNT(*) FILTER (WHERE type = 'Error') AS errors,
+       COUNT(*) FILTER (WHERE type = 'TestFinished') AS tests_finished,
+       COUNT(*) FILTER (WHERE type = 'TestFinished' AND outcome IS DISTINCT FROM 'Succeeded') AS tests_failed,
+       bool_or(type = 'Ready') AS ready
+FROM {_EVENTS} WHERE correlation_id IS NOT NULL GROUP BY environment, correlation_id
+"""
+
+ENVIRONMENT_ACTIVITY_SQL = f"""
+SELECT environment, COUNT(*) AS events,
+       COUNT(*) FILTER (WHERE type = 'Provisioned') AS provisioned,
+       COUNT(*) FILTER (WHERE type = 'TestStarted') AS test_started,
+       COUNT(*) FILTER (WHERE type = 'TestFinished') AS test_finished,
+       COUNT(*) FILTER (WHERE type = 'Error') AS errors,
+       COUNT(*) FILTER (WHERE type = 'Ready') AS ready,
+       COUNT(DISTINCT correlation_id) AS cycles, MIN(occurred_at) AS first_at, MAX(occurred_at) AS last_at
+FROM {_EVENTS} GROUP BY environment
+"""

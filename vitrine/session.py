@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.driver.memory": "8g",
+    # keyed stream state (seen event ids, remaining stock) lives on local disk, not the JVM heap
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

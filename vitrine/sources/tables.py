@@ -48,16 +48,26 @@ def read_catalog(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[s
     return out
 
 
-def read_catalog_jdbc(spark: SparkSession, url: str, properties: dict | None = None) -> dict[str, DataFrame]:
+def read_catalog_jdbc(
+    spark: SparkSession, url: str, properties: dict | None = None, num_partitions: int = 8
+) -> dict[str, DataFrame]:
     """The four catalogue tables from a database over JDBC, typed as declared.
 
-    Each table is read with a numeric id range split so the scan runs in
-    parallel; ``properties`` carries the driver class and credentials.
+    Each table is read as ``num_partitions`` parallel range scans of its id,
+    with bounds taken from a min/max query the database answers itself;
+    ``properties`` carries the driver class and credentials.
     """
     props = dict(properties or {})
     out = {}
     for name, schema in CATALOG.items():
-        df = spark.read.jdbc(url, name, properties=props)
+        bounds = spark.read.jdbc(url, f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {name}) b", properties=props).first()
+        if bounds is None or bounds["lo"] is None:
+            df = spark.read.jdbc(url, name, properties=props)
+        else:
+            df = spark.read.jdbc(
+                url, name, column="id", lowerBound=int(bounds["lo"]), upperBound=int(bounds["hi"]) + 1,
+                numPartitions=num_partitions, properties=props,
+            )
         out[name] = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     return out
 
