@@ -192,3 +192,10 @@ def test_check_responses_job_agrees_with_logs(spark, sf001):
     assert rows
     judged = [r for r in rows if r.passed is not None]
     assert all(r.agrees for r in judged if r.reason is None or r.reason.startswith("expected"))
+
+
+@pytest.mark.parametrize("name", ["failure_counts", "pass_rates", "flaky_tests", "slowest_tests", "run_phases"])
+def test_matches_reference_sql(spark, sf001, name):
+    from tests.oracle import assert_same
+
+    assert_same(getattr(jobs, name)(spark, sf001), sf001, getattr(ops, name.upper() + "_SQL"))

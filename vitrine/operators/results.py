@@ -294,3 +294,57 @@ def recorded_responses(test_runs: DataFrame) -> DataFrame:
         "run_id", "line_no", "suite", F.col("test").alias("name"), status.alias("status"),
         F.lit(None).cast("string").alias("body"), error.alias("error"), (F.col("status") == "PASS").alias("logged_passed"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw test_runs table, used by the tests.
+_RESULTS = """(
+  SELECT run_id, pr_number, commit_sha, UNNEST(res) AS r, generate_subscripts(res, 1) - 1 AS position
+  FROM (SELECT *, json_transform(results,
+        '[{"suite":"VARCHAR","name":"VARCHAR","status":"VARCHAR","duration_seconds":"INTEGER"}]') AS res FROM test_runs)
+)"""
+
+FAILURE_COUNTS_SQL = f"""
+SELECT r.suite AS suite, r.name AS name, COUNT(*) AS failures, COUNT(DISTINCT run_id) AS runs
+FROM {_RESULTS} WHERE r.status = 'Failed' GROUP BY 1, 2
+"""
+
+PASS_RATES_SQL = f"""
+SELECT run_id, r.suite AS suite, COUNT(*) AS total, COUNT(*) FILTER (WHERE r.status = 'Succeeded') AS passed,
+       COUNT(*) FILTER (WHERE r.status = 'Succeeded') * 100.0 / COUNT(*) AS pass_rate
+FROM {_RESULTS} GROUP BY 1, 2
+"""
+
+FLAKY_TESTS_SQL = f"""
+SELECT suite, name, COUNT(*) AS commits, COUNT(*) FILTER (WHERE flaky) AS flaky_commits,
+       COUNT(*) FILTER (WHERE flaky) / COUNT(*) AS flaky_rate
+FROM (
+  SELECT r.suite AS suite, r.name AS name, pr_number, commit_sha,
+         bool_or(r.status = 'Succeeded') AND bool_or(r.status = 'Failed') AS flaky
+  FROM {_RESULTS} WHERE r.status IN ('Succeeded', 'Failed') GROUP BY 1, 2, 3, 4
+) GROUP BY 1, 2 HAVING COUNT(*) FILTER (WHERE flaky) > 0
+"""
+
+SLOWEST_TESTS_SQL = f"""
+SELECT run_id, CAST(position AS INTEGER) AS position, r.suite AS suite, r.name AS name, r.duration_seconds AS duration_seconds
+FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY run_id ORDER BY r.duration_seconds DESC NULLS LAST, position DESC) AS k
+  FROM {_RESULTS}
+) WHERE k = 1
+"""
+
+RUN_PHASES_SQL = f"""
+SELECT t.run_id,
+       CASE WHEN COALESCE(live, 0) = 0 OR live = pending THEN 'Pending'
+            WHEN pending + running > 0 THEN 'Running'
+            WHEN failed = 0 THEN 'Succeeded'
+            WHEN succeeded = 0 THEN 'Failed'
+            ELSE 'PartiallyFailed' END AS phase,
+       COALESCE(succeeded, 0) AS succeeded, COALESCE(failed, 0) AS failed, COALESCE(skipped, 0) AS skipped
+FROM test_runs t LEFT JOIN (
+  SELECT run_id, COUNT(*) FILTER (WHERE r.status IS DISTINCT FROM 'Skipped') AS live,
+         COUNT(*) FILTER (WHERE r.status = 'Pending') AS pending, COUNT(*) FILTER (WHERE r.status = 'Running') AS running,
+         COUNT(*) FILTER (WHERE r.status = 'Succeeded') AS succeeded, COUNT(*) FILTER (WHERE r.status = 'Failed') AS failed,
+         COUNT(*) FILTER (WHERE r.status = 'Skipped') AS skipped
+  FROM {_RESULTS} GROUP BY run_id
+) s ON s.run_id = t.run_id
+"""
