@@ -15,20 +15,22 @@ from pyspark.sql import functions as F
 from vitrine.functions.jsonvalue import truthy, value_text
 from vitrine.functions.ordering import global_top
 from vitrine.functions.timeutil import duration_seconds, instant_lit
-from vitrine.sources.schemas import PROCESSES, SPANS
+from vitrine.sources.schemas import PROCESSES, SPANS, span_schema
 
 MISSING = "?"
 
 
-def parse_traces(traces: DataFrame) -> DataFrame:
+def parse_traces(traces: DataFrame, spans_type=SPANS) -> DataFrame:
     """One row per distinct traceID: ``trace_id``, typed ``spans`` array and ``processes`` map.
 
-    Copies of a trace share its id, so they are dropped with a shuffle on the id.
+    Copies of a trace share its id, so they are dropped with a shuffle on the
+    id. ``spans_type`` names the span fields to build (see ``span_schema``);
+    the JSON reader skips the rest, such as long log fields.
     """
     distinct = traces.dropDuplicates(["traceID"])
     return distinct.select(
         F.col("traceID").alias("trace_id"),
-        F.coalesce(F.from_json("spans", SPANS), F.array().cast(SPANS)).alias("spans"),
+        F.coalesce(F.from_json("spans", spans_type), F.array().cast(spans_type)).alias("spans"),
         F.coalesce(F.from_json("processes", PROCESSES), F.create_map().cast(PROCESSES)).alias("processes"),
     )
 
@@ -59,7 +61,8 @@ def explode_spans(parsed: DataFrame) -> DataFrame:
 
 def read_spans(traces: DataFrame) -> DataFrame:
     """Flatten traces to one row per span with service, operation and timing."""
-    s = explode_spans(parse_traces(traces))
+    fields = span_schema("spanID", "operationName", "startTime", "duration", "processID", count_only=("tags", "logs"))
+    s = explode_spans(parse_traces(traces, fields))
     span = F.col("span")
     return s.select(
         "trace_id", "position", span["spanID"].alias("span_id"),
@@ -75,13 +78,13 @@ def read_spans(traces: DataFrame) -> DataFrame:
 
 def list_services(traces: DataFrame) -> DataFrame:
     """Services that spans resolve to, with their span counts."""
-    s = explode_spans(parse_traces(traces)).filter(F.col("service_name").isNotNull())
+    s = explode_spans(parse_traces(traces, span_schema("processID"))).filter(F.col("service_name").isNotNull())
     return s.groupBy(F.col("service_name").alias("service")).agg(F.count(F.lit(1)).alias("span_count"))
 
 
 def trace_summaries(traces: DataFrame) -> DataFrame:
     """Per trace: span count, start and duration of the first listed span, and an error flag."""
-    t = parse_traces(traces)
+    t = parse_traces(traces, span_schema("startTime", "duration", "tags"))
     first = F.try_element_at("spans", F.lit(1))
     dur = F.coalesce(first["duration"], F.lit(0).cast("long"))
     return t.select(
@@ -96,7 +99,7 @@ def trace_summaries(traces: DataFrame) -> DataFrame:
 
 def span_details(traces: DataFrame) -> DataFrame:
     """Per span: service, operation, milliseconds, error flag and HTTP status (last tag wins)."""
-    s = explode_spans(parse_traces(traces))
+    s = explode_spans(parse_traces(traces, span_schema("operationName", "duration", "processID", "tags")))
     tags = F.coalesce(F.col("span")["tags"], F.array())
     err = _last_tag(tags, "error")
     status = _last_tag(tags, "http.status_code")
@@ -115,7 +118,7 @@ LOG_KEYS = ("message", "error", "event")
 
 def span_log_messages(traces: DataFrame) -> DataFrame:
     """The message, error and event fields of span logs, in their original order."""
-    s = explode_spans(parse_traces(traces))
+    s = explode_spans(parse_traces(traces, span_schema("processID", "logs")))
     logs = s.select(
         "trace_id", F.col("position").alias("span_position"),
         F.posexplode(F.coalesce(F.col("span")["logs"], F.array())).alias("log_position", "log"),
@@ -143,7 +146,7 @@ def find_traces(
     Qualification is a per-trace ``exists`` over its spans; the newest
     ``limit`` traces are kept with a top-k and returned whole, one row per span.
     """
-    t = parse_traces(traces)
+    t = parse_traces(traces, span_schema("spanID", "startTime", "processID", "tags"))
     end = instant_lit(now)
     end_us = F.unix_micros(end)
     start_us = end_us - F.lit(duration_seconds(lookback) * 1_000_000)
@@ -175,7 +178,8 @@ def service_error_rates(traces: DataFrame) -> DataFrame:
     Each trace contributes its distinct services (computed on the row, no
     shuffle), so the only shuffle is the final, partially aggregated count.
     """
-    t = parse_traces(traces)
+    t = parse_traces(traces, span_schema("processID", "tags"))
+
     def svc(s):
         return F.coalesce(service_of(s, F.col("processes")), F.lit(MISSING))
 
@@ -193,7 +197,7 @@ def service_error_rates(traces: DataFrame) -> DataFrame:
 
 def operation_latency(traces: DataFrame) -> DataFrame:
     """Span counts and latency figures per service and operation."""
-    s = explode_spans(parse_traces(traces))
+    s = explode_spans(parse_traces(traces, span_schema("operationName", "duration", "processID")))
     d = F.col("span")["duration"]
     keyed = s.select(
         F.coalesce("service_name", F.lit(MISSING)).alias("service"),
@@ -213,7 +217,7 @@ def operation_latency(traces: DataFrame) -> DataFrame:
 
 def http_status_breakdown(traces: DataFrame) -> DataFrame:
     """Span counts per service and HTTP status (the last truthy status tag)."""
-    s = explode_spans(parse_traces(traces))
+    s = explode_spans(parse_traces(traces, span_schema("processID", "tags")))
     status = _last_tag(F.coalesce(F.col("span")["tags"], F.array()), "http.status_code")
     keyed = s.select(
         F.coalesce("service_name", F.lit(MISSING)).alias("service"),
@@ -228,7 +232,7 @@ def span_latency_quantiles(traces: DataFrame, accuracy: int = 10_000) -> DataFra
     ``percentile_approx`` merges per-task quantile summaries; with the default
     accuracy each returned duration's rank is within 0.01% of the exact rank.
     """
-    s = explode_spans(parse_traces(traces)).filter(F.col("span")["duration"].isNotNull())
+    s = explode_spans(parse_traces(traces, span_schema("duration", "processID"))).filter(F.col("span")["duration"].isNotNull())
     keyed = s.select(F.coalesce("service_name", F.lit(MISSING)).alias("service"), F.col("span")["duration"].alias("d"))
     agg = keyed.groupBy("service").agg(
         F.count(F.lit(1)).alias("spans"),
@@ -271,7 +275,7 @@ def span_depths(traces: DataFrame) -> DataFrame:
     Computed on the trace row with O(n log n) array operations; spans in a
     reference cycle get null depth and root.
     """
-    t = parse_traces(traces).filter(F.size("spans") > 0)
+    t = parse_traces(traces, span_schema("spanID", "references")).filter(F.size("spans") > 0)
     with_parent = t.select("trace_id", "spans", F.expr(_PARENTS).alias("parent"))
     bound = F.expr(
         "element_at(transform(array(parent), parent -> " + _JUMP + "), 1)"
@@ -318,7 +322,9 @@ def trace_critical_path(traces: DataFrame) -> DataFrame:
     service, operation, start_us, end_us, and self_us, the part of the span's
     time not covered by the next step.
     """
-    t = parse_traces(traces).filter(F.size("spans") > 0)
+    t = parse_traces(
+        traces, span_schema("spanID", "references", "startTime", "duration", "processID", "operationName")
+    ).filter(F.size("spans") > 0)
     with_parent = t.select(
         "trace_id", "spans", "processes", F.expr(_PARENTS).alias("parent"),
         F.transform(

@@ -78,6 +78,24 @@ SPAN = T.StructType([
     ]))),
 ])
 SPANS = T.ArrayType(SPAN)
+
+# Light element types for when only the number of tags or logs is needed.
+_COUNT_ONLY = {
+    "tags": T.ArrayType(T.StructType([T.StructField("key", T.StringType())])),
+    "logs": T.ArrayType(T.StructType([T.StructField("timestamp", T.LongType())])),
+}
+
+
+def span_schema(*fields: str, count_only: tuple[str, ...] = ()) -> T.ArrayType:
+    """The spans array type restricted to ``fields``, so the JSON reader builds
+    only what a report uses. Fields in ``count_only`` get a minimal element type."""
+    chosen = []
+    for f in SPAN.fields:
+        if f.name in count_only:
+            chosen.append(T.StructField(f.name, _COUNT_ONLY[f.name]))
+        elif f.name in fields:
+            chosen.append(f)
+    return T.ArrayType(T.StructType(chosen))
 PROCESSES = T.MapType(T.StringType(), T.StructType([T.StructField("serviceName", T.StringType())]))
 
 PR_USER = T.StructType([T.StructField("login", T.StringType())])
