@@ -8,11 +8,14 @@ computed on that row; only cross-report results shuffle.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.sources.schemas import DIAGNOSES, EVIDENCE
 
+_log = logging.getLogger(__name__)
 REDACTED = "[REDACTED]"
 # Secret patterns, applied in this order, keys matched case-insensitively:
 # the value after `password=` up to white space; the token after `Bearer ` up to
@@ -179,34 +182,42 @@ def _link_keys(reports: DataFrame) -> DataFrame:
     return pr.unionByName(env).unionByName(ev).distinct()
 
 
-def failure_clusters(reports: DataFrame, checkpoint_every: int = 1) -> DataFrame:
+def failure_clusters(reports: DataFrame) -> DataFrame:
     """Connected groups of reports linked by pull request, environment or identical evidence.
 
     Min-label propagation on the bipartite report-key graph: every key takes
-    the smallest label of its reports, every report the smallest label of
-    its keys, until nothing changes. Each round is a pair of partially
-    aggregated group-bys; lineage is cut each round by writing the labels to
-    the shared checkpoint folder.
+    the smallest label of its reports and every report the smallest label of
+    its keys; then each report also takes its label's own label (pointer
+    jumping), which shortens long chains so rounds grow with the logarithm of
+    a cluster's diameter. Labels only decrease, so a round that leaves their
+    sum unchanged is the fixpoint. Each round is a few partially aggregated
+    group-bys and joins; its labels are written to the shared checkpoint folder.
     Returns report_id, cluster_id (the smallest report_id of its cluster) and cluster_size.
     """
     from vitrine.session import materialize
 
     edges = materialize(_link_keys(reports), "cluster-edges")
-    labels = reports.select("report_id").distinct().select("report_id", F.col("report_id").alias("label"))
-    round_no = 0
+    labels = materialize(
+        reports.select("report_id").distinct().select("report_id", F.col("report_id").alias("label")), "cluster-labels"
+    )
+    total = labels.agg(F.sum("label")).first()[0]
+    rounds = 0
     while True:
-        round_no += 1
+        rounds += 1
         key_label = edges.join(labels, "report_id").groupBy("key").agg(F.min("label").alias("klabel"))
         proposed = edges.join(key_label, "key").groupBy("report_id").agg(F.min("klabel").alias("plabel"))
-        new = labels.join(proposed, "report_id", "left").select(
-            "report_id", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label"),
-            (F.col("plabel") < F.col("label")).alias("_changed"),
+        hooked = labels.join(proposed, "report_id", "left").select(
+            "report_id", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label")
+        )
+        parents = hooked.select(F.col("report_id").alias("label"), F.col("label").alias("_grand"))
+        jumped = hooked.join(parents, "label", "left").select(
+            "report_id", F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label")
         )
-        if round_no % checkpoint_every == 0:
-            new = materialize(new, "cluster-labels")
-        changed = new.filter(F.coalesce(F.col("_changed"), F.lit(False))).limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
+        labels = materialize(jumped, "cluster-labels")
+        new_total = labels.agg(F.sum("label")).first()[0]
+        if new_total == total:
             break
+        total = new_total
+    _log.info("failure clusters converged in %d rounds", rounds)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select("report_id", F.col("label").alias("cluster_id"), "cluster_size")
