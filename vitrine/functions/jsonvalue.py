@@ -16,9 +16,15 @@ def parse_object(text: Column) -> Column:
 
     A missing body, broken JSON or any non-object value reads as ``{}``.
     """
-    v = F.try_parse_json(text)
-    is_obj = F.schema_of_variant(v).startswith("OBJECT")
-    return F.when(v.isNotNull() & is_obj, v).otherwise(F.parse_json(F.lit("{}")))
+    empty = F.parse_json(F.lit("{}"))
+    # bound once through a lambda variable, so the body is parsed a single time
+    return F.element_at(
+        F.transform(
+            F.array(F.try_parse_json(text)),
+            lambda v: F.when(v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT"), v).otherwise(empty),
+        ),
+        1,
+    )
 
 
 def member(obj: Column, name: str) -> Column:
