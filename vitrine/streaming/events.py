@@ -58,8 +58,8 @@ def _latest_flakiness(last: int, threshold: float, penalty: int):
         else:
             kept = pd.DataFrame(columns=cols)
         for pdf in batches:
-            merged = pd.concat([kept, pdf[cols]], ignore_index=True).drop_duplicates("event_id")
-            kept = merged.sort_values(["occurred_at", "event_id"]).tail(last)
+            merged = pdf[cols] if kept.empty else pd.concat([kept, pdf[cols]], ignore_index=True)
+            kept = merged.drop_duplicates("event_id").sort_values(["occurred_at", "event_id"]).tail(last)
         state.update((kept.to_dict("records") if len(kept) else [],))
         finished = kept[kept["type"] == "TestFinished"]
         if finished.empty:
