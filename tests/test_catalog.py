@@ -159,3 +159,16 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         assert run() == base
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_lookups_by_id(spark):
+    later = T0 + dt.timedelta(days=1)
+    prods = [_p(1, cat=3), _p(2, cat=3, created=later), _p(3, cat=3)]
+    reviews = [(1, 1, "a", 3, None, T0), (2, 2, "b", 4, None, T0)]
+    p, c, r, _ = _catalog(spark, prods, [(3, "Home", "home")], reviews)
+    ids = spark.createDataFrame([(1,), (3,), (99,)], "id bigint")
+    assert sorted(x.id for x in catalog.product_details(p, c, r, ids=ids).collect()) == [1, 3]
+    assert [x.id for x in catalog.list_reviews(p, r, ids=ids).collect()] == [1]
+    got = sorted((x.anchor_id, x.position, x.id) for x in catalog.related_products(p, ids=ids).collect())
+    assert got == [(1, 1, 2), (1, 2, 3), (3, 1, 2), (3, 2, 1)]
+    assert {x.id: x.code for x in catalog.lookup_status(ids, p).collect()} == {1: 200, 3: 200, 99: 404}

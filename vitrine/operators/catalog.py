@@ -85,14 +85,38 @@ def list_products(products: DataFrame, categories: DataFrame, reviews: DataFrame
 _REVIEW_FIELDS = ["id", "author", "rating", "comment", "created_at"]
 
 
-def product_details(products: DataFrame, categories: DataFrame, reviews: DataFrame) -> DataFrame:
+def restrict_ids(df: DataFrame, ids: DataFrame | None, col: str) -> DataFrame:
+    """Keep the rows whose ``col`` is among ``ids`` (a one-column DataFrame of ids); all when None."""
+    if ids is None:
+        return df
+    wanted = ids.select(F.col(ids.columns[0]).alias(col)).distinct()
+    return df.join(wanted, col, "left_semi")
+
+
+def lookup_status(ids: DataFrame, products: DataFrame) -> DataFrame:
+    """Per requested id: 200 when the product exists, else 404 (the single-item endpoints' answer).
+
+    Tells an unknown product apart from a known one that simply has no
+    reviews or related products.
+    """
+    wanted = ids.select(F.col(ids.columns[0]).alias("id")).distinct()
+    known = products.select("id").distinct().withColumn("_known", F.lit(True))
+    return wanted.join(known, "id", "left").select(
+        "id", F.when(F.col("_known").isNotNull(), 200).otherwise(404).cast("int").alias("code")
+    )
+
+
+def product_details(
+    products: DataFrame, categories: DataFrame, reviews: DataFrame, ids: DataFrame | None = None
+) -> DataFrame:
     """Each product with its category name and all its reviews, newest first.
 
     Reviews are gathered into one sorted array of structs per product and
     split into parallel arrays. The sort key puts a null time first, then
-    newer times, then smaller ids.
+    newer times, then smaller ids. ``ids`` restricts the result to some products.
     """
-    rv = distinct_by_id(reviews).filter(F.col("product_id").isNotNull())
+    products = restrict_ids(products, ids, "id")
+    rv = restrict_ids(distinct_by_id(reviews).filter(F.col("product_id").isNotNull()), ids, "product_id")
     key = F.when(F.col("created_at").isNull(), F.lit(None)).otherwise(-F.unix_micros("created_at"))
     gathered = rv.groupBy("product_id").agg(
         F.sort_array(F.collect_list(F.struct(key.alias("k"), *[F.col(c) for c in _REVIEW_FIELDS]))).alias("rv")
@@ -120,12 +144,14 @@ def _getter(field: str):
     return lambda r: r[field]
 
 
-def list_reviews(products: DataFrame, reviews: DataFrame) -> DataFrame:
+def list_reviews(products: DataFrame, reviews: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """All reviews of known products with their place among the product's reviews.
 
     Positions use bucketed numbering (see ``ordering.positions``) so a hot
-    product is numbered by many tasks.
+    product is numbered by many tasks. ``ids`` restricts the result to some
+    products; ``lookup_status`` tells which of them are unknown.
     """
+    products = restrict_ids(products, ids, "id")
     rv = distinct_by_id(reviews).filter(F.col("product_id").isNotNull())
     known = rv.join(products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
     order, coarse = ordering.time_desc_nulls_first(F.col("created_at"), F.col("id"))
@@ -188,12 +214,13 @@ def discounted_products(products: DataFrame, categories: DataFrame, min_discount
     )
 
 
-def related_products(products: DataFrame, k: int = 5) -> DataFrame:
+def related_products(products: DataFrame, k: int = 5, ids: DataFrame | None = None) -> DataFrame:
     """For every anchor product, the ``k`` newest other in-stock products of its category.
 
     Avoids the quadratic self join: keep the ``k + 1`` best candidates per
     category (a group-limited window that also trims before the shuffle),
     join them to the anchors of that category, drop the anchor itself and keep ``k``.
+    ``ids`` restricts the anchors.
     """
     order = [F.col("created_at").desc_nulls_first(), F.col("id").asc()]
     cands = products.filter(F.col("category_id").isNotNull() & (F.col("stock") > 0))
@@ -203,7 +230,9 @@ def related_products(products: DataFrame, k: int = 5) -> DataFrame:
         F.col("id").alias("cid"), F.col("name").alias("cname"), F.col("price").alias("cprice"),
         F.col("stock").alias("cstock"), F.col("discount_pct").alias("cdisc"),
     )
-    anchors = products.filter(F.col("category_id").isNotNull()).select(F.col("id").alias("anchor_id"), "category_id")
+    anchors = restrict_ids(products, ids, "id").filter(F.col("category_id").isNotNull()).select(
+        F.col("id").alias("anchor_id"), "category_id"
+    )
     pairs = anchors.join(best, anchors["category_id"] == best["_cat"]).filter(F.col("cid") != F.col("anchor_id"))
     w = Window.partitionBy("anchor_id").orderBy("_cand_pos")
     kept = pairs.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= k)

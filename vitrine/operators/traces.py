@@ -97,8 +97,13 @@ def trace_summaries(traces: DataFrame) -> DataFrame:
     )
 
 
-def span_details(traces: DataFrame) -> DataFrame:
-    """Per span: service, operation, milliseconds, error flag and HTTP status (last tag wins)."""
+def span_details(traces: DataFrame, trace_ids: DataFrame | None = None) -> DataFrame:
+    """Per span: service, operation, milliseconds, error flag and HTTP status (last tag wins).
+
+    ``trace_ids`` (a one-column DataFrame) restricts the result to some traces.
+    """
+    if trace_ids is not None:
+        traces = traces.join(trace_ids.select(F.col(trace_ids.columns[0]).alias("traceID")).distinct(), "traceID", "left_semi")
     s = explode_spans(parse_traces(traces, span_schema("operationName", "duration", "processID", "tags")))
     tags = F.coalesce(F.col("span")["tags"], F.array())
     err = _last_tag(tags, "error")
