@@ -56,3 +56,25 @@ def test_top_rated_prunes_review_columns(spark, sf0001):
 def test_event_timeline_limits_before_shuffle(spark, sf0001):
     text = inspect.plan_text(history.event_timeline(spark, sf0001))
     assert text.count("WindowGroupLimit") >= 2
+
+
+@pytest.fixture()
+def full_plan_strings(spark):
+    old = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    yield
+    spark.conf.set("spark.sql.maxMetadataStringLength", old)
+
+
+def test_discounted_products_pushes_filters_to_scan(spark, sf0001, full_plan_strings):
+    text = inspect.plan_text(catalog.discounted_products(spark, sf0001))
+    scan = [ln for ln in text.splitlines() if "FileScan parquet" in ln and "products.parquet" in ln]
+    assert scan and all("GreaterThan(stock,0)" in ln for ln in scan)
+
+
+def test_daily_orders_prunes_and_pushes(spark, sf0001, full_plan_strings):
+    text = inspect.plan_text(catalog.daily_orders_by_category(spark, sf0001))
+    scan = [ln for ln in text.splitlines() if "FileScan parquet" in ln and "shop_orders.parquet" in ln]
+    assert scan and "IsNotNull(created_at)" in scan[0]
+    products = inspect.read_columns(catalog.daily_orders_by_category(spark, sf0001), "products")
+    assert products and all(set(cols) <= {"id", "category_id"} for cols in products)

@@ -26,9 +26,10 @@ def review_stats(reviews: DataFrame) -> DataFrame:
     One shuffle on the review id to drop copies, then a partial aggregate per
     product, so a product holding a tenth of the reviews is summed map-side.
     """
+    # copies of a review are identical, so filtering before dropping them is equivalent
+    # and lets the filter reach the scan
     return (
-        distinct_by_id(reviews.select("id", "product_id", "rating"))
-        .filter(F.col("product_id").isNotNull())
+        distinct_by_id(reviews.select("id", "product_id", "rating").filter(F.col("product_id").isNotNull()))
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("review_count"), F.sum("rating").alias("rating_sum"))
     )
@@ -116,7 +117,7 @@ def product_details(
     newer times, then smaller ids. ``ids`` restricts the result to some products.
     """
     products = restrict_ids(products, ids, "id")
-    rv = restrict_ids(distinct_by_id(reviews).filter(F.col("product_id").isNotNull()), ids, "product_id")
+    rv = restrict_ids(distinct_by_id(reviews.filter(F.col("product_id").isNotNull())), ids, "product_id")
     key = F.when(F.col("created_at").isNull(), F.lit(None)).otherwise(-F.unix_micros("created_at"))
     gathered = rv.groupBy("product_id").agg(
         F.sort_array(F.collect_list(F.struct(key.alias("k"), *[F.col(c) for c in _REVIEW_FIELDS]))).alias("rv")
@@ -152,7 +153,7 @@ def list_reviews(products: DataFrame, reviews: DataFrame, ids: DataFrame | None
     products; ``lookup_status`` tells which of them are unknown.
     """
     products = restrict_ids(products, ids, "id")
-    rv = distinct_by_id(reviews).filter(F.col("product_id").isNotNull())
+    rv = distinct_by_id(reviews.filter(F.col("product_id").isNotNull()))
     known = rv.join(products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
     order, coarse = ordering.time_desc_nulls_first(F.col("created_at"), F.col("id"))
     ranked = positions(known, order, coarse, partition_by=["product_id"])
@@ -357,8 +358,7 @@ def category_report(categories: DataFrame, products: DataFrame, reviews: DataFra
     """
     rstats = review_stats(reviews)
     ostats = (
-        distinct_by_id(orders.select("id", "product_id", "quantity"))
-        .filter(F.col("product_id").isNotNull())
+        distinct_by_id(orders.select("id", "product_id", "quantity").filter(F.col("product_id").isNotNull()))
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("order_count"), F.sum("quantity").alias("qty"))
     )
@@ -396,9 +396,9 @@ def daily_orders_by_category(orders: DataFrame, products: DataFrame, categories:
     """Orders, units and cancellations per UTC day and category of the ordered product."""
     from vitrine.functions.timeutil import utc_day
 
-    o = distinct_by_id(orders.select("id", "product_id", "quantity", "status", "created_at")).filter(
+    o = distinct_by_id(orders.select("id", "product_id", "quantity", "status", "created_at").filter(
         F.col("created_at").isNotNull()
-    )
+    ))
     pc = products.select(F.col("id").alias("_pid"), F.col("category_id"))
     joined = o.join(pc, o["product_id"] == pc["_pid"], "left")
     cancelled = F.lower(py_strip(F.col("status"))) == "cancelled"
@@ -414,7 +414,7 @@ def daily_orders_by_category(orders: DataFrame, products: DataFrame, categories:
 
 def reviewer_activity(reviews: DataFrame) -> DataFrame:
     """Per author (exact text): reviews, products rated, mean rating and active period."""
-    rv = distinct_by_id(reviews).filter(F.col("author").isNotNull())
+    rv = distinct_by_id(reviews.filter(F.col("author").isNotNull()))
     agg = rv.groupBy("author").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count_distinct("product_id").alias("products"),
