@@ -40,7 +40,8 @@ def event_timeline(
     last: int | None = 20,
 ) -> DataFrame:
     """The latest ``last`` events of each environment, numbered in time order."""
-    ev = filter_events(distinct_events(events), type, suite, correlation_id)
+    # copies of an event are identical, so filtering first is equivalent and reaches the scan
+    ev = distinct_events(filter_events(events, type, suite, correlation_id))
     newest_first = [F.col("occurred_at").desc(), F.col("event_id").desc()]
     if last is None:
         w = Window.partitionBy("environment").orderBy(F.col("occurred_at").asc(), F.col("event_id").asc())
@@ -52,7 +53,7 @@ def event_timeline(
 
 def environments_touching(events: DataFrame, pattern: str) -> DataFrame:
     """Environments with events whose file list contains ``pattern`` exactly."""
-    ev = distinct_events(events).filter(F.coalesce(F.array_contains("file_patterns", F.lit(pattern)), F.lit(False)))
+    ev = distinct_events(events.filter(F.coalesce(F.array_contains("file_patterns", F.lit(pattern)), F.lit(False))))
     return ev.groupBy("environment").agg(
         F.count(F.lit(1)).alias("matching_events"), F.min("occurred_at").alias("first_at"), F.max("occurred_at").alias("last_at")
     )
@@ -120,7 +121,7 @@ def environment_expiry(events: DataFrame, ttl: str, now: str | datetime) -> Data
 
 def reconcile_cycles(events: DataFrame) -> DataFrame:
     """Per reconcile cycle (environment, correlation_id): span, events, errors and tests."""
-    ev = distinct_events(events).filter(F.col("correlation_id").isNotNull())
+    ev = distinct_events(events.filter(F.col("correlation_id").isNotNull()))
     finished = F.col("type") == "TestFinished"
     agg = ev.groupBy("environment", "correlation_id").agg(
         F.count(F.lit(1)).alias("events"), F.min("occurred_at").alias("first_at"), F.max("occurred_at").alias("last_at"),
