@@ -199,3 +199,21 @@ def test_matches_reference_sql(spark, sf001, name):
     from tests.oracle import assert_same
 
     assert_same(getattr(jobs, name)(spark, sf001), sf001, getattr(ops, name.upper() + "_SQL"))
+
+
+def test_suite_duration_trend(spark, sf001, runs):
+    import datetime as dt
+
+    durs = defaultdict(list)
+    for r in runs:
+        day = r["started_at"].astimezone(dt.timezone.utc).date()
+        for x in r["res"]:
+            if x["duration_seconds"] is not None:
+                durs[(x["suite"], day)].append(x["duration_seconds"])
+    rows = jobs.suite_duration_trend(spark, sf001).collect()
+    assert {(r.suite, r.day): r.results for r in rows} == {k: len(v) for k, v in durs.items()}
+    for row in rows:
+        values = sorted(durs[(row.suite, row.day)])
+        n = len(values)
+        for q, v in ((0.5, row.p50), (0.9, row.p90)):
+            assert sum(x < v for x in values) - 0.01 * n - 1 <= q * n <= sum(x <= v for x in values) + 0.01 * n + 1

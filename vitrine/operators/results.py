@@ -348,3 +348,19 @@ FROM test_runs t LEFT JOIN (
   FROM {_RESULTS} GROUP BY run_id
 ) s ON s.run_id = t.run_id
 """
+
+
+def suite_duration_trend(test_runs: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per suite and UTC day of the run's start: results with a duration, approximate p50 and p90.
+
+    Quantile summaries are merged from per-task partials, so a busy day of
+    a busy suite costs no more than a quiet one.
+    """
+    from vitrine.functions.timeutil import utc_day
+
+    r = explode_results(test_runs).filter(F.col("duration_seconds").isNotNull())
+    agg = r.groupBy("suite", utc_day(F.col("started_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("results"),
+        F.percentile_approx("duration_seconds", [0.5, 0.9], accuracy).alias("q"),
+    )
+    return agg.select("suite", "day", "results", F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90"))

@@ -60,3 +60,7 @@ def check_responses(spark: SparkSession, root: str) -> DataFrame:
         "run_id", "line_no", "suite", "name", "expected_status", "status", "passed", "reason", "logged_passed",
         (F.col("passed") == F.col("logged_passed")).alias("agrees"),
     )
+
+
+def suite_duration_trend(spark: SparkSession, root: str) -> DataFrame:
+    return ops.suite_duration_trend(_runs(spark, root))
