@@ -232,3 +232,14 @@ def test_matches_reference_sql(spark, sf001, name):
     from tests.oracle import assert_same
 
     assert_same(getattr(jobs, name)(spark, sf001), sf001, getattr(ops, name.upper() + "_SQL"))
+
+
+def test_event_timeline_without_cut(spark, sf001, events):
+    from vitrine.sources.tables import read_table
+
+    want = {}
+    for env, evs in by_env(events).items():
+        for i, e in enumerate(sorted(evs, key=lambda e: (e["occurred_at"], e["event_id"])), start=1):
+            want[e["event_id"]] = (env, i)
+    got = {r.event_id: (r.environment, r.position) for r in ops.event_timeline(read_table(spark, sf001, "lifecycle_events"), last=None).collect()}
+    assert got == want
