@@ -45,7 +45,7 @@ def run_event_watch(spark: SparkSession, source: str, sink: str, checkpoint: str
 
 
 FLAKY_STATE = "occurred_at timestamp, event_id bigint, type string, test_suite string, outcome string"
-FLAKY_OUTPUT = "environment string, test_suite string, passed bigint, failed bigint, fail_rate double, penalty int"
+FLAKY_OUTPUT = "environment string, test_suite string, passed bigint, failed bigint, fail_rate double, penalty int, live boolean"
 
 
 def _latest_flakiness(last: int, threshold: float, penalty: int):
@@ -63,7 +63,9 @@ def _latest_flakiness(last: int, threshold: float, penalty: int):
         state.update((kept.to_dict("records") if len(kept) else [],))
         finished = kept[kept["type"] == "TestFinished"]
         if finished.empty:
-            yield pd.DataFrame(columns=FLAKY_OUTPUT_COLS)
+            # an explicit empty marker, so the environment's earlier tally stops being current
+            yield pd.DataFrame([{"environment": environment, "test_suite": None, "passed": 0, "failed": 0,
+                                 "fail_rate": None, "penalty": 0, "live": False}])[FLAKY_OUTPUT_COLS]
             return
         ok = finished["outcome"].eq("Succeeded")
         tally = (
@@ -73,12 +75,13 @@ def _latest_flakiness(last: int, threshold: float, penalty: int):
         tally["fail_rate"] = tally["failed"] / (tally["passed"] + tally["failed"])
         tally["penalty"] = (tally["fail_rate"] > threshold).astype("int32") * penalty
         tally.insert(0, "environment", environment)
+        tally["live"] = True
         yield tally[FLAKY_OUTPUT_COLS]
 
     return update
 
 
-FLAKY_OUTPUT_COLS = ["environment", "test_suite", "passed", "failed", "fail_rate", "penalty"]
+FLAKY_OUTPUT_COLS = ["environment", "test_suite", "passed", "failed", "fail_rate", "penalty", "live"]
 
 
 def flakiness_updates(stream: DataFrame, last: int = 10, threshold: float = 0.3, penalty: int = 10) -> DataFrame:
@@ -104,12 +107,13 @@ def publish_batches(sink: str):
 
 
 def current_flakiness(spark: SparkSession, sink: str) -> DataFrame:
-    """The published table: for each environment the rows of its latest batch."""
-    from pyspark.sql import Window
+    """The published table: for each environment the rows of its latest batch.
 
+    The latest batch per environment is a partially aggregated maximum, joined back.
+    """
     pub = spark.read.parquet(sink)
-    latest = F.max("batch_id").over(Window.partitionBy("environment"))
-    return pub.withColumn("_latest", latest).filter(F.col("batch_id") == F.col("_latest")).drop("_latest", "batch_id")
+    latest = pub.groupBy("environment").agg(F.max("batch_id").alias("batch_id"))
+    return pub.join(latest, ["environment", "batch_id"]).filter(F.col("live")).drop("batch_id", "live")
 
 
 def run_flakiness(spark: SparkSession, source: str, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
