@@ -172,3 +172,22 @@ def test_lookups_by_id(spark):
     got = sorted((x.anchor_id, x.position, x.id) for x in catalog.related_products(p, ids=ids).collect())
     assert got == [(1, 1, 2), (1, 2, 3), (3, 1, 2), (3, 2, 1)]
     assert {x.id: x.code for x in catalog.lookup_status(ids, p).collect()} == {1: 200, 3: 200, 99: 404}
+
+
+def test_distinct_reviewers_within_five_percent(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from vitrine.sources.tables import read_catalog
+
+    t = read_catalog(spark, sf001)
+    rv = t["reviews"].dropDuplicates(["id"])
+    pc = t["products"].select(F.col("id").alias("_pid"), "category_id")
+    exact = rv.join(pc, rv["product_id"] == pc["_pid"], "left").groupBy("category_id").agg(
+        F.count_distinct("author").alias("exact"), F.count(F.lit(1)).alias("n"))
+    approx = jobs.distinct_reviewers_approx(spark, sf001)
+    exact = exact.withColumnRenamed("category_id", "_cat")
+    got = approx.join(exact, approx["category_id"].eqNullSafe(exact["_cat"]), "full")
+    rows = got.collect()
+    assert rows and all(r.n is not None and r.reviews is not None for r in rows)
+    for r in rows:
+        assert r.reviews == r.n and abs(r.approx_authors - r.exact) <= 0.05 * r.exact

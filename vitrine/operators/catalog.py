@@ -429,11 +429,13 @@ def reviewer_activity(reviews: DataFrame) -> DataFrame:
     )
 
 
-def distinct_reviewers_approx(reviews: DataFrame, products: DataFrame, rsd: float = 0.02) -> DataFrame:
+def distinct_reviewers_approx(reviews: DataFrame, products: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct authors per category (HyperLogLog++), exact review counts.
 
     The sketch is merged from per-task partials, so one large category costs
-    one small sketch per task rather than a shuffle of its authors.
+    one small sketch per task rather than a shuffle of its authors. The
+    default relative standard deviation of 1% keeps a 5% error bound five
+    standard deviations away.
     """
     rv = distinct_by_id(reviews.select("id", "product_id", "author"))
     pc = products.select(F.col("id").alias("_pid"), "category_id")
