@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.sources.schemas import DIAGNOSES, EVIDENCE
+from vitrine.sources.schemas import DIAGNOSES, EVIDENCE, EVIDENCE_IDS
 
 _log = logging.getLogger(__name__)
 REDACTED = "[REDACTED]"
@@ -96,7 +96,7 @@ def filter_evidence(items: DataFrame, level: str = "C5", relevance: str | None =
 
 
 def _known_ids() -> Column:
-    ev = F.coalesce(F.from_json("evidence", EVIDENCE), F.array().cast(EVIDENCE))
+    ev = F.coalesce(F.from_json("evidence", EVIDENCE_IDS), F.array().cast(EVIDENCE_IDS))
     return F.filter(F.transform(ev, lambda e: e["id"]), lambda i: i.isNotNull())
 
 

@@ -147,6 +147,9 @@ EVIDENCE = T.ArrayType(T.StructType([
     T.StructField("redacted", T.BooleanType()),
 ]))
 
+# Evidence items read for their ids only (grounding, provenance): messages are skipped.
+EVIDENCE_IDS = T.ArrayType(T.StructType([T.StructField("id", T.StringType())]))
+
 DIAGNOSES = T.ArrayType(T.StructType([
     T.StructField("probable_cause", T.StringType()),
     T.StructField("component", T.StringType()),
