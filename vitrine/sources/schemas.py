@@ -115,12 +115,12 @@ SELECTORS = T.ArrayType(T.StructType([
     T.StructField("reason", T.StringType()),
 ]))
 
+# Test results as the reports read them (the per-result log link is not parsed).
 TEST_RESULTS = T.ArrayType(T.StructType([
     T.StructField("suite", T.StringType()),
     T.StructField("name", T.StringType()),
     T.StructField("status", T.StringType()),
     T.StructField("duration_seconds", T.IntegerType()),
-    T.StructField("logs_url", T.StringType()),
 ]))
 
 CONTRACT_RUN = T.StructType([
