@@ -12,9 +12,11 @@ short prefix of that order:
 
 How frequent a token can be follows from the rarest of its words, counted over
 all documents in a table of fixed size. Sets that share an index entry are
-compared with the entry's hub first; only sets which that leaves in different
-components are paired with each other. Parities of the sets (each differing
-token flips one bit) rule most pairs out before the tokens are read.
+compared with the entry's hub first: the one that shares most entries with
+others, which in a group of near copies is the text they stem from. Only sets
+which that leaves in different components are paired with each other. Parities
+of the sets (each differing token flips one bit) rule most pairs out before
+the tokens are read.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ from vitrine.session import materialize
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
 _PARITY_LONGS = 16
 _PARITIES = [f"p{i}" for i in range(_PARITY_LONGS)]
+_SHORT = 4  # parities that travel with index entries: those of the set folded together
 _LEVEL_SHIFT = np.uint64(58)  # a token: its words' frequency level, then a hash
 
 
@@ -110,55 +113,54 @@ def _token_sets(block: pa.RecordBatch, codes: np.ndarray, levels: np.ndarray, wo
 
 
 def _index_entries(tokens: np.ndarray, rare: int, rule: Similarity) -> np.ndarray:
-    """Index entries of a set: odd numbers stand for pairs of frequent tokens, even ones for single tokens."""
+    """Index entries of a set: its first tokens, or hashes of pairs of frequent ones."""
     n = len(tokens)
     if n < rule.smallest:
         return np.zeros(0, np.uint64)
     need = n + (-rule.percent * n) // 100 + 1  # one more than can be missing in a linked set
-    one = np.uint64(1)
     if rare >= need:
-        return tokens[:need] & ~one
+        return tokens[:need]
     frequent = tokens[rare:]
     kind = mix(frequent) % np.uint64(rule.classes)
     again = np.ones(len(frequent), np.int64)
     again[np.unique(kind, return_index=True)[1]] = 0  # a class's first token makes no pair
     size = int(np.searchsorted(np.cumsum(again), need - rare)) + 1
-    entries = [tokens[:rare] & ~one]
+    entries = [tokens[:rare]]
     for c in np.unique(kind[:size]):
         own = frequent[:size][kind[:size] == c]
         i, j = np.triu_indices(len(own), 1)
-        entries.append(mix(own[i] * np.uint64(3) + own[j]) | one)
+        entries.append(mix(own[i] * np.uint64(3) + own[j]))
     return np.concatenate(entries)
 
 
 def _profiles(docs: DataFrame, rule: Similarity, levels, frequent: int) -> DataFrame:
-    """One row per document: its set's size, digest, rare tokens, parities and index entries.
+    """One row per document: its set's size, digest (also cut to a number, ``key``), parities and index entries.
 
     Of equal sets in one task only the first carries entries.
     """
     codes = letter_codes(WHITE_SPACE)
-    fields = [("doc_id", pa.int64()), ("n", pa.int64()), ("set_id", pa.binary()), ("rare", pa.int64()), ("entries", pa.list_(pa.int64()))]
+    fields = [("doc_id", pa.int64()), ("n", pa.int64()), ("set_id", pa.binary()), ("key", pa.int64()), ("entries", pa.list_(pa.int64()))]
     schema = pa.schema(fields + [(p, pa.int64()) for p in _PARITIES])
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
         for batch in batches:
             for block in blocks(batch, "text"):
-                ids, sizes, rares, entries, parity = [], [], [], [], np.zeros((len(block), _PARITY_LONGS * 64), np.uint8)
+                ids, sizes, keys, entries, parity = [], [], [], [], np.zeros((len(block), _PARITY_LONGS * 64), np.uint8)
                 for i, tokens in enumerate(_token_sets(block, codes, levels.value, rule.words)):
                     key = hashlib.blake2b(tokens, digest_size=16).digest() if len(tokens) else None
                     rare = int(np.searchsorted(tokens, np.uint64(frequent) << _LEVEL_SHIFT))
                     ids.append(key)
                     sizes.append(len(tokens))
-                    rares.append(rare)
+                    keys.append(int.from_bytes(key[:8], "little", signed=True) if key else None)
                     entries.append(None if key in seen else _index_entries(tokens, rare, rule).view(np.int64))
                     seen.add(key)
                     parity[i] = np.bincount((tokens % np.uint64(parity.shape[1])).astype(np.int64), minlength=parity.shape[1]) & 1
                 bits = np.packbits(parity, axis=1).view(np.int64)
-                columns = [block["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), pa.array(rares, pa.int64()), pa.array(entries, pa.list_(pa.int64()))]
+                columns = [block["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), pa.array(keys, pa.int64()), pa.array(entries, pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns + [pa.array(bits[:, k].copy()) for k in range(_PARITY_LONGS)], schema=schema)
 
-    ddl = "doc_id long, n long, set_id binary, rare long, entries array<long>, " + ", ".join(f"{p} long" for p in _PARITIES)
+    ddl = "doc_id long, n long, set_id binary, key long, entries array<long>, " + ", ".join(f"{p} long" for p in _PARITIES)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(profile, ddl)
 
 
@@ -186,31 +188,24 @@ def _tokens_of(docs: DataFrame, ids: DataFrame, rule: Similarity, levels) -> Dat
     return keyed.filter("doc_id is not null").mapInArrow(tokens, "doc_id long, tokens array<long>")
 
 
-def _possible(rule: Similarity) -> Column:
-    """Whether two sets ``x`` and ``y`` that share ``entry`` can be similar enough, by their sizes.
-
-    Sets that meet in a pair of frequent tokens have all their rare tokens
-    indexed: if they share one, another entry pairs them as well, so here
-    their rare tokens count as different.
-    """
-    x, y = F.col("x_n") - F.col("x_rare"), F.col("y_n") - F.col("y_rare")
+def _near(rule: Similarity, parities: list[str]) -> Column:
+    """Whether two sets ``x`` and ``y`` can be similar enough, by their sizes and the parities that differ."""
     sizes = 100 * F.least("x_n", "y_n") >= rule.percent * F.greatest("x_n", "y_n")
-    frequent = 100 * F.least(x, y) >= rule.percent * (F.col("x_rare") + F.col("y_rare") + F.greatest(x, y))
-    return sizes & ((F.col("entry").bitwiseAND(F.lit(1)) == 0) | frequent)
+    flipped = sum((F.bit_count(F.col(f"x_{p}").bitwiseXOR(F.col(f"y_{p}"))) for p in parities), F.lit(0))
+    return sizes & ((100 + rule.percent) * flipped <= (100 - rule.percent) * (F.col("x_n") + F.col("y_n")))
 
 
-def _named(df: DataFrame, side: str, *keep: str) -> DataFrame:
-    return df.select(*keep, *(F.col(c).alias(f"{side}_{c}") for c in df.columns if c not in keep))
+def _sided(df: DataFrame, side: str) -> DataFrame:
+    return df.select(*(F.col(c).alias(f"{side}_{c}") for c in df.columns))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, rule: Similarity, levels) -> DataFrame:
-    """``a, b, similarity`` of those ``pairs(x_set, y_set)`` of set digests that are similar enough."""
-    likely = pairs.join(_named(sets, "x").withColumnRenamed("x_set_id", "x_set"), "x_set").join(_named(sets, "y").withColumnRenamed("y_set_id", "y_set"), "y_set")
-    flipped = sum((F.bit_count(F.col(f"x_{p}").bitwiseXOR(F.col(f"y_{p}"))) for p in _PARITIES), F.lit(0))
-    likely = likely.filter((100 + rule.percent) * flipped <= (100 - rule.percent) * (F.col("x_n") + F.col("y_n")))
+    """``a, b, similarity`` of those ``pairs(x_key, y_key)`` of sets that are similar enough."""
+    facts = sets.select("key", "doc", "n", *_PARITIES)
+    likely = pairs.join(_sided(facts, "x"), "x_key").join(_sided(facts, "y"), "y_key").filter(_near(rule, _PARITIES))
     likely = materialize(likely.select(F.col("x_doc").alias("a"), F.col("y_doc").alias("b")), "likely-pairs")
-    tokens = _tokens_of(docs, likely.select(F.col("a").alias("doc_id")).union(likely.select("b")), rule, levels)
-    tokens = tokens.join(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    ids = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    tokens = _tokens_of(docs, ids, rule, levels).join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     both = likely.join(tokens.select(F.col("doc_id").alias("a"), F.col("tokens").alias("s")), "a").join(
         tokens.select(F.col("doc_id").alias("b"), F.col("tokens").alias("t")), "b"
     )
@@ -232,26 +227,26 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
     table, frequent = _word_levels(docs, rule)
     levels = spark.sparkContext.broadcast(table)
     profiles = materialize(_profiles(docs, rule, levels, frequent), "profiles")
-    sets = profiles.filter("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc"), *(F.first(c).alias(c) for c in ("n", *_PARITIES)))
-    sets = materialize(sets, "sets")
-
-    entries = profiles.filter("entries is not null").select("set_id", "n", "rare", F.explode("entries").alias("entry"))
-    hub = F.min(F.struct("rare", "n", "set_id"))
-    hubs = entries.groupBy("entry").agg(hub.alias("hub"), F.min("set_id").alias("low"), F.max("set_id").alias("high")).filter("low <> high")
-    shared = entries.join(hubs.select("entry", F.col("hub.set_id").alias("y_set"), F.col("hub.n").alias("y_n"), F.col("hub.rare").alias("y_rare")), "entry")
-    shared = materialize(shared.select("entry", F.col("set_id").alias("x_set"), F.col("n").alias("x_n"), F.col("rare").alias("x_rare"), "y_set", "y_n", "y_rare").distinct(), "shared-entries")
-
-    with_hub = shared.filter(F.col("x_set") != F.col("y_set")).filter(_possible(rule)).select("x_set", "y_set").distinct()
+    folded = [F.expr("^".join(f"p{j}" for j in range(i, _PARITY_LONGS, _SHORT))).alias(f"q{i}") for i in range(_SHORT)]
+    sets = profiles.filter("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc"), *(F.first(c).alias(c) for c in ("key", "n", *_PARITIES)))
+    sets = materialize(sets.select("*", *folded), "sets")
+
+    entries = profiles.select("key", F.explode("entries").alias("entry"))
+    several = entries.groupBy("entry").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low <> high").select("entry")
+    shared = materialize(entries.join(several, "entry").distinct(), "shared-entries")
+    ties = shared.groupBy("key").agg(F.count(F.lit(1)).alias("ties"))
+    hubs = shared.join(ties, "key").groupBy("entry").agg(F.max(F.struct("ties", "key")).alias("hub"))
+    with_hub = shared.join(hubs, "entry").select(F.col("key").alias("x_key"), F.col("hub.key").alias("y_key")).filter("x_key <> y_key").distinct()
     links = _verified(with_hub, docs, sets, rule, levels).select("a", "b")
     merged = connected_components(links)
 
-    labels = sets.join(merged, sets["doc"] == merged["node"], "left").select(F.col("set_id").alias("x_set"), F.coalesce("component", "doc").alias("label"))
-    members = shared.select("entry", "x_set", "x_n", "x_rare").join(labels, "x_set")
+    labels = sets.join(merged, sets["doc"] == merged["node"], "left").select("key", "n", F.coalesce("component", "doc").alias("label"), *(f"q{i}" for i in range(_SHORT)))
+    members = shared.join(labels, "key")
     split = members.groupBy("entry").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low <> high").select("entry")
-    members = materialize(members.join(split, "entry", "left_semi"), "split-entries")
-    other = members.select("entry", *(F.col(f"x_{c}").alias(f"y_{c}") for c in ("set", "n", "rare")), F.col("label").alias("y_label"))
-    rest = members.join(other, "entry").filter((F.col("label") < F.col("y_label")) & _possible(rule)).select("x_set", "y_set").distinct()
-    rest = rest.join(with_hub, ["x_set", "y_set"], "left_anti").join(with_hub.toDF("y_set", "x_set"), ["x_set", "y_set"], "left_anti")
+    members = members.join(split, "entry", "left_semi")
+    x, y = _sided(members, "x"), _sided(members, "y")
+    apart = (x["x_entry"] == y["y_entry"]) & (F.col("x_label") < F.col("y_label")) & _near(rule, [f"q{i}" for i in range(_SHORT)])
+    rest = x.join(y, apart).select("x_key", "y_key").distinct()
     links = links.union(_verified(rest, docs, sets, rule, levels).select("a", "b"))
 
     merged = connected_components(links)
