@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -147,8 +148,11 @@ class Covering:
     least_docs: int = 5
 
 
-def _best_condition(rows: DataFrame, bad: int, good: int) -> tuple[float, Condition, int, int] | None:
-    """The threshold with the highest information gain, from one count per measure and value."""
+def _best_condition(rows: DataFrame, bad: int, good: int) -> tuple[Condition, int, int] | None:
+    """The threshold with the highest information gain, from one count per measure and value.
+
+    Thresholds lie half way between values; of equal gains the wider gap wins.
+    """
     values = F.array(*(F.struct(F.lit(name).alias("measure"), column.alias("value")) for name, column in measures().items()))
     counted = rows.select("bad", F.explode(values).alias("m")).groupBy("m.measure", "m.value").agg(F.sum("bad").alias("bad"), F.sum(1 - F.col("bad")).alias("good"))
     best, before = None, math.log2(bad / (bad + good))
@@ -157,13 +161,14 @@ def _best_condition(rows: DataFrame, bad: int, good: int) -> tuple[float, Condit
         by_measure.setdefault(r["measure"], []).append((r["value"], r["bad"], r["good"]))
     for measure, steps in by_measure.items():
         below_bad = below_good = 0
-        for value, b, g in steps[:-1]:
+        for (value, b, g), (next_, _, _) in pairwise(steps):
+            middle, gap = (value + next_) / 2, (next_ - value) / next_
             below_bad, below_good = below_bad + b, below_good + g
             for above, p, n in ((False, below_bad, below_good), (True, bad - below_bad, good - below_good)):
                 gain = p * (math.log2(p / (p + n)) - before) if p else 0.0
-                if gain > 0 and (best is None or gain > best[0]):
-                    best = gain, Condition(measure, above, value), p, n
-    return best
+                if gain > 0 and (best is None or (round(gain, 6), gap) > best[0]):
+                    best = (round(gain, 6), gap), (Condition(measure, above, middle), p, n)
+    return best and best[1]
 
 
 def _counts(rows: DataFrame, conditions: list[Column]) -> list[tuple[int, int]]:
@@ -179,14 +184,14 @@ def learn(statistics: DataFrame, covering: Covering = Covering()) -> DecisionLis
     Two thirds of the rows grow the rules, the others prune them. Without
     rows of both kinds the list is empty and accepts everything.
     """
-    rows = materialize(statistics.select("bad", *_COUNTS, (F.pmod(F.xxhash64(*_COUNTS), F.lit(3)) < 2).alias("grows")), "quality-statistics")
+    rows = materialize(statistics.select("bad", *_COUNTS, (F.rand(7) < 2 / 3).alias("grows")), "quality-statistics")
     rules: list[list[Condition]] = []
     while len(rules) < covering.rules:
         left = rows.filter(reduce(lambda a, rule: a & ~_all(rule), rules, F.lit(True)))
         grow, prune = left.filter("grows"), left.filter("not grows")
         (bad, good), rule = _counts(grow, [F.lit(True)])[0], []
         while len(rule) < covering.conditions and bad and good and (best := _best_condition(grow.filter(_all(rule)), bad, good)):
-            _, condition, bad, good = best
+            condition, bad, good = best
             rule.append(condition)
         if not rule or bad < covering.least_docs:
             break
