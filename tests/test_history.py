@@ -123,7 +123,7 @@ def test_per_row_ttl(spark):
     assert sorted(r.id for r in live.collect()) == [2, 3] and [r.id for r in old.collect()] == [1]
 
 
-PATTERNS = [(re.compile(r"(?i)(password=)\S+"), r"\1[REDACTED]"), (re.compile(r"(?i)(bearer )\S+"), r"\1[REDACTED]"),
+PATTERNS = [(re.compile(r"(?i)(bearer )\S+"), r"\1[REDACTED]"), (re.compile(r"(?i)(password=)\S+"), r"\1[REDACTED]"),
             (re.compile(r"(?i)([a-z][a-z0-9+.\-]*://[^:/@\s]*:)[^@\s]+(@)"), r"\1[REDACTED]\2")]
 
 
@@ -143,6 +143,18 @@ def test_redaction_golden(spark):
     assert got == ["db PASSWORD=[REDACTED] failed", "auth Bearer [REDACTED] ok", "dsn postgres://app:[REDACTED]@db:5432/x", "nothing here"]
 
 
+def test_no_part_of_a_secret_survives(spark):
+    # made-up secrets for the test
+    cases = {
+        "postgres://u:p@ss@db/x": "postgres://u:[REDACTED]@db/x",
+        "amqp://u:p/a#s@mq:5672": "amqp://u:[REDACTED]@mq:5672",
+        "password=Bearer abc123": "password=[REDACTED] [REDACTED]",
+        "GET http://shop:8080/x?mail=a@b.c": "GET http://shop:8080/x?mail=a@b.c",
+    }
+    df = spark.createDataFrame([(m,) for m in cases], "m string")
+    assert {r.m: r.x for r in df.select("m", evops.redact(df.m).alias("x")).collect()} == cases
+
+
 def test_evidence_assembly(spark, sf001, reports):
     want = {}
     for r in reports:

@@ -187,11 +187,11 @@ def test_check_responses_rules(spark):
     }
 
 
-def test_check_responses_job_agrees_with_logs(spark, sf001):
+def test_check_responses_judges_recorded_checks(spark, sf001):
     rows = jobs.check_responses(spark, sf001).collect()
-    assert rows
-    judged = [r for r in rows if r.passed is not None]
-    assert all(r.agrees for r in judged if r.reason is None or r.reason.startswith("expected"))
+    assert rows and all(r.passed is not None and r.name != "warm_up" for r in rows)
+    assert {r.passed for r in rows} == {True, False}
+    assert all(r.status == 404 for r in rows if r.passed and r.name in ("product_not_found", "related_invalid"))
 
 
 @pytest.mark.parametrize("name", ["failure_counts", "pass_rates", "flaky_tests", "slowest_tests", "run_phases"])

@@ -120,3 +120,10 @@ def test_writes_add_no_violations(spark, sf0001):
     after = {tuple(r) for r in checks.check_constraints(*(tables[n] for n in CATALOG)).collect()}
     assert after <= before
     assert tables["products"].filter("stock < 0").count() <= t["products"].filter("stock < 0").count()
+
+
+def test_checkpoint_names():
+    from vitrine.sources.checkpoints import valid_name
+
+    assert all(map(valid_name, ["a", "a-1", "x" * 48]))
+    assert not any(map(valid_name, ["", "abc\n", "-a", "a-", "A", "x" * 49]))

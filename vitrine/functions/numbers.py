@@ -27,6 +27,13 @@ def mean_half_away_2dp(total: Column, count: Column) -> Column:
     return (hundredths.cast("decimal(20,0)") / F.lit(100)).cast("decimal(10,2)")
 
 
+def as_long(value: Column) -> Column:
+    """A whole decimal as a long; values beyond the long range become its ends."""
+    low, high = (F.lit(v).cast("decimal(38,0)") for v in (-(1 << 63), (1 << 63) - 1))
+    whole = value.cast("decimal(38,0)")
+    return F.when(whole.isNotNull(), F.greatest(low, F.least(high, whole)).cast("long"))
+
+
 def nonzero_or_null(col: Column) -> Column:
     """Null when the value is 0 (the service shows a zero mean as no rating)."""
     return F.when(col != 0, col)

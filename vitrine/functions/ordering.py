@@ -2,63 +2,43 @@
 
 A plain ``row_number()`` over a whole table runs in one task, and one over a
 hot group (one product holding a tenth of all reviews) runs that group in one
-task. ``positions`` instead splits the order into coarse buckets that are a
-deterministic, order-preserving function of each row (a minute of the time
-key, or a block of ids), numbers rows inside each bucket, and adds the count
-of all earlier buckets. Buckets are bounded by the arrival rate, not by the
-table or group size, and the per-bucket counts are pre-aggregated map-side.
+task. ``positions`` instead deals the rows into ranges of their full order,
+which ends with a key and so has no ties, numbers each range in a task of its
+own, and adds the rows of all earlier ranges.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MINUTE_US = 60_000_000
-_NULL_BAND = 1 << 50
-_ID_BLOCK = 1 << 16
+from vitrine.session import materialize
 
 
-def time_desc_nulls_first(ts: Column, key: Column) -> tuple[list[Column], Column]:
-    """Order (ts DESC NULLS FIRST, key ASC) and its coarse bucket."""
-    minute = F.floor(F.unix_micros(ts) / F.lit(MINUTE_US)).cast("long")
-    coarse = F.when(ts.isNull(), F.lit(-_NULL_BAND * 2) + F.floor(key / F.lit(_ID_BLOCK)).cast("long")).otherwise(-minute)
-    return [ts.desc_nulls_first(), key.asc()], coarse
-
-
-def time_asc_nulls_last(ts: Column, key: Column) -> tuple[list[Column], Column]:
-    """Order (ts ASC NULLS LAST, key ASC) and its coarse bucket."""
-    minute = F.floor(F.unix_micros(ts) / F.lit(MINUTE_US)).cast("long")
-    coarse = F.when(ts.isNull(), F.lit(_NULL_BAND) + F.floor(key / F.lit(_ID_BLOCK)).cast("long")).otherwise(minute)
-    return [ts.asc_nulls_last(), key.asc()], coarse
-
-
-def positions(
-    df: DataFrame,
-    order: Sequence[Column],
-    coarse: Column,
-    partition_by: Sequence[str] = (),
-    name: str = "position",
-) -> DataFrame:
+def positions(df: DataFrame, order: Sequence[Column], partition_by: Sequence[str] = (), name: str = "position") -> DataFrame:
     """Add a 1-based ``name`` column: the row's place in ``order`` within ``partition_by``.
 
-    ``coarse`` must be non-decreasing along ``order`` (rows in an earlier
-    bucket always sort first). The order must be total (end with a key).
+    The order must be total (end with a key). The ranges are written once, so
+    that numbers and offsets agree on them.
     """
-    parts = list(partition_by)
-    keyed = df.withColumn("_bucket", coarse)
-    counts = keyed.groupBy(*parts, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*parts, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    inner = Window.partitionBy(*parts, "_bucket").orderBy(*order)
-    ranked = keyed.withColumn("_local", F.row_number().over(inner))
-    return (
-        ranked.join(offsets, [*parts, "_bucket"])
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
-        .drop("_bucket", "_offset", "_local")
-    )
+    spark, parts = df.sparkSession, list(partition_by)
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.repartitionByRange(ranges, *parts, *order).withColumn("_range", F.spark_partition_id())
+    dealt = materialize(dealt, "ordered-ranges")
+    counts = dealt.groupBy(*parts, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    if parts:
+        before = Window.partitionBy(*parts).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = counts.select(*parts, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    else:
+        rows = sorted(counts.collect())  # one row per range
+        sums = accumulate((r["_n"] for r in rows), initial=0)
+        offsets = spark.createDataFrame([(r["_range"], n) for r, n in zip(rows, sums, strict=False)], "_range int, _offset long")
+    inside = F.row_number().over(Window.partitionBy(*parts, "_range").orderBy(*order))
+    numbered = dealt.withColumn("_local", inside).join(offsets, [*parts, "_range"])
+    return numbered.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop("_range", "_offset", "_local")
 
 
 def top_positions(

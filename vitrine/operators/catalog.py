@@ -148,15 +148,14 @@ def _getter(field: str):
 def list_reviews(products: DataFrame, reviews: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """All reviews of known products with their place among the product's reviews.
 
-    Positions use bucketed numbering (see ``ordering.positions``) so a hot
+    Positions use numbering by ranges (see ``ordering.positions``) so a hot
     product is numbered by many tasks. ``ids`` restricts the result to some
     products; ``lookup_status`` tells which of them are unknown.
     """
     products = restrict_ids(products, ids, "id")
     rv = distinct_by_id(reviews.filter(F.col("product_id").isNotNull()))
     known = rv.join(products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
-    order, coarse = ordering.time_desc_nulls_first(F.col("created_at"), F.col("id"))
-    ranked = positions(known, order, coarse, partition_by=["product_id"])
+    ranked = positions(known, [F.col("created_at").desc_nulls_first(), F.col("id").asc()], partition_by=["product_id"])
     return ranked.select("product_id", "id", "author", "rating", "comment", "created_at", "position")
 
 
@@ -193,23 +192,21 @@ def catalog_stats(products: DataFrame, categories: DataFrame, reviews: DataFrame
     )
 
 
-def discounted_products(products: DataFrame, categories: DataFrame, min_discount: float = 0) -> DataFrame:
-    """In-stock products discounted by at least ``min_discount`` percent, largest first."""
-    kept = products.filter(
+def in_stock_discounts(products: DataFrame, min_discount: float = 0) -> DataFrame:
+    """Products in stock with a discount of at least ``min_discount`` percent."""
+    return products.filter(
         F.col("discount_pct").isNotNull()
         & (F.col("discount_pct") >= F.lit(min_discount).cast("decimal(7,2)"))
         & (F.col("stock") > 0)
     )
-    out = _with_category(kept, categories).withColumn(
+
+
+def discounted_products(products: DataFrame, categories: DataFrame, min_discount: float = 0) -> DataFrame:
+    """In-stock products discounted by at least ``min_discount`` percent, largest first."""
+    out = _with_category(in_stock_discounts(products, min_discount), categories).withColumn(
         "discounted_price", numbers.discounted_price_or_list(F.col("price"), F.col("discount_pct"))
     )
-    # order: discount descending (nulls were filtered out), then id; the bucket is the
-    # exact discount plus a block of ids, a prefix of that order
-    coarse = F.struct(
-        (-(F.col("discount_pct") * 100)).cast("long").alias("d"),
-        F.floor(F.col("id") / F.lit(1 << 16)).cast("long").alias("b"),
-    )
-    ranked = positions(out, [F.col("discount_pct").desc(), F.col("id").asc()], coarse, name="rank")
+    ranked = positions(out, [F.col("discount_pct").desc(), F.col("id").asc()], name="rank")
     return ranked.select(
         "rank", "id", "name", "description", "price", "stock", "discount_pct", "discounted_price", "category_name"
     )
@@ -219,25 +216,25 @@ def related_products(products: DataFrame, k: int = 5, ids: DataFrame | None = No
     """For every anchor product, the ``k`` newest other in-stock products of its category.
 
     Avoids the quadratic self join: keep the ``k + 1`` best candidates per
-    category (a group-limited window that also trims before the shuffle),
-    join them to the anchors of that category, drop the anchor itself and keep ``k``.
+    category (a group-limited window that also trims before the shuffle) in
+    one array, join it to the anchors of that category, drop the anchor itself
+    and keep ``k``.
     ``ids`` restricts the anchors.
     """
     order = [F.col("created_at").desc_nulls_first(), F.col("id").asc()]
     cands = products.filter(F.col("category_id").isNotNull() & (F.col("stock") > 0))
     best = ordering.top_positions(cands, order, k + 1, partition_by=["category_id"], name="_cand_pos")
-    best = best.select(
-        F.col("category_id").alias("_cat"), F.col("_cand_pos"),
-        F.col("id").alias("cid"), F.col("name").alias("cname"), F.col("price").alias("cprice"),
+    fields = F.struct(
+        F.col("_cand_pos"), F.col("id").alias("cid"), F.col("name").alias("cname"), F.col("price").alias("cprice"),
         F.col("stock").alias("cstock"), F.col("discount_pct").alias("cdisc"),
     )
+    best = best.groupBy(F.col("category_id").alias("_cat")).agg(F.array_sort(F.collect_list(fields)).alias("best"))
     anchors = restrict_ids(products, ids, "id").filter(F.col("category_id").isNotNull()).select(
         F.col("id").alias("anchor_id"), "category_id"
     )
-    pairs = anchors.join(best, anchors["category_id"] == best["_cat"]).filter(F.col("cid") != F.col("anchor_id"))
-    w = Window.partitionBy("anchor_id").orderBy("_cand_pos")
-    kept = pairs.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= k)
-    return kept.select(
+    others = F.slice(F.filter("best", lambda c: c["cid"] != F.col("anchor_id")), 1, k)
+    kept = anchors.join(best, anchors["category_id"] == best["_cat"]).select("anchor_id", F.posexplode(others).alias("_at", "c"))
+    return kept.select("anchor_id", (F.col("_at") + 1).alias("position"), "c.*").select(
         "anchor_id", F.col("position").cast("int"), F.col("cid").alias("id"), F.col("cname").alias("name"),
         F.col("cprice").alias("price"), F.col("cstock").alias("stock"),
         F.coalesce(F.col("cdisc"), F.lit(0).cast("decimal(5,2)")).alias("discount_pct"),
@@ -271,11 +268,12 @@ def top_rated(products: DataFrame, categories: DataFrame, reviews: DataFrame, li
     stats = review_stats(reviews).withColumn(
         "avg_rating", numbers.mean_half_away_2dp(F.col("rating_sum"), F.col("review_count"))
     )
-    joined = stats.join(products, stats["product_id"] == products["id"])
-    named = _with_category(joined, categories, "category")
-    order = [F.col("avg_rating").desc_nulls_first(), F.col("review_count").desc(), F.col("id").asc()]
-    top = global_top(named, order, limit)
-    return top.select(
+    known = stats.join(products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
+    order = [F.col("avg_rating").desc_nulls_first(), F.col("review_count").desc(), F.col("product_id").asc()]
+    # names are fetched for the few products at the top only
+    top = global_top(known, order, limit)
+    top = _with_category(top.join(products, top["product_id"] == products["id"]), categories, "category")
+    return top.orderBy("rank").select(
         F.col("rank").cast("int"), "id", "name", "price", "category", "avg_rating",
         F.col("review_count").cast("long"),
     )
@@ -358,7 +356,7 @@ def category_report(categories: DataFrame, products: DataFrame, reviews: DataFra
     """
     rstats = review_stats(reviews)
     ostats = (
-        distinct_by_id(orders.select("id", "product_id", "quantity").filter(F.col("product_id").isNotNull()))
+        orders.filter(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("order_count"), F.sum("quantity").alias("qty"))
     )
@@ -396,16 +394,14 @@ def daily_orders_by_category(orders: DataFrame, products: DataFrame, categories:
     """Orders, units and cancellations per UTC day and category of the ordered product."""
     from vitrine.functions.timeutil import utc_day
 
-    o = distinct_by_id(orders.select("id", "product_id", "quantity", "status", "created_at").filter(
-        F.col("created_at").isNotNull()
-    ))
-    pc = products.select(F.col("id").alias("_pid"), F.col("category_id"))
-    joined = o.join(pc, o["product_id"] == pc["_pid"], "left")
     cancelled = F.lower(py_strip(F.col("status"))) == "cancelled"
-    daily = joined.groupBy(utc_day(F.col("created_at")).alias("day"), "category_id").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("quantity").cast("long").alias("units"),
-        F.count_if(cancelled).alias("cancelled"),
+    # one row per product and day before the join, so that a hot product is no hot key there
+    o = orders.filter(F.col("created_at").isNotNull()).groupBy(utc_day(F.col("created_at")).alias("day"), "product_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("units"), F.count_if(cancelled).alias("cancelled")
+    )
+    pc = products.select(F.col("id").alias("_pid"), F.col("category_id"))
+    daily = o.join(pc, o["product_id"] == pc["_pid"], "left").groupBy("day", "category_id").agg(
+        *(F.sum(c).cast("long").alias(c) for c in ("orders", "units", "cancelled"))
     )
     names = categories.select(F.col("id").alias("_cid"), F.col("name").alias("category_name"))
     out = daily.join(names, daily["category_id"] == names["_cid"], "left")

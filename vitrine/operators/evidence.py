@@ -18,12 +18,14 @@ from vitrine.sources.schemas import DIAGNOSES, EVIDENCE, EVIDENCE_IDS
 _log = logging.getLogger(__name__)
 REDACTED = "[REDACTED]"
 # Secret patterns, applied in this order, keys matched case-insensitively:
-# the value after `password=` up to white space; the token after `Bearer ` up to
-# white space; the password of a `scheme://user:password@` connection string.
+# the token after `Bearer ` up to white space, first because it can follow `password=`;
+# the value after `password=` up to white space; the password of a
+# `scheme://user:password@` connection string, up to the last `@` before the
+# path. A port (digits before a slash) is no password.
 SECRET_PATTERNS = [
-    (r"(?i)(password=)[^\s]+", "$1" + REDACTED),
     (r"(?i)(bearer )[^\s]+", "$1" + REDACTED),
-    (r"(?i)([a-z][a-z0-9+.\-]*://[^:/@\s]*:)[^@\s]+(@)", "$1" + REDACTED + "$2"),
+    (r"(?i)(password=)[^\s]+", "$1" + REDACTED),
+    (r"(?i)([a-z][a-z0-9+.\-]*://[^:/?#@\s]*:)(?![0-9]{1,5}[/?#])[^@\s]+(?:@[^@/?#\s]*(?=@))*(@)", "$1" + REDACTED + "$2"),
 ]
 
 LEVEL_TYPES = {
@@ -197,10 +199,11 @@ def failure_clusters(reports: DataFrame) -> DataFrame:
     from vitrine.session import materialize
 
     edges = materialize(_link_keys(reports), "cluster-edges")
+    label_sum = F.sum(F.col("label").cast("decimal(38,0)"))
     labels = materialize(
         reports.select("report_id").distinct().select("report_id", F.col("report_id").alias("label")), "cluster-labels"
     )
-    total = labels.agg(F.sum("label")).first()[0]
+    total = labels.agg(label_sum).first()[0]
     rounds = 0
     while True:
         rounds += 1
@@ -214,7 +217,7 @@ def failure_clusters(reports: DataFrame) -> DataFrame:
             "report_id", F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label")
         )
         labels = materialize(jumped, "cluster-labels")
-        new_total = labels.agg(F.sum("label")).first()[0]
+        new_total = labels.agg(label_sum).first()[0]
         if new_total == total:
             break
         total = new_total

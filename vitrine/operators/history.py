@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.ordering import positions, time_asc_nulls_last, top_positions
+from vitrine.functions.ordering import positions, top_positions
 from vitrine.functions.timeutil import duration_seconds, duration_seconds_col, instant_lit
 
 EVENT_COLUMNS = ["environment", "position", "event_id", "occurred_at", "type", "test_suite", "outcome", "message"]
@@ -44,9 +44,8 @@ def event_timeline(
     ev = distinct_events(filter_events(events, type, suite, correlation_id))
     newest_first = [F.col("occurred_at").desc(), F.col("event_id").desc()]
     if last is None:
-        # every event: bucketed numbering, so a hot environment is numbered by many tasks
-        order, coarse = time_asc_nulls_last(F.col("occurred_at"), F.col("event_id"))
-        return positions(ev, order, coarse, partition_by=["environment"]).select(*EVENT_COLUMNS)
+        # every event: numbered by ranges, so a hot environment is numbered by many tasks
+        return positions(ev, [F.col("occurred_at").asc_nulls_last(), F.col("event_id").asc()], partition_by=["environment"]).select(*EVENT_COLUMNS)
     kept = top_positions(ev, newest_first, last, partition_by=["environment"], name="_from_end")
     n = F.count(F.lit(1)).over(Window.partitionBy("environment"))
     return kept.withColumn("position", (n - F.col("_from_end") + 1).cast("int")).select(*EVENT_COLUMNS)

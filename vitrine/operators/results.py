@@ -278,24 +278,6 @@ def check_responses(responses: DataFrame, expected: DataFrame, default_status: i
     return j.select(*keep, exp.cast("int").alias("expected_status"), passed.alias("passed"), reason.alias("reason"))
 
 
-def recorded_responses(test_runs: DataFrame) -> DataFrame:
-    """Smoke and regression results as the console log recorded them.
-
-    A PASS line's detail is the status code; a FAIL line's detail is either
-    ``expected X got Y`` (status Y) or the transport error. Bodies are not
-    logged. Also returns the logged verdict for comparison.
-    """
-    parsed = parse_test_logs(test_runs).filter(F.col("suite").isin("smoke", "regression") & F.col("test").isNotNull())
-    got = F.regexp_extract(F.coalesce("detail", F.lit("")), r"^expected [0-9]+ got ([0-9]+)$", 1)
-    plain = F.regexp_extract(F.coalesce("detail", F.lit("")), r"^([0-9]{3})$", 1)
-    status = F.when(got != "", got).when(plain != "", plain).cast("int")
-    error = F.when((F.col("status") == "FAIL") & (got == "") & (plain == ""), F.col("detail"))
-    return parsed.select(
-        "run_id", "line_no", "suite", F.col("test").alias("name"), status.alias("status"),
-        F.lit(None).cast("string").alias("body"), error.alias("error"), (F.col("status") == "PASS").alias("logged_passed"),
-    )
-
-
 # Reference SQL (DuckDB dialect) over the raw test_runs table, used by the tests.
 _RESULTS = """(
   SELECT run_id, pr_number, commit_sha, UNNEST(res) AS r, generate_subscripts(res, 1) - 1 AS position

@@ -23,12 +23,15 @@ MISSING = "?"
 def parse_traces(traces: DataFrame, spans_type=SPANS) -> DataFrame:
     """One row per distinct traceID: ``trace_id``, typed ``spans`` array and ``processes`` map.
 
-    Copies of a trace share its id, so they are dropped with a shuffle on the
-    id. ``spans_type`` names the span fields to build (see ``span_schema``);
-    the JSON reader skips the rest, such as long log fields.
+    ``spans_type`` names the span fields to build (see ``span_schema``); the
+    JSON reader skips the rest, such as long log fields. Copies of a trace
+    share its id and are dropped after that, so only these fields are shuffled.
     """
-    distinct = traces.dropDuplicates(["traceID"])
-    return distinct.select(
+    return _typed(traces, spans_type).dropDuplicates(["trace_id"])
+
+
+def _typed(traces: DataFrame, spans_type) -> DataFrame:
+    return traces.select(
         F.col("traceID").alias("trace_id"),
         F.coalesce(F.from_json("spans", spans_type), F.array().cast(spans_type)).alias("spans"),
         F.coalesce(F.from_json("processes", PROCESSES), F.create_map().cast(PROCESSES)).alias("processes"),
@@ -84,7 +87,7 @@ def list_services(traces: DataFrame) -> DataFrame:
 
 def trace_summaries(traces: DataFrame) -> DataFrame:
     """Per trace: span count, start and duration of the first listed span, and an error flag."""
-    t = parse_traces(traces, span_schema("startTime", "duration", "tags"))
+    t = _typed(traces, span_schema("startTime", "duration", "tags"))
     first = F.try_element_at("spans", F.lit(1))
     dur = F.coalesce(first["duration"], F.lit(0).cast("long"))
     return t.select(
@@ -94,7 +97,7 @@ def trace_summaries(traces: DataFrame) -> DataFrame:
         dur.alias("duration_us"),
         (dur / F.lit(1000.0)).alias("duration_ms"),
         F.exists("spans", span_in_error).alias("has_error"),
-    )
+    ).dropDuplicates(["trace_id"])
 
 
 def span_details(traces: DataFrame, trace_ids: DataFrame | None = None) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vitrine.operators import results as ops
 from vitrine.session import work_dir
@@ -54,12 +53,10 @@ def test_log_tally(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Re-judge the logged smoke and regression results and flag verdicts that disagree with the log."""
-    judged = ops.check_responses(ops.recorded_responses(_runs(spark, root)), ops.expectations(spark))
-    return judged.select(
-        "run_id", "line_no", "suite", "name", "expected_status", "status", "passed", "reason", "logged_passed",
-        (F.col("passed") == F.col("logged_passed")).alias("agrees"),
-    )
+    """Judge what the smoke and regression checks got back from the API; calls that are no checks are left out."""
+    expected = ops.expectations(spark)
+    responses = read_table(spark, root, "api_responses").select("response_id", "run_id", "suite", "name", "url", "status", "body", "error")
+    return ops.check_responses(responses.join(expected, ["suite", "name"], "left_semi"), expected)
 
 
 def suite_duration_trend(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,12 +55,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, label: str) -> str:
-    """A new, unique folder below the shared checkpoint root for one run of a job."""
-    root = checkpoint_root(spark)
-    path = f"{root}/vitrine-work/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new, unique folder for one step of a job, made by whatever is written to it.
+
+    All steps of an application lie below one folder of the shared checkpoint
+    root, so that they can be removed or expire together.
+    """
+    return f"{checkpoint_root(spark)}/vitrine-work/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df, label: str = "stage"):

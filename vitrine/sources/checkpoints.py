@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine.sources import fs
 from vitrine.sources.schemas import CATALOG
 
-NAME_PATTERN = re.compile(r"^[a-z0-9]([-a-z0-9]*[a-z0-9])?$")
+NAME_PATTERN = re.compile(r"[a-z0-9]([-a-z0-9]*[a-z0-9])?")
 MAX_NAME = 48
 MARKER = "_CHECKPOINT.json"
 
 
 def valid_name(name: str) -> bool:
-    return bool(name) and len(name) <= MAX_NAME and NAME_PATTERN.match(name) is not None
+    return bool(name) and len(name) <= MAX_NAME and NAME_PATTERN.fullmatch(name) is not None
 
 
 def _attempt() -> str:

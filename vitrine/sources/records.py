@@ -31,8 +31,8 @@ def export_catalog(categories: DataFrame, products: DataFrame, reviews: DataFram
     zero = F.lit(0).cast("decimal(5,2)")
     cats = categories.select(F.col("id").alias("_cid"), F.col("name").alias("category_name"))
     p = products.join(cats, products["category_id"] == cats["_cid"], "left")
-    order, coarse = ordering.time_asc_nulls_last(F.col("created_at"), F.col("id"))
-    p = ordering.positions(p, order, coarse)
+    oldest_first = [F.col("created_at").asc_nulls_last(), F.col("id").asc()]
+    p = ordering.positions(p, oldest_first)
     prod_rows = p.select(
         F.lit("products").alias("section"), "position", "id",
         json_record(
@@ -48,8 +48,7 @@ def export_catalog(categories: DataFrame, products: DataFrame, reviews: DataFram
     )
     names = products.select(F.col("id").alias("_pid"), F.col("name").alias("product_name"))
     rv = distinct_by_id(reviews).join(names, F.col("product_id") == F.col("_pid"))
-    rorder, rcoarse = ordering.time_asc_nulls_last(F.col("created_at"), F.col("id"))
-    rv = ordering.positions(rv, rorder, rcoarse)
+    rv = ordering.positions(rv, oldest_first)
     rev_rows = rv.select(
         F.lit("reviews").alias("section"), "position", "id",
         json_record("id", "product_id", "product_name", "author", "rating", "comment", "created_at").alias("record"),

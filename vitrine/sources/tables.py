@@ -49,23 +49,25 @@ def read_catalog(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[s
 
 
 def read_catalog_jdbc(
-    spark: SparkSession, url: str, properties: dict | None = None, num_partitions: int = 8
+    spark: SparkSession, url: str, properties: dict | None = None, num_partitions: int = 8, names: dict[str, str] | None = None
 ) -> dict[str, DataFrame]:
     """The four catalogue tables from a database over JDBC, typed as declared.
 
     Each table is read as ``num_partitions`` parallel range scans of its id,
     with bounds taken from a min/max query the database answers itself;
-    ``properties`` carries the driver class and credentials.
+    ``properties`` carries the driver class and credentials, ``names`` the
+    database's name of a table where it differs (orders are kept in ``orders``).
     """
-    props = dict(properties or {})
+    props, names = dict(properties or {}), {"shop_orders": "orders"} | (names or {})
     out = {}
     for name, schema in CATALOG.items():
-        bounds = spark.read.jdbc(url, f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {name}) b", properties=props).first()
+        stored = names.get(name, name)
+        bounds = spark.read.jdbc(url, f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {stored}) b", properties=props).first()
         if bounds is None or bounds["lo"] is None:
-            df = spark.read.jdbc(url, name, properties=props)
+            df = spark.read.jdbc(url, stored, properties=props)
         else:
             df = spark.read.jdbc(
-                url, name, column="id", lowerBound=int(bounds["lo"]), upperBound=int(bounds["hi"]) + 1,
+                url, stored, column="id", lowerBound=int(bounds["lo"]), upperBound=int(bounds["hi"]) + 1,
                 numPartitions=num_partitions, properties=props,
             )
         out[name] = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

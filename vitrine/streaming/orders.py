@@ -45,15 +45,11 @@ def _allocate(max_order_id: int):
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq")
-        out = pdf[["seq", "pre_code", "product_id", "quantity"]].copy()
-        code = out["pre_code"].astype("float64")
-        live = code.isna().to_numpy()
-        if live.any():
-            left = int(state.get[0]) if state.exists else int(pdf.loc[live, "stock"].iloc[0])
-            mask, left = fold_stock(left, pdf.loc[live, "quantity"].to_numpy(dtype="int64"))
-            code[live] = np.where(mask, 201, 409)
-            state.update((left,))
-        out["code"] = code.astype("int32")
+        out = pdf[["seq", "product_id", "quantity"]].copy()
+        left = int(state.get[0]) if state.exists else int(pdf["stock"].iloc[0])
+        accepted, left = fold_stock(left, pdf["quantity"].to_numpy(dtype="int64"))
+        state.update((left,))
+        out["code"] = np.where(accepted, 201, 409).astype("int32")
         out["error"] = out["code"].map(ERRORS)
         out["order_id"] = np.where(out["code"] == 201, max_order_id + out["seq"], None)
         yield out[["seq", "code", "error", "order_id", "product_id", "quantity"]]
@@ -72,7 +68,9 @@ def order_outcomes(requests: DataFrame, products: DataFrame, max_order_id: int)
 
     Stateless checks (body, quantity, product id) run first; a stream-static
     join with the starting products supplies existence and opening stock;
-    the stateful step keeps remaining stock per product.
+    the stateful step keeps remaining stock per product. Requests that stock
+    cannot decide, and those for more than the opening stock, are answered
+    without it, so that they gather under no key.
     """
     r = requests.filter((F.col("method") == "POST") & (F.col("path") == "/api/orders")).withColumn(
         "obj", writes.parse_object(F.col("body"))
@@ -86,22 +84,29 @@ def order_outcomes(requests: DataFrame, products: DataFrame, max_order_id: int)
     joined = parsed.join(stock, "product_id", "left")
     pre = (
         F.when(~F.col("quantity_ok"), 500).when(F.col("product_falsy") | (F.col("quantity") < 1), 400)
-        .when(F.col("stock").isNull(), 404)
+        .when(F.col("stock").isNull(), 404).when(F.col("quantity") > F.col("stock"), 409)
     )
-    keyed = joined.select("seq", "product_id", "quantity", "stock", pre.alias("pre_code"))
-    return keyed.groupBy("product_id").applyInPandasWithState(
-        _allocate(max_order_id), OUTCOME_SCHEMA, "left long", "append", GroupStateTimeout.NoTimeout
+    checked = joined.select("seq", "product_id", "quantity", "stock", pre.alias("pre_code"))
+    errors = F.create_map(*(F.lit(x) for code, text in ERRORS.items() if text for x in (code, text)))
+    refused = checked.filter("pre_code is not null").select(
+        "seq", F.col("pre_code").cast("int").alias("code"), errors[F.col("pre_code")].alias("error"),
+        F.lit(None).cast("long").alias("order_id"), "product_id", "quantity",
     )
+    keyed = checked.filter("pre_code is null")
+    return refused.unionByName(keyed.groupBy("product_id").applyInPandasWithState(
+        _allocate(max_order_id), OUTCOME_SCHEMA, "left long", "append", GroupStateTimeout.NoTimeout
+    ))
 
 
 def run_order_allocation(
     spark: SparkSession, source: str, products: DataFrame, orders: DataFrame, sink: str, checkpoint: str,
-    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+    trigger: dict | None = None, max_files_per_trigger: int | None = 100,
 ) -> StreamingQuery:
     """Allocate stock as requests arrive; append outcomes and accepted orders to sinks.
 
     Each batch is written under its batch id, so a batch replayed after a
-    failure overwrites its own output instead of adding to it.
+    failure overwrites its own output instead of adding to it. At most
+    ``max_files_per_trigger`` files make a batch, also when a backlog waits.
     """
     reader = spark.readStream.schema(REQUEST_SCHEMA)
     if max_files_per_trigger:
