@@ -38,7 +38,6 @@ from vitrine.session import materialize
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
 _PARITY_LONGS = 16
 _PARITIES = [f"p{i}" for i in range(_PARITY_LONGS)]
-_SHORT = 4  # parities that travel with index entries: those of the set folded together
 _LEVEL_SHIFT = np.uint64(58)  # a token: its words' frequency level, then a hash
 
 
@@ -188,10 +187,10 @@ def _tokens_of(docs: DataFrame, ids: DataFrame, rule: Similarity, levels) -> Dat
     return keyed.filter("doc_id is not null").mapInArrow(tokens, "doc_id long, tokens array<long>")
 
 
-def _near(rule: Similarity, parities: list[str]) -> Column:
+def _near(rule: Similarity) -> Column:
     """Whether two sets ``x`` and ``y`` can be similar enough, by their sizes and the parities that differ."""
     sizes = 100 * F.least("x_n", "y_n") >= rule.percent * F.greatest("x_n", "y_n")
-    flipped = sum((F.bit_count(F.col(f"x_{p}").bitwiseXOR(F.col(f"y_{p}"))) for p in parities), F.lit(0))
+    flipped = sum((F.bit_count(F.col(f"x_{p}").bitwiseXOR(F.col(f"y_{p}"))) for p in _PARITIES), F.lit(0))
     return sizes & ((100 + rule.percent) * flipped <= (100 - rule.percent) * (F.col("x_n") + F.col("y_n")))
 
 
@@ -202,7 +201,7 @@ def _sided(df: DataFrame, side: str) -> DataFrame:
 def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, rule: Similarity, levels) -> DataFrame:
     """``a, b, similarity`` of those ``pairs(x_key, y_key)`` of sets that are similar enough."""
     facts = sets.select("key", "doc", "n", *_PARITIES)
-    likely = pairs.join(_sided(facts, "x"), "x_key").join(_sided(facts, "y"), "y_key").filter(_near(rule, _PARITIES))
+    likely = pairs.join(_sided(facts, "x"), "x_key").join(_sided(facts, "y"), "y_key").filter(_near(rule))
     likely = materialize(likely.select(F.col("x_doc").alias("a"), F.col("y_doc").alias("b")), "likely-pairs")
     ids = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     tokens = _tokens_of(docs, ids, rule, levels).join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -227,9 +226,8 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
     table, frequent = _word_levels(docs, rule)
     levels = spark.sparkContext.broadcast(table)
     profiles = materialize(_profiles(docs, rule, levels, frequent), "profiles")
-    folded = [F.expr("^".join(f"p{j}" for j in range(i, _PARITY_LONGS, _SHORT))).alias(f"q{i}") for i in range(_SHORT)]
     sets = profiles.filter("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc"), *(F.first(c).alias(c) for c in ("key", "n", *_PARITIES)))
-    sets = materialize(sets.select("*", *folded), "sets")
+    sets = materialize(sets, "sets")
 
     entries = profiles.select("key", F.explode("entries").alias("entry"))
     several = entries.groupBy("entry").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low <> high").select("entry")
@@ -240,12 +238,12 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
     links = _verified(with_hub, docs, sets, rule, levels).select("a", "b")
     merged = connected_components(links)
 
-    labels = sets.join(merged, sets["doc"] == merged["node"], "left").select("key", "n", F.coalesce("component", "doc").alias("label"), *(f"q{i}" for i in range(_SHORT)))
+    labels = sets.join(merged, sets["doc"] == merged["node"], "left").select("key", "n", F.coalesce("component", "doc").alias("label"), *_PARITIES)
     members = shared.join(labels, "key")
     split = members.groupBy("entry").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low <> high").select("entry")
     members = members.join(split, "entry", "left_semi")
     x, y = _sided(members, "x"), _sided(members, "y")
-    apart = (x["x_entry"] == y["y_entry"]) & (F.col("x_label") < F.col("y_label")) & _near(rule, [f"q{i}" for i in range(_SHORT)])
+    apart = (x["x_entry"] == y["y_entry"]) & (F.col("x_label") < F.col("y_label")) & _near(rule)
     rest = x.join(y, apart).select("x_key", "y_key").distinct()
     links = links.union(_verified(rest, docs, sets, rule, levels).select("a", "b"))
 
