@@ -94,7 +94,7 @@ def _id_counts(ids: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         counts = np.zeros(0, np.int64)
         for batch in batches:
             for value in batch["ids"]:
-                more = np.bincount(np.frombuffer(value.as_buffer(), "<u2") if value.is_valid else np.zeros(0, np.int64))
+                more = np.bincount(np.frombuffer(value.as_buffer(), "<u4"))
                 if len(more) > len(counts):
                     counts, more = more, counts
                 counts[: len(more)] += more
@@ -113,14 +113,9 @@ def write_token_files(documents: DataFrame, folder: str) -> None:
     """
     spark = documents.sparkSession
 
-    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            short = [np.frombuffer(v.as_buffer(), "<u4").astype("<u2").tobytes() if v.is_valid else b"" for v in batch["ids"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(short, pa.binary())], ["doc_id", "ids"])
-
     # ids are made once: a first table of them feeds the counts and then the coder
     first = f"{work_dir(spark, 'token-ids')}/data"
-    documents.select("doc_id", "ids").mapInArrow(narrow, "doc_id long, ids binary").write.option("compression", "zstd").parquet(first)
+    documents.select("doc_id", F.coalesce("ids", F.lit(b"")).alias("ids")).write.option("compression", "zstd").parquet(first)
     ids = spark.read.parquet(first)
     symbols, counts = _id_counts(ids)
     lengths = code_lengths(counts, max(_LONGEST, len(counts).bit_length()))
@@ -142,7 +137,7 @@ def write_token_files(documents: DataFrame, folder: str) -> None:
 
         for batch in batches:
             for doc_id, value in zip(batch["doc_id"], batch["ids"], strict=True):
-                held.append(np.frombuffer(value.as_buffer(), "<u2"))
+                held.append(np.frombuffer(value.as_buffer(), "<u4"))
                 docs.append((doc_id.as_py(), len(held[-1])))
                 size += len(held[-1])
                 if size >= BLOCK_IDS:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 WORD_BPE = "word_bpe_49k.json"
-_CACHED_PIECES = 600_000  # bounds a worker's memory
+_CACHED_PIECES = 900_000  # bounds a worker's memory
 
 # how a vocabulary of lower-cased words splits text into pieces
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
