@@ -59,13 +59,13 @@ def test_packing_nothing(no_docs):
 
 
 def test_files_give_back_all_ids_in_order(spark, docs, no_docs, texts, tmp_path):
-    write_token_files(token_ids(docs, tokenizer_path(WORD_BPE)), f"{tmp_path}/ids")
+    write_token_files(token_ids(docs, tokenizer_path(WORD_BPE), width="<u2"), f"{tmp_path}/ids")
     want, before = _ids(texts), 0
     for r in read_token_files(spark, f"{tmp_path}/ids").orderBy("doc_id").collect():
         assert (r.start, _read(r.ids)) == (before, want.pop(r.doc_id))
         before += len(r.ids) // 4
     assert not want
-    write_token_files(token_ids(no_docs, tokenizer_path(WORD_BPE)), f"{tmp_path}/none")
+    write_token_files(token_ids(no_docs, tokenizer_path(WORD_BPE), width="<u2"), f"{tmp_path}/none")
     assert read_token_files(spark, f"{tmp_path}/none").count() == 0
 
 

@@ -94,7 +94,7 @@ def _id_counts(ids: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         counts = np.zeros(0, np.int64)
         for batch in batches:
             for value in batch["ids"]:
-                more = np.bincount(np.frombuffer(value.as_buffer(), "<u4"))
+                more = np.bincount(np.frombuffer(value.as_buffer(), "<u2"))
                 if len(more) > len(counts):
                     counts, more = more, counts
                 counts[: len(more)] += more
@@ -108,8 +108,7 @@ def _id_counts(ids: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def write_token_files(documents: DataFrame, folder: str) -> None:
     """Write ``documents(doc_id, ids)`` to ``folder`` in ascending order of ``doc_id`` (nulls first).
 
-    ``ids`` holds little-endian unsigned 32-bit numbers below 65,536. Rows may
-    repeat; other columns are ignored.
+    ``ids`` holds little-endian unsigned 16-bit numbers. Rows may repeat; other columns are ignored.
     """
     spark = documents.sparkSession
 
@@ -137,7 +136,7 @@ def write_token_files(documents: DataFrame, folder: str) -> None:
 
         for batch in batches:
             for doc_id, value in zip(batch["doc_id"], batch["ids"], strict=True):
-                held.append(np.frombuffer(value.as_buffer(), "<u4"))
+                held.append(np.frombuffer(value.as_buffer(), "<u2"))
                 docs.append((doc_id.as_py(), len(held[-1])))
                 size += len(held[-1])
                 if size >= BLOCK_IDS:
@@ -154,7 +153,7 @@ def write_token_files(documents: DataFrame, folder: str) -> None:
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id, start, ids`` of a folder's documents; ``start`` counts the ids of all documents before it."""
+    """``doc_id, start, ids`` (32-bit numbers) of a folder's documents; ``start`` counts the ids of all documents before it."""
     codes = spark.read.parquet(f"{folder}/codes").orderBy("id").toArrow()
     symbols, lengths = codes["id"].to_numpy(), codes["bits"].to_numpy()
     longest = int(lengths.max(initial=1))
@@ -185,6 +184,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def token_file_round_trip(spark, root: str) -> DataFrame:
     """Write the token ids of the table folder ``root``'s documents to files and describe what those files hold."""
     folder = f"{work_dir(spark, 'token-files')}/documents"
-    write_token_files(token_ids(spark.read.parquet(f"{root}/documents.parquet"), tokenizer_path(WORD_BPE)), folder)
+    write_token_files(token_ids(spark.read.parquet(f"{root}/documents.parquet"), tokenizer_path(WORD_BPE), width="<u2"), folder)
     found = read_token_files(spark, folder)
     return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -82,15 +82,21 @@ def encoder(path: str) -> Encoder:
     return _ENCODERS[path]
 
 
-def token_ids(docs: DataFrame, path: str, end_id: int | None = 2) -> DataFrame:
-    """``doc_id, ids`` for every row of ``docs(doc_id, text, ...)``: ids as little-endian unsigned 32-bit numbers, then ``end_id``."""
+def token_ids(docs: DataFrame, path: str, end_id: int | None = 2, width: str = "<u4") -> DataFrame:
+    """``doc_id, ids`` for every row of ``docs(doc_id, text, ...)``: ids as little-endian unsigned numbers, then ``end_id``.
+
+    ``width`` is ``<u4`` for 32 bits or ``<u2`` for 16, which holds ids below 65,536.
+    """
     end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
 
+    def narrow(ids: bytes) -> bytes:
+        return ids if width == "<u4" else np.frombuffer(ids, "<u4").astype(width).tobytes()
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = encoder(path)
         for batch in batches:
             for i in range(0, len(batch), 1000):
                 part = batch.slice(i, 1000)
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array([of.encode(t.as_py()) + end for t in part["text"]], pa.binary())], ["doc_id", "ids"])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array([narrow(of.encode(t.as_py()) + end) for t in part["text"]], pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")
