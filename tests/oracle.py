@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "categories", "products", "reviews", "shop_orders", "api_requests", "traces", "pull_requests",
-    "pr_comments", "test_plans", "test_runs", "lifecycle_events", "failure_reports",
+    "pr_comments", "test_plans", "test_runs", "lifecycle_events", "failure_reports", "previews",
 ]
 
 

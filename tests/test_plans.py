@@ -28,16 +28,17 @@ JOBS = {
     **{n: getattr(traces, n) for n in [
         "read_spans", "list_services", "find_traces", "trace_summaries", "span_details", "span_log_messages",
         "service_error_rates", "operation_latency", "http_status_breakdown", "span_depths", "trace_critical_path",
-        "span_latency_quantiles"]},
+        "span_latency_quantiles", "service_dependencies"]},
     **{n: getattr(changes, n) for n in [
         "parse_numstat", "classify_files", "pull_request_info", "pull_request_files", "find_comments",
         "suite_selection", "plan_resolution", "file_type_failure_rates", "skipped_suite_failures"]},
     **{n: getattr(results, n) for n in [
         "run_phases", "failure_counts", "slowest_tests", "pass_rates", "flaky_tests", "test_duration_quantiles",
-        "contract_results", "contract_run_tally", "check_responses"]},
+        "contract_results", "contract_run_tally", "check_responses", "pull_request_scorecard", "plan_backtest"]},
     **{n: getattr(history, n) for n in [
         "event_timeline", "environments_touching", "suite_flakiness", "environment_expiry", "reconcile_cycles",
-        "environment_activity", "filter_evidence", "check_grounding", "provenance_edges", "diagnosis_summary"]},
+        "environment_activity", "filter_evidence", "check_grounding", "provenance_edges", "diagnosis_summary", "environment_cost",
+        "environment_capacity"]},
 }
 
 

@@ -85,6 +85,24 @@ def assemble_evidence(items: DataFrame) -> DataFrame:
     return best.select("report_id", "id", *[F.col("b")[f].alias(f) for f in fields])
 
 
+# A secret that is still readable: a value after `password=` or `Bearer `, or the password of a
+# `scheme://user:password@` connection string, that does not start with the redaction mark.
+_KEPT = r"(?!\[REDACTED\])"
+EXPOSED = rf"(?i:password=|bearer ){_KEPT}\S|[A-Za-z0-9+.\-]://[^:/?#\s]*:{_KEPT}[^/?#\s]+@"
+
+
+def exposed_items(items: DataFrame) -> DataFrame:
+    """Where evidence still shows a secret: report, position, type and source, without the message."""
+    return items.filter(F.col("message").rlike(EXPOSED)).select("report_id", "position", "type", "source")
+
+
+def redaction_audit(items: DataFrame) -> DataFrame:
+    """Per report and source: items, those marked redacted and those whose message still shows a secret."""
+    return items.groupBy("report_id", "source").agg(
+        F.count(F.lit(1)).alias("items"), F.count_if("redacted").alias("redacted"), F.count_if(F.col("message").rlike(EXPOSED)).alias("exposed")
+    )
+
+
 def filter_evidence(items: DataFrame, level: str = "C5", relevance: str | None = None) -> DataFrame:
     """The items a collection level admits, optionally of one relevance only."""
     if level not in LEVEL_TYPES:

@@ -152,6 +152,30 @@ def environment_activity(events: DataFrame) -> DataFrame:
     )
 
 
+def readiness_times(events: DataFrame) -> DataFrame:
+    """How long each reconcile cycle took from provisioned to ready (suite null), and each of its suites from start to finish.
+
+    The end is the earliest one that is not before the earliest start. Only
+    minima are taken, so copies of an event change nothing.
+    """
+    kind = F.col("type")
+    whole, tests = kind.isin("Provisioned", "Ready"), kind.isin("TestStarted", "TestFinished")
+    at = events.filter(F.col("correlation_id").isNotNull() & (whole | (tests & F.col("test_suite").isNotNull()))).select(
+        "environment", "correlation_id", F.when(tests, F.col("test_suite")).alias("suite"), "occurred_at", kind.isin("Provisioned", "TestStarted").alias("_starts")
+    )
+    key = ["environment", "correlation_id", "suite"]
+    started = F.min(F.when(F.col("_starts"), F.col("occurred_at"))).over(Window.partitionBy(*key))
+    ends = at.withColumn("started_at", started).filter(~F.col("_starts") & (F.col("occurred_at") >= F.col("started_at")))
+    seconds = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / F.lit(1e6)
+    return ends.groupBy(*key, "started_at").agg(F.min("occurred_at").alias("ended_at")).withColumn("seconds", seconds)
+
+
+def readiness_quantiles(times: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 90th percentile of :func:`readiness_times` per suite; suite null is provisioned to ready."""
+    agg = times.groupBy("suite").agg(F.count(F.lit(1)).alias("cycles"), F.percentile_approx("seconds", [0.5, 0.9], accuracy).alias("q"))
+    return agg.select("suite", "cycles", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+
+
 # Reference SQL (DuckDB dialect) over the raw event table, used by the tests.
 _EVENTS = "(SELECT DISTINCT * FROM lifecycle_events)"
 
@@ -212,3 +236,19 @@ SELECT environment, COUNT(*) AS events,
        COUNT(DISTINCT correlation_id) AS cycles, MIN(occurred_at) AS first_at, MAX(occurred_at) AS last_at
 FROM {_EVENTS} GROUP BY environment
 """
+
+READINESS_TIMES_SQL = """
+WITH spans AS (
+  SELECT environment, correlation_id, NULL AS suite, type = 'Provisioned' AS starts, occurred_at
+  FROM lifecycle_events WHERE type IN ('Provisioned', 'Ready')
+  UNION ALL
+  SELECT environment, correlation_id, test_suite, type = 'TestStarted', occurred_at
+  FROM lifecycle_events WHERE type IN ('TestStarted', 'TestFinished') AND test_suite IS NOT NULL
+),
+began AS (SELECT environment, correlation_id, suite, MIN(occurred_at) AS started_at FROM spans WHERE starts GROUP BY ALL)
+SELECT b.environment, b.correlation_id, b.suite, started_at, MIN(occurred_at) AS ended_at,
+       (epoch_us(MIN(occurred_at)) - epoch_us(started_at)) / 1e6 AS seconds
+FROM began b JOIN spans s ON s.environment = b.environment AND s.correlation_id = b.correlation_id
+  AND s.suite IS NOT DISTINCT FROM b.suite AND NOT starts AND occurred_at >= started_at
+GROUP BY b.environment, b.correlation_id, b.suite, started_at
+"""

@@ -278,6 +278,29 @@ def check_responses(responses: DataFrame, expected: DataFrame, default_status: i
     return j.select(*keep, exp.cast("int").alias("expected_status"), passed.alias("passed"), reason.alias("reason"))
 
 
+def pull_request_report(test_runs: DataFrame) -> DataFrame:
+    """Per pull request the suites of its latest run (by start, then id) with status, passed and failed tests."""
+    latest = test_runs.groupBy("pr_number").agg(F.max(F.struct("started_at", "run_id"))["run_id"].alias("run_id"))
+    r = explode_results(test_runs.join(latest.select("run_id"), "run_id", "left_semi"))
+    agg = r.groupBy("pr_number", "run_id", "suite").agg(
+        F.count_if(F.col("status") == "Succeeded").alias("passed"), F.count_if(F.col("status") == "Failed").alias("failed"),
+        F.count_if(F.col("status").isin("Pending", "Running")).alias("_open"),
+    )
+    status = (
+        F.when(F.col("_open") > 0, "Running").when(F.col("failed") > 0, "Failed").when(F.col("passed") == 0, "Skipped").otherwise("Succeeded")
+    )
+    return agg.select("pr_number", "run_id", "suite", status.alias("status"), "passed", "failed")
+
+
+def report_comments(report: DataFrame, marker: str) -> DataFrame:
+    """``pr_number, body``: the rows of :func:`pull_request_report` as one Markdown table per pull request."""
+    suite = F.replace(F.coalesce("suite", F.lit("(no suite)")), F.lit("|"), F.lit("\\|"))
+    line = F.format_string("| %s | %s | %d | %d |", suite, "status", "passed", "failed")
+    head = f"{marker}\n| Suite | Status | Passed | Failed |\n|---|---|---|---|\n"
+    lines = F.array_sort(F.collect_list(line))
+    return report.groupBy("pr_number").agg(F.concat(F.lit(head), F.array_join(lines, "\n")).alias("body"))
+
+
 # Reference SQL (DuckDB dialect) over the raw test_runs table, used by the tests.
 _RESULTS = """(
   SELECT run_id, pr_number, commit_sha, UNNEST(res) AS r, generate_subscripts(res, 1) - 1 AS position
@@ -346,3 +369,15 @@ def suite_duration_trend(test_runs: DataFrame, accuracy: int = 10_000) -> DataFr
         F.percentile_approx("duration_seconds", [0.5, 0.9], accuracy).alias("q"),
     )
     return agg.select("suite", "day", "results", F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90"))
+
+
+PULL_REQUEST_REPORT_SQL = f"""
+SELECT pr_number, run_id, r.suite AS suite,
+       CASE WHEN COUNT(*) FILTER (WHERE r.status IN ('Pending', 'Running')) > 0 THEN 'Running'
+            WHEN COUNT(*) FILTER (WHERE r.status = 'Failed') > 0 THEN 'Failed'
+            WHEN COUNT(*) FILTER (WHERE r.status = 'Succeeded') = 0 THEN 'Skipped' ELSE 'Succeeded' END AS status,
+       COUNT(*) FILTER (WHERE r.status = 'Succeeded') AS passed, COUNT(*) FILTER (WHERE r.status = 'Failed') AS failed
+FROM {_RESULTS}
+WHERE run_id IN (SELECT FIRST(run_id ORDER BY started_at DESC, run_id DESC) FROM test_runs GROUP BY pr_number)
+GROUP BY 1, 2, 3
+"""

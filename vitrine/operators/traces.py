@@ -9,7 +9,7 @@ the per-span reports explode the array.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.jsonvalue import truthy, value_text
@@ -362,3 +362,34 @@ def trace_critical_path(traces: DataFrame) -> DataFrame:
         start.alias("start_us"), end.alias("end_us"),
         F.greatest(end - start - nxt_dur, F.lit(0).cast("long")).alias("self_us"),
     )
+
+
+def service_dependencies(traces: DataFrame) -> DataFrame:
+    """Calls between services: spans whose parent span belongs to another service.
+
+    Per pair of services the calls, the traces with such a call and the calls
+    in error. Each span is listed under its own id and under its parent's, so
+    that parents and children meet within the trace's task without a join;
+    of spans that share an id the first listed is the parent.
+    """
+    s = explode_spans(parse_traces(traces, span_schema("spanID", "references", "processID", "tags")))
+    span = F.col("span")
+    child_of = F.filter(F.coalesce(span["references"], F.array()), lambda r: r["refType"] == F.lit("CHILD_OF"))
+    spans = s.select(
+        "trace_id", "position", F.coalesce("service_name", F.lit(MISSING)).alias("service"),
+        F.coalesce(span_in_error(span), F.lit(False)).alias("error"),
+        F.explode(F.array(
+            F.struct(span["spanID"].alias("id"), F.lit(False).alias("called")),
+            F.struct(F.try_element_at(child_of, F.lit(1))["spanID"].alias("id"), F.lit(True).alias("called")),
+        )).alias("link"),
+    ).filter(F.col("link")["id"].isNotNull())
+    parent = F.min(F.when(~F.col("link")["called"], F.struct("position", "service")))
+    calls = spans.withColumn("caller", parent.over(Window.partitionBy("trace_id", "link.id"))["service"]).filter(
+        F.col("link")["called"] & (F.col("caller") != F.col("service"))
+    )
+    per_trace = calls.groupBy("trace_id", "caller", F.col("service").alias("callee")).agg(
+        F.count(F.lit(1)).alias("calls"), F.count_if("error").alias("error_calls")
+    )
+    return per_trace.groupBy("caller", "callee").agg(
+        F.sum("calls").alias("calls"), F.count(F.lit(1)).alias("traces"), F.sum("error_calls").alias("error_calls")
+    )

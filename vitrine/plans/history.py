@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.operators import environments as env
 from vitrine.operators import evidence as ev
 from vitrine.operators import history as ops
-from vitrine.session import work_dir
+from vitrine.session import materialize, work_dir
 from vitrine.sources.tables import read_table
 
 NOW = "2026-07-01T00:00:00Z"
@@ -94,3 +95,25 @@ def failure_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def diagnosis_summary(spark: SparkSession, root: str) -> DataFrame:
     return ev.diagnosis_summary(_reports(spark, root))
+
+
+def redaction_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Count exposed secrets per report and source; also writes the list of the items that show one."""
+    items = ev.evidence_items(_reports(spark, root))
+    ev.exposed_items(items).write.parquet(f"{work_dir(spark, 'exposed-evidence')}/items")
+    return ev.redaction_audit(items)
+
+
+def readiness_times(spark: SparkSession, root: str) -> DataFrame:
+    """Times of every cycle and suite; also writes their median and 90th percentile."""
+    times = materialize(ops.readiness_times(_events(spark, root)), "readiness-times")
+    ops.readiness_quantiles(times).write.parquet(f"{work_dir(spark, 'readiness-quantiles')}/quantiles")
+    return times
+
+
+def environment_cost(spark: SparkSession, root: str) -> DataFrame:
+    return env.environment_cost(read_table(spark, root, "previews"), NOW)
+
+
+def environment_capacity(spark: SparkSession, root: str) -> DataFrame:
+    return env.environment_capacity(read_table(spark, root, "previews"), NOW)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.operators import outcomes
 from vitrine.operators import results as ops
-from vitrine.session import work_dir
+from vitrine.operators.changes import REPORT_MARKER
+from vitrine.session import materialize, work_dir
 from vitrine.sources.tables import read_table
 
 
@@ -61,3 +63,19 @@ def check_responses(spark: SparkSession, root: str) -> DataFrame:
 
 def suite_duration_trend(spark: SparkSession, root: str) -> DataFrame:
     return ops.suite_duration_trend(_runs(spark, root))
+
+
+def pull_request_report(spark: SparkSession, root: str) -> DataFrame:
+    """The suites of each pull request's latest run; also writes them as one comment body per pull request."""
+    report = materialize(ops.pull_request_report(_runs(spark, root)), "pull-request-report")
+    ops.report_comments(report, REPORT_MARKER).write.parquet(f"{work_dir(spark, 'report-comments')}/comments")
+    return report
+
+
+def pull_request_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    tables = [read_table(spark, root, t) for t in ("pull_requests", "pr_comments", "test_runs", "failure_reports", "previews")]
+    return outcomes.pull_request_scorecard(*tables)
+
+
+def plan_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return outcomes.plan_backtest(read_table(spark, root, "test_plans"), _runs(spark, root))

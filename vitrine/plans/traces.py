@@ -59,5 +59,9 @@ def trace_critical_path(spark: SparkSession, root: str) -> DataFrame:
     return ops.trace_critical_path(_traces(spark, root))
 
 
+def service_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    return ops.service_dependencies(_traces(spark, root))
+
+
 def span_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return ops.span_latency_quantiles(_traces(spark, root))
