@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
 import json
 import os
 from collections import defaultdict
@@ -74,3 +76,28 @@ def test_redaction_audit(spark, message, exposed):
     items = spark.createDataFrame([(1, 0, "PodLog", "s", message, True)], "report_id long, position int, type string, source string, message string, redacted boolean")
     assert [tuple(r) for r in evidence.redaction_audit(items).collect()] == [(1, "s", 1, 1, int(exposed))]
     assert evidence.exposed_items(items).count() == int(exposed)
+
+
+def test_build_evidence(spark):
+    # runs, a patch and events made up for the test, with an invented password
+    end = dt.datetime(2026, 3, 8, 12, tzinfo=dt.timezone.utc)
+    failed = json.dumps([{"suite": "e2e", "name": None, "status": "Failed", "logs_url": None}, {"suite": "e2e", "name": "x", "status": "Succeeded"}])
+    runs = spark.createDataFrame(
+        [(1, 7, "abc", end, failed), (2, 7, "gone", end, failed), (3, 7, "abc", None, failed), (4, 7, "abc", end, "[]")],
+        "run_id long, pr_number long, commit_sha string, finished_at timestamp, results string")
+    pushes = spark.createDataFrame([(7, '{"sha": "abc"}', json.dumps([{"filename": "a.py", "patch": "+password=hunter2"}]))], "number long, head string, files string")
+    week = dt.timedelta(days=7)
+    events = spark.createDataFrame(
+        [("preview-pr-7", "Error", "late", end + dt.timedelta(seconds=1)), ("preview-pr-7", "Error", "first", end - week), ("preview-pr-7", "Error", "first", end),
+         ("preview-pr-7", "Error", "early", end - week - dt.timedelta(seconds=1)), ("preview-pr-70", "Error", "other", end)],
+        "environment string, type string, message string, occurred_at timestamp")
+    rows = evidence.build_evidence(runs, pushes, events).collect()
+    shared = [("TestResult", "test-runner", "e2e/", ""), ("ReconcileEvent", "env-controller", "Error", "first")]
+    want = {(run, *item) for run in (1, 2) for item in shared} | {(1, "ChangedFile", "git", "file:a.py", "+password=[REDACTED]")}
+    assert len(rows) == len(want) and {(r.run_id, r.type, r.source, r.resource, r.message) for r in rows} == want
+    assert all(r.id == hashlib.sha256("\n".join(r[2:]).encode()).hexdigest() for r in rows)
+
+
+def test_built_evidence_shows_no_secret(spark, sf001):
+    rows = history.failure_report_build(spark, sf001)
+    assert rows.count() > 0 and rows.filter(rows["message"].rlike(evidence.EXPOSED)).count() == 0

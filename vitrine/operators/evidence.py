@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.sources.schemas import DIAGNOSES, EVIDENCE, EVIDENCE_IDS
+from vitrine.sources.schemas import DIAGNOSES, EVIDENCE, EVIDENCE_IDS, PR_FILES, PR_HEAD
 
 _log = logging.getLogger(__name__)
 REDACTED = "[REDACTED]"
@@ -85,6 +85,39 @@ def assemble_evidence(items: DataFrame) -> DataFrame:
     return best.select("report_id", "id", *[F.col("b")[f].alias(f) for f in fields])
 
 
+def build_evidence(test_runs: DataFrame, pull_requests: DataFrame, events: DataFrame, days: int = 7) -> DataFrame:
+    """Evidence on every finished run with a failed test: the failed results, the files of the
+    tested push and what happened in the environment during the ``days`` before the run's end.
+
+    Messages are redacted; items of a run with equal contents share an ``id`` and appear once.
+    """
+    results = F.from_json("results", "array<struct<suite:string,name:string,status:string,logs_url:string>>")
+    runs = test_runs.filter(F.col("finished_at").isNotNull()).select(
+        "run_id", "pr_number", "commit_sha", "finished_at", F.filter(results, lambda r: r["status"] == "Failed").alias("failed")
+    ).filter(F.size("failed") > 0)
+
+    def items(rows: DataFrame, type_: str, source: str, resource: Column, message: Column) -> DataFrame:
+        return rows.select(
+            "run_id", F.lit(type_).alias("type"), F.lit(source).alias("source"), resource.alias("resource"),
+            redact(F.coalesce(message, F.lit(""))).alias("message"),
+        )
+
+    def text(column: Column) -> Column:
+        return F.coalesce(column, F.lit(""))
+
+    r, f = F.col("r"), F.col("f")
+    pushes = pull_requests.select(F.col("number").alias("pr_number"), F.from_json("head", PR_HEAD)["sha"].alias("commit_sha"), "files")
+    files = runs.select("run_id", "pr_number", "commit_sha").join(pushes, ["pr_number", "commit_sha"]).select("run_id", F.explode(F.from_json("files", PR_FILES)).alias("f"))
+    ends = runs.select("run_id", "finished_at", F.concat(F.lit("preview-pr-"), F.col("pr_number").cast("string")).alias("environment"))
+    before = F.unix_micros("finished_at") - F.unix_micros("occurred_at")
+    recent = events.select("environment", "type", "message", "occurred_at").join(ends, "environment").filter(before.between(0, days * 86_400_000_000))
+    found = items(runs.select("run_id", F.explode("failed").alias("r")), "TestResult", "test-runner", F.concat(text(r["suite"]), F.lit("/"), text(r["name"])), r["logs_url"])
+    found = found.unionByName(items(files, "ChangedFile", "git", F.concat(F.lit("file:"), text(f["filename"])), f["patch"]))
+    found = found.unionByName(items(recent, "ReconcileEvent", "env-controller", text(F.col("type")), F.col("message")))
+    ids = content_id(F.col("type"), F.col("source"), F.col("resource"), F.col("message"))
+    return found.select("run_id", ids.alias("id"), "type", "source", "resource", "message").dropDuplicates(["run_id", "id"])
+
+
 # A secret that is still readable: a value after `password=` or `Bearer `, or the password of a
 # `scheme://user:password@` connection string, that does not start with the redaction mark.
 _KEPT = r"(?!\[REDACTED\])"

@@ -117,3 +117,9 @@ def environment_cost(spark: SparkSession, root: str) -> DataFrame:
 
 def environment_capacity(spark: SparkSession, root: str) -> DataFrame:
     return env.environment_capacity(read_table(spark, root, "previews"), NOW)
+
+
+def failure_report_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build and write the evidence of a failure report for every failed test run."""
+    tables = [read_table(spark, root, t) for t in ("test_runs", "pull_requests", "lifecycle_events")]
+    return materialize(ev.build_evidence(*tables), "failure-reports")
