@@ -101,3 +101,12 @@ def test_archive_gives_back_every_record(spark, tmp_path):
         assert facts[r.page_id].payload_digest == base64.b32encode(hashlib.sha1(payload).digest()).decode()
     assert {i: (f.record_type, f.refers_to) for i, f in facts.items()} == {
         1: ("revisit", 6), 2: ("revisit", 6), 3: ("revisit", 4), 4: ("response", None), 5: ("response", None), 6: ("response", None)}
+
+
+def test_archive_keeps_all_payloads_of_a_page_fetched_again(spark, tmp_path):
+    pages = [(1, "u1", "A"), (1, "u1", "B"), (5, "u5", "A")]
+    warc_store.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path))
+    records = warc_store.read_records(spark, str(tmp_path)).collect()
+    assert sorted((r.page_id, bytes(r.payload)) for r in records) == [(1, b"A"), (1, b"B"), (5, b"A")]
+    facts = warc_store.payload_facts(spark, str(tmp_path)).collect()
+    assert sorted((f.page_id, f.record_type, f.refers_to or 0) for f in facts) == [(1, "response", 0), (1, "revisit", 5), (5, "response", 0)]

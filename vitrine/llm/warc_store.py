@@ -60,10 +60,11 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
     records = digests.join(first, "digest")
     refers_to = F.when((F.col("size") >= least_bytes) & (F.col("page_id") < F.col("keeper")), F.col("keeper"))
     records.withColumn("refers_to", refers_to).select("digest", _header("page_id", "refers_to").alias("header")).write.parquet(f"{folder}/headers")
-    # pages whose payload another page stores: mostly few, so that the payloads themselves need not be shuffled
-    stored_elsewhere = materialize(records.filter("page_id < keeper").select("page_id"), "repeated-pages")
-    kept = pages.join(stored_elsewhere, "page_id", "left_anti")
-    kept.select(F.sha2("payload", 256).alias("digest"), "payload").write.parquet(f"{folder}/payloads")
+    # pages whose payload another page stores: mostly few, so that the payloads themselves need not be shuffled;
+    # an id alone does not tell, as a page fetched again can have another payload
+    stored_elsewhere = materialize(records.filter("page_id < keeper").select("page_id", "digest"), "repeated-pages")
+    kept = pages.withColumn("digest", F.sha2("payload", 256)).join(stored_elsewhere, ["page_id", "digest"], "left_anti")
+    kept.select("digest", "payload").write.parquet(f"{folder}/payloads")
 
 
 def _checked(payloads: DataFrame) -> DataFrame:
