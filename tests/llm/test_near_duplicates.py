@@ -37,6 +37,16 @@ def test_one_of_each_group_stays(docs, texts):
     assert {0, 1, 2, 3, 10} <= ids and not ids & {4, 40} and kept.columns == docs.columns
 
 
+def test_one_row_stays_where_ids_repeat_or_are_missing(spark, texts):
+    a, b, c = (" ".join(texts[6].split()[i : i + 100]) for i in (0, 200, 400))
+    rows = [(1, a), (1, a), (None, a), (None, b), (None, b), (2, c), (2, b + " end"), (3, c + " end"), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = sorted(((r.doc_id, r.text) for r in keep_one(docs).collect()), key=str)
+    assert kept == sorted([(1, a), (2, c), (2, b + " end"), (None, None), (None, None)], key=str)
+    groups = sorted(((r.doc_id, r.component_id) for r in near_duplicates(docs).collect()), key=str)
+    assert groups == sorted([(1, 1), (1, 1), (None, 1), (None, 2), (None, 2), (2, 2), (2, 2), (3, 2), (None, None), (None, None)], key=str)
+
+
 def test_no_documents(no_docs):
     assert near_duplicates(no_docs).count() == 0
 

@@ -133,12 +133,12 @@ def _index_entries(tokens: np.ndarray, rare: int, rule: Similarity) -> np.ndarra
 
 
 def _profiles(docs: DataFrame, rule: Similarity, levels, frequent: int) -> DataFrame:
-    """One row per document: its set's size, digest (also cut to a number, ``key``), parities and index entries.
+    """``row, doc_id`` of every document with its set's size, digest (also cut to a number, ``key``), parities and index entries.
 
     Of equal sets in one task only the first carries entries.
     """
     codes = letter_codes(WHITE_SPACE)
-    fields = [("doc_id", pa.int64()), ("n", pa.int64()), ("set_id", pa.binary()), ("key", pa.int64()), ("entries", pa.list_(pa.int64()))]
+    fields = [("row", pa.int64()), ("doc_id", pa.int64()), ("n", pa.int64()), ("set_id", pa.binary()), ("key", pa.int64()), ("entries", pa.list_(pa.int64()))]
     schema = pa.schema(fields + [(p, pa.int64()) for p in _PARITIES])
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,21 +156,21 @@ def _profiles(docs: DataFrame, rule: Similarity, levels, frequent: int) -> DataF
                     seen.add(key)
                     parity[i] = np.bincount((tokens % np.uint64(parity.shape[1])).astype(np.int64), minlength=parity.shape[1]) & 1
                 bits = np.packbits(parity, axis=1).view(np.int64)
-                columns = [block["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), pa.array(keys, pa.int64()), pa.array(entries, pa.list_(pa.int64()))]
+                columns = [block["row"], block["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), pa.array(keys, pa.int64()), pa.array(entries, pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns + [pa.array(bits[:, k].copy()) for k in range(_PARITY_LONGS)], schema=schema)
 
-    ddl = "doc_id long, n long, set_id binary, key long, entries array<long>, " + ", ".join(f"{p} long" for p in _PARITIES)
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(profile, ddl)
+    ddl = "row long, doc_id long, n long, set_id binary, key long, entries array<long>, " + ", ".join(f"{p} long" for p in _PARITIES)
+    return docs.select("row", F.col("doc_id").cast("long"), "text").mapInArrow(profile, ddl)
 
 
-def _tokens_of(docs: DataFrame, ids: DataFrame, rule: Similarity, levels) -> DataFrame:
-    """``doc_id, tokens`` of the documents in ``ids``, and of few others.
+def _tokens_of(docs: DataFrame, rows: DataFrame, rule: Similarity, levels) -> DataFrame:
+    """``row, tokens`` of the documents in ``rows``, and of few others.
 
-    The ids are folded into a bit table of fixed size, so that texts are read
+    The row numbers are folded into a bit table of fixed size, so that texts are read
     again in place and only sets that are asked for leave their task.
     """
     size = 1 << 22
-    slots = ids.select(F.pmod(F.xxhash64(F.col("doc_id")), F.lit(size)).cast("int").alias("slot")).distinct().toArrow()["slot"].to_numpy()
+    slots = rows.select(F.pmod(F.xxhash64("row"), F.lit(size)).cast("int").alias("slot")).distinct().toArrow()["slot"].to_numpy()
     wanted = np.zeros(size, np.bool_)
     wanted[slots] = True
     wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(wanted))
@@ -181,10 +181,10 @@ def _tokens_of(docs: DataFrame, ids: DataFrame, rule: Similarity, levels) -> Dat
         for batch in batches:
             for block in blocks(batch.filter(pa.array(bits[batch["slot"].to_numpy()])), "text"):
                 sets = [t.view(np.int64) for t in _token_sets(block, codes, levels.value, rule.words)]
-                yield pa.RecordBatch.from_arrays([block["doc_id"], pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "tokens"])
+                yield pa.RecordBatch.from_arrays([block["row"], pa.array(sets, pa.list_(pa.int64()))], ["row", "tokens"])
 
-    keyed = docs.select(F.col("doc_id").cast("long"), "text", F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(size)).cast("int").alias("slot"))
-    return keyed.filter("doc_id is not null").mapInArrow(tokens, "doc_id long, tokens array<long>")
+    keyed = docs.select("row", "text", F.pmod(F.xxhash64("row"), F.lit(size)).cast("int").alias("slot"))
+    return keyed.mapInArrow(tokens, "row long, tokens array<long>")
 
 
 def _near(rule: Similarity) -> Column:
@@ -203,31 +203,35 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, rule: Similari
     facts = sets.select("key", "doc", "n", *_PARITIES)
     likely = pairs.join(_sided(facts, "x"), "x_key").join(_sided(facts, "y"), "y_key").filter(_near(rule))
     likely = materialize(likely.select(F.col("x_doc").alias("a"), F.col("y_doc").alias("b")), "likely-pairs")
-    ids = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    tokens = _tokens_of(docs, ids, rule, levels).join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    both = likely.join(tokens.select(F.col("doc_id").alias("a"), F.col("tokens").alias("s")), "a").join(
-        tokens.select(F.col("doc_id").alias("b"), F.col("tokens").alias("t")), "b"
+    rows = likely.select(F.explode(F.array("a", "b")).alias("row")).distinct()
+    tokens = _tokens_of(docs, rows, rule, levels).join(rows, "row", "left_semi")
+    both = likely.join(tokens.select(F.col("row").alias("a"), F.col("tokens").alias("s")), "a").join(
+        tokens.select(F.col("row").alias("b"), F.col("tokens").alias("t")), "b"
     )
     common = F.size(F.array_intersect("s", "t"))
     both = both.select("a", "b", common.alias("common"), (F.size("s") + F.size("t") - common).alias("all"))
     return materialize(both.filter(100 * F.col("common") >= rule.percent * F.col("all")).select("a", "b", (F.col("common") / F.col("all")).alias("similarity")), "verified")
 
 
-def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``docs(doc_id, text, ...)``.
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``row, doc``: every row of ``docs`` with a number of its own, written so that all later passes see the same one."""
+    return materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-rows")
 
-    ``component_id`` is the smallest ``doc_id`` that a chain of links reaches.
-    Words are split at ASCII white space, with A-Z lower-cased. A text of
-    fewer words than a shingle is one shingle; texts without words (null or
-    blank) have none and are linked with nothing. Rows that repeat an id are
-    returned as often as they come; other columns are ignored.
+
+def _grouped(numbered: DataFrame, rule: Similarity) -> DataFrame:
+    """``row, doc_id, n, first`` for every row of :func:`_numbered`.
+
+    ``first`` describes the first row of the group: the one with the smallest
+    ``doc_id`` (nulls last), then the smallest number. It is null for texts without words.
     """
+    docs = numbered.select("row", "doc.doc_id", "doc.text")
     spark = docs.sparkSession
     table, frequent = _word_levels(docs, rule)
     levels = spark.sparkContext.broadcast(table)
     profiles = materialize(_profiles(docs, rule, levels, frequent), "profiles")
-    sets = profiles.filter("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc"), *(F.first(c).alias(c) for c in ("key", "n", *_PARITIES)))
-    sets = materialize(sets, "sets")
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")
+    sets = profiles.filter("n > 0").groupBy("set_id").agg(F.min(place).alias("first"), *(F.first(c).alias(c) for c in ("key", "n", *_PARITIES)))
+    sets = materialize(sets.withColumn("doc", F.col("first.row")), "sets")
 
     entries = profiles.select("key", F.explode("entries").alias("entry"))
     several = entries.groupBy("entry").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low <> high").select("entry")
@@ -248,10 +252,23 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
     links = links.union(_verified(rest, docs, sets, rule, levels).select("a", "b"))
 
     merged = connected_components(links)
-    classes = sets.join(merged, sets["doc"] == merged["node"], "left").select("set_id", F.coalesce("component", "doc").alias("component"))
-    return profiles.select("doc_id", "n", "set_id").join(classes, "set_id", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
-    )
+    firsts = merged.join(sets, sets["doc"] == merged["node"]).groupBy("component").agg(F.min("first").alias("group_first"))
+    merged = merged.join(materialize(firsts, "group-firsts"), "component")
+    classes = sets.join(merged, sets["doc"] == merged["node"], "left").select("set_id", F.coalesce("group_first", "first").alias("first"))
+    return profiles.select("row", "doc_id", "n", "set_id").join(classes, "set_id", "left").select("row", "doc_id", "n", "first")
+
+
+def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every row of ``docs(doc_id, text, ...)``.
+
+    ``component_id`` is the smallest ``doc_id`` that a chain of links reaches.
+    Words are split at ASCII white space, with A-Z lower-cased. A text of
+    fewer words than a shingle is one shingle; texts without words (null or
+    blank) have none and are linked with nothing. Rows that repeat an id, or
+    have none, are compared each with its own text; other columns are ignored.
+    """
+    groups = _grouped(_numbered(docs.select("doc_id", "text")), rule)
+    return groups.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("first.doc_id", "doc_id").alias("component_id"))
 
 
 def similar_shingles(spark, root: str) -> DataFrame:
@@ -260,7 +277,10 @@ def similar_shingles(spark, root: str) -> DataFrame:
 
 
 def keep_one(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: the one with the smallest id."""
-    groups = near_duplicates(docs, rule)
-    gone = groups.filter("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each group of near duplicates: the one with the smallest id, of equal ids any one.
+
+    Rows without an id stay only where no row of their group has one.
+    """
+    numbered = _numbered(docs)
+    gone = _grouped(numbered, rule).filter("first.row <> row").select("row")
+    return numbered.join(gone, "row", "left_anti").select("doc.*")
