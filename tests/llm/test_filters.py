@@ -73,6 +73,48 @@ def test_licenses(spark):
     assert got == {1: ["MIT"], 2: ["Apache-2.0"], 3: ["Apache-2.0", "all-rights-reserved"], 4: [], 5: [], 6: [], 7: ["MIT"]}
 
 
+def test_common_notices_and_texts(spark):
+    lgpl = """
+# This library is free software; you can redistribute it and/or
+# modify it under the terms of the GNU Lesser General Public
+# License as published by the Free Software Foundation; either
+# version 2.1 of the License, or (at your option) any later version."""
+    bsd = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ * 1. Redistributions of source code must retain the above copyright
+ *    notice, this list of conditions and the following disclaimer.
+ * 2. Redistributions in binary form must reproduce the above copyright
+ *    notice, this list of conditions and the following disclaimer in the
+ *    documentation and/or other materials provided with the distribution.
+"""
+    names = """ * 3. Neither the name of Example Works nor the names of its contributors may be
+ *    used to endorse or promote products derived from this software."""
+    cases = {
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "This work is licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+        "Text is available under the Creative Commons Attribution-ShareAlike License 3.0; terms may apply.": ["CC-BY-SA-3.0"],
+        "Licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+        "// Licensed under the Apache License, Version 2.0 (the \"License\");\n// you may not use this file except in compliance with the License.": ["Apache-2.0"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy": ["MPL-2.0"],
+        "SPDX-License-Identifier: GPL-2.0-only": ["GPL-2.0-only"],
+        "Released under the GNU GPLv3+.": ["GPL-3.0-or-later"],
+        "It is distributed under the GNU Affero General Public License version 3.": ["AGPL-3.0-only"],
+        "The code is released under the ISC license.": ["ISC"],
+        "The game was released under the GPL.": ["GPL"],
+        lgpl: ["LGPL-2.1-or-later"],
+        bsd: ["BSD-2-Clause"],
+        bsd + names: ["BSD-3-Clause"],
+        "One. Two. Three. This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0-only"],
+        "The permit was released under a limit of 3 clauses. A licence is long.": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    got = {r.doc_id: r.licenses for r in license_rules.scan_licenses(docs).collect()}
+    assert got == dict(enumerate(cases.values()))
+    own = license_rules.scan_licenses(docs, names=[("House-1", "isc license")], known=[("long", "a licence is long")], rules=[("Long", ["long"])])
+    assert [r.licenses for r in own.orderBy("doc_id").collect() if r.licenses] == [["House-1"], ["Long"]]
+
+
 def test_blocks_reach_aliases_but_not_allowed_ones(spark):
     link = '<head><link rel="canonical" href="%s"></head>'
     pages = spark.createDataFrame([

@@ -1,47 +1,105 @@
-"""Licences recognised from known sentences.
+"""Licences recognised from their names in notices and from the sentences of their texts.
 
-Texts are split into normalised sentences. Sentences of licence texts have
-identifiers; the identifiers found in a text, in order, are matched against
-the ordered rules of each licence. All of it is one SQL projection.
+Texts are split into normalised sentences. A notice is a lead-in, such as
+"this project is licensed under", with the name of a licence; sentences of
+licence texts have patterns of their own. The identifiers found in a text, in
+order, are matched against the ordered rules of each licence. All of it is one
+SQL projection. Other wordings and licences can be passed in as tables.
 """
 
 from __future__ import annotations
 
-from itertools import chain
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# sentences of public licence texts and notices, as they read once normalised
-SENTENCES = {
-    "all-rights": "all rights reserved",
-    "apache-notice": "licensed under the apache license version 2.0",
-    "apache-grant": "licensed under the apache license version 2.0 the license",
-    "apache-terms": "you may not use this file except in compliance with the license",
-    "cc-by-nc-notice": "licensed under cc by nc 4.0",
-    "gpl-notice": "this work is licensed under the gnu general public license version 3",
-    "gpl-free": "this program is free software",
-    "gpl-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    "mit-notice": "released under the mit license",
-    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
-    "mit-copyright": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
-    "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
-    "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
-    "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
-    "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
-}
-
-# the first rule whose sentences follow each other in a text names its licence; longer rules stand before their beginnings
+# what stands before the name of a licence that applies: some words may lie between, or none after a label
+_LEAD = (
+    r"\b(?:(?:licen[sc]ed|released|(?:re)?distributed?|modify it|published|available|provided|covered|offered|shared|used)(?: \S+){0,8}? under|governed by|subject to|under the terms)\b"
+)
+_LABEL = r"\blicen[sc]ed?(?: identifier| as| is)?(?: the| gnu| a)*"
+
+
+def _gnu_names() -> list[tuple[str, str]]:
+    """The GNU licences by version, each alone or with later versions, and without a version."""
+    between = r"(?: l?a?gpl| licen[sc]e| as published by the free software foundation| either)*(?: version)?[ v.]*"
+    later = r"(?:\+| (?:\S+ ){0,8}?(?:later|newer)\b)"
+    names = []
+    for licence, name, versions in (
+        ("AGPL", r"(?:affero general public licen[sc]e|agpl)", ("3.0",)),
+        ("LGPL", r"(?:(?:lesser|library) general public licen[sc]e|lgpl)", ("2.0", "2.1", "3.0")),
+        ("GPL", r"(?:(?<!affero )(?<!lesser )(?<!library )general public licen[sc]e|gpl)", ("1.0", "2.0", "3.0")),
+    ):
+        for version in versions:
+            exact = name + between + _number(version)
+            names += [(f"{licence}-{version}-or-later", exact + later), (f"{licence}-{version}-only", f"{exact}(?!{later})")]
+        names.append((licence, rf"{name}(?!{between}\d)"))
+    return names
+
+
+def _creative_commons_names() -> list[tuple[str, str]]:
+    """The Creative Commons licences by version, and without one."""
+    nc, sa, nd = r" (?:nc|non ?commercial)", r" (?:sa|share ?alike)", r" (?:nd|no ?deriv\w*)"
+    between = r"(?: international| unported| generic| public| licen[sc]e)*(?: version)?[ v.]*"
+    names = []
+    for licence, terms in (("BY-NC-SA", nc + sa), ("BY-NC-ND", nc + nd), ("BY-NC", nc), ("BY-SA", sa), ("BY-ND", nd), ("BY", "")):
+        name = rf"(?:cc|creative ?commons(?:.org licenses)?) (?:by|attribution){terms}\b(?!{nc}|{sa}|{nd})"
+        names += [(f"CC-{licence}-{v}", name + between + _number(v)) for v in ("4.0", "3.0", "2.5", "2.0", "1.0")]
+        names.append((f"CC-{licence}", rf"{name}(?!{between}\d)"))
+    return names
+
+
+def _number(version: str) -> str:
+    """A version number; a last ``.0`` may be missing."""
+    whole, _, part = version.partition(".")
+    return whole + (r"(?:\.0)?" if part == "0" else rf"\.{part}") + r"(?!\.?\d)"
+
+
+# licences and patterns of their names, as they read once normalised
+NAMES = (
+    ("Apache-2.0", r"apache(?: software)?(?: licen[sc]e)?(?: version)?[ v.]*" + _number("2.0")),
+    ("Apache-1.1", r"apache(?: software)?(?: licen[sc]e)?(?: version)?[ v.]*" + _number("1.1")),
+    ("MIT", r"(?:mit|expat)(?= licen[sc]e| x11| expat| or\b| and\b|\.?$)"),
+    ("ISC", r"isc(?= licen[sc]e| or\b| and\b|\.?$)"),
+    ("BSD-2-Clause", r"(?:(?:bsd 2|2|two) clause(?: bsd)?|(?:simplified|freebsd) bsd|freebsd licen[sc]e)\b"),
+    ("BSD-3-Clause", r"(?:(?:bsd 3|3|three) clause(?: bsd)?|(?:new|modified|revised) bsd)\b"),
+    ("MPL-1.1", r"(?:mozilla public licen[sc]e|mpl)(?: mpl)?(?: version)?[ v.]*" + _number("1.1")),
+    ("MPL-2.0", r"(?:mozilla public licen[sc]e|mpl)(?: mpl)?(?: version)?[ v.]*" + _number("2.0")),
+    ("EPL-1.0", r"(?:eclipse public licen[sc]e|epl)(?: version)?[ v.]*" + _number("1.0")),
+    ("EPL-2.0", r"(?:eclipse public licen[sc]e|epl)(?: version)?[ v.]*" + _number("2.0")),
+    ("BSL-1.0", r"boost software licen[sc]e\b"),
+    ("Zlib", r"zlib(?: libpng)? licen[sc]e\b"),
+    ("Unlicense", r"unlicense\b"),
+    ("CC0-1.0", r"(?:cc0|creative commons zero)\b"),
+    *_gnu_names(),
+    *_creative_commons_names(),
+)
+
+# patterns for the beginnings of sentences in public licence texts
+SENTENCES = (
+    ("all-rights", r"(?:copyright .*)?all rights reserved\.?$"),
+    ("mit-grant", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("mit-copyright", r"the above copyright notice and this permission notice (?:including the next paragraph )?shall be included in all copies or substantial portions of the software"),
+    ("isc-grant", r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted provided that"),
+    ("0bsd-grant", r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted\.?$"),
+    ("bsd-grant", r"redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("bsd-source", r"redistributions of source code must retain the (?:above )?copyright notice"),
+    ("bsd-binary", r"redistributions in binary form must reproduce the (?:above )?copyright notice"),
+    ("bsd-advertising", r"all advertising materials mentioning features or use of this software must display"),
+    ("bsd-names", r"(?:neither )?the names? .*\bused to endorse or promote products derived from this software"),
+    ("unlicense-grant", r"this is free and unencumbered software released into the public domain"),
+)
+
+# a licence applies where the sentences of one of its rules follow each other; longer rules stand before their beginnings
 RULES = (
-    ("Apache-2.0", ("apache-grant", "apache-terms")),
-    ("Apache-2.0", ("apache-notice",)),
-    ("GPL-3.0-or-later", ("gpl-free", "gpl-terms")),
-    ("GPL-3.0-only", ("gpl-notice",)),
     ("MIT", ("mit-grant", "mit-copyright")),
-    ("MIT", ("mit-notice",)),
+    ("ISC", ("isc-grant",)),
+    ("0BSD", ("0bsd-grant",)),
+    ("BSD-4-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
-    ("CC-BY-NC-4.0", ("cc-by-nc-notice",)),
+    ("Unlicense", ("unlicense-grant",)),
     ("all-rights-reserved", ("all-rights",)),
 )
 
@@ -50,34 +108,47 @@ def sentences(text: Column) -> Column:
     """Normalised sentences of a text, in order: lower case, words of letters and digits, single spaces.
 
     A sentence ends at ``. ! ? : ;`` before white space or at a line break,
-    unless the next line goes on in lower case.
+    unless the next line goes on in lower case or within the name of a
+    licence; comment marks before it do not count. ``License:``, ``v. 2`` and
+    ``; either version`` do not end one.
     """
-    flowing = F.regexp_replace(text, r"(?<![.!?:;\s])[ \t\r]*\n[ \t]*(?=[a-z(\"])", " ")
-    ended = F.regexp_replace(F.lower(flowing), r"[.!?:;]+(?=\s|$)|[\r\n]+", "\n")
-    words = F.regexp_replace(ended, r"[^\p{L}\p{N}.\n]+", " ")
+    goes_on = r"[a-z(\"]|(?:Licen[sc]e|General|Lesser|Affero|Public|Software|Foundation|Version|Attribution)\b(?!:|[ \t\r]*(?:\n|$))"
+    flowing = F.regexp_replace(text, rf"(?<![.!?:\s])[ \t\r]*\n[ \t]*(?:(?:[/*#;%!]+|--+)[ \t]*)?(?={goes_on})", " ")
+    end = r"[.!?:;](?<!licen[sc]e:|identifier:|[ ,]v\.)(?!(?<=;)\s+either version)[.!?:;]*(?=\s|$)"
+    ended = F.regexp_replace(F.lower(flowing), rf"{end}|[\r\n]+", "\n")
+    words = F.regexp_replace(ended, r"[^\p{L}\p{N}.+\n]+", " ")
     return F.split(words, r" ?\n[ \n]*")
 
 
-def known_sentences(text: Column) -> Column:
-    """Identifiers of the licence sentences in a text, in order."""
-    identifiers = F.create_map(*(F.lit(x) for x in chain.from_iterable((s, name) for name, s in SENTENCES.items())))
-    found = F.filter(F.transform(sentences(text), F.trim), lambda s: s.isin(*SENTENCES.values()))
-    return F.transform(found, lambda s: F.element_at(identifiers, s))
+def known_sentences(text: Column, names: Sequence[tuple[str, str]] = NAMES, known: Sequence[tuple[str, str]] = SENTENCES) -> Column:
+    """Identifiers of the licence sentences in a text, in order; a notice has the licence's with ``-notice`` added."""
+    patterns = [(identifier, f"^(?:{pattern})") for identifier, pattern in known]
+    patterns += [(f"{licence}-notice", f"(?:{_LEAD}(?: \\S+){{0,12}}?|{_LABEL}) (?:{pattern})") for licence, pattern in names]
+    likely = "|".join([_LEAD, _LABEL + " ", *(f"^(?:{pattern})" for _, pattern in known)])
+    found = F.filter(F.transform(sentences(text), lambda s: F.trim(s)), lambda s: s.rlike(likely))
+    return F.flatten(F.transform(found, lambda s: F.array_compact(F.array(*(F.when(s.rlike(p), F.lit(i)) for i, p in patterns)))))
 
 
-def scan_licenses(docs: DataFrame) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, names: Sequence[tuple[str, str]] = NAMES, known: Sequence[tuple[str, str]] = SENTENCES, rules: Sequence[tuple[str, Sequence[str]]] = RULES
+) -> DataFrame:
     """``doc_id, sentences, licenses`` for every row of ``docs(doc_id, text, ...)``.
 
-    ``sentences`` lists the identifiers found, ``licenses`` each licence once
-    in the order of the rules; a rule that a longer one contains counts only
-    where it also stands outside it. Both are empty for texts without licence
-    sentences and for null texts.
+    ``sentences`` lists the identifiers found, ``licenses`` each licence once:
+    first those of notices in the order of ``names``, then those of the rules.
+    A rule that a longer one contains counts only where it also stands outside
+    it. Both are empty for texts without licence sentences and for null texts.
+
+    ``names`` holds licences and patterns of their names, ``known`` identifiers
+    and patterns for the beginnings of sentences; both are regular expressions
+    over normalised sentences. A licence may have several rows in each table.
     """
-    found = docs.select("doc_id", F.coalesce(known_sentences(F.col("text")), F.array().cast("array<string>")).alias("sentences"))
-    left, hits = F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" ")), []
-    for name, rule in RULES:
+    found = docs.select("doc_id", F.coalesce(known_sentences(F.col("text"), names, known), F.array().cast("array<string>")).alias("sentences"))
+    hits = [F.when(F.array_contains("sentences", f"{licence}-notice"), F.lit(licence)) for licence, _ in names]
+    left = F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" "))
+    for licence, rule in rules:
         sought = " " + "  ".join(rule) + " "
-        hits.append(F.when(left.contains(sought), F.lit(name)))
+        hits.append(F.when(left.contains(sought), F.lit(licence)))
         left = F.replace(left, F.lit(sought), F.lit("|"))
     return found.select("doc_id", "sentences", F.array_distinct(F.array_compact(F.array(*hits))).alias("licenses"))
 
