@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from vitrine.llm.components import connected_components
-from vitrine.llm.jaccard_join import Similarity, keep_one, near_duplicates
+from vitrine.llm.jaccard_join import Similarity, keep_one, near_duplicates, similarity_join
 
 
 def _shingles(text, k):
@@ -31,6 +31,19 @@ def test_groups_match_all_pairs(docs, texts, words, percent):
     assert len(rows) == len(sets) and len(set(want.values())) < len(sets)
 
 
+def test_links_are_similar_and_span_the_groups(docs, texts):
+    groups, links = similarity_join(docs)
+    rows, of = groups.collect(), {}
+    for r in rows:
+        of.setdefault(r.set_id and bytes(r.set_id), []).append(r.doc_id)
+    pairs = [(of[bytes(x.set_a)], of[bytes(x.set_b)], x.similarity) for x in links.collect()]
+    for a, b, similarity in pairs:
+        s, t = _shingles(texts[a[0]], 5), _shingles(texts[b[0]], 5)
+        assert similarity == len(s & t) / len(s | t) >= 0.8
+    same = [(ids[0], i) for key, ids in of.items() if key for i in ids]
+    assert pairs and _components(texts, [*same, *((a[0], b[0]) for a, b, _ in pairs)]) == {r.doc_id: r.component_id for r in rows}
+
+
 def test_one_of_each_group_stays(docs, texts):
     kept = keep_one(docs)
     ids = {r.doc_id for r in kept.select("doc_id").collect()}

@@ -218,8 +218,8 @@ def _numbered(docs: DataFrame) -> DataFrame:
     return materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-rows")
 
 
-def _grouped(numbered: DataFrame, rule: Similarity) -> DataFrame:
-    """``row, doc_id, n, first`` for every row of :func:`_numbered`.
+def _grouped(numbered: DataFrame, rule: Similarity) -> tuple[DataFrame, DataFrame]:
+    """``row, doc_id, n, set_id, first`` for every row of :func:`_numbered`, and the links ``set_a, set_b, similarity``.
 
     ``first`` describes the first row of the group: the one with the smallest
     ``doc_id`` (nulls last), then the smallest number. It is null for texts without words.
@@ -239,8 +239,8 @@ def _grouped(numbered: DataFrame, rule: Similarity) -> DataFrame:
     ties = shared.groupBy("key").agg(F.count(F.lit(1)).alias("ties"))
     hubs = shared.join(ties, "key").groupBy("entry").agg(F.max(F.struct("ties", "key")).alias("hub"))
     with_hub = shared.join(hubs, "entry").select(F.col("key").alias("x_key"), F.col("hub.key").alias("y_key")).filter("x_key <> y_key").distinct()
-    links = _verified(with_hub, docs, sets, rule, levels).select("a", "b")
-    merged = connected_components(links)
+    links = _verified(with_hub, docs, sets, rule, levels)
+    merged = connected_components(links.select("a", "b"))
 
     labels = sets.join(merged, sets["doc"] == merged["node"], "left").select("key", "n", F.coalesce("component", "doc").alias("label"), *_PARITIES)
     members = shared.join(labels, "key")
@@ -249,13 +249,30 @@ def _grouped(numbered: DataFrame, rule: Similarity) -> DataFrame:
     x, y = _sided(members, "x"), _sided(members, "y")
     apart = (x["x_entry"] == y["y_entry"]) & (F.col("x_label") < F.col("y_label")) & _near(rule)
     rest = x.join(y, apart).select("x_key", "y_key").distinct()
-    links = links.union(_verified(rest, docs, sets, rule, levels).select("a", "b"))
+    links = links.union(_verified(rest, docs, sets, rule, levels))
 
-    merged = connected_components(links)
+    merged = connected_components(links.select("a", "b"))
     firsts = merged.join(sets, sets["doc"] == merged["node"]).groupBy("component").agg(F.min("first").alias("group_first"))
     merged = merged.join(materialize(firsts, "group-firsts"), "component")
     classes = sets.join(merged, sets["doc"] == merged["node"], "left").select("set_id", F.coalesce("group_first", "first").alias("first"))
-    return profiles.select("row", "doc_id", "n", "set_id").join(classes, "set_id", "left").select("row", "doc_id", "n", "first")
+    groups = profiles.select("row", "doc_id", "n", "set_id").join(classes, "set_id", "left").select("row", "doc_id", "n", "set_id", "first")
+    # two sets can each be the hub of an entry they share
+    links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "similarity").distinct()
+    ends = sets.select("doc", "set_id")
+    links = links.join(ends.toDF("a", "set_a"), "a").join(ends.toDF("b", "set_b"), "b").select("set_a", "set_b", "similarity")
+    return groups, links
+
+
+def similarity_join(docs: DataFrame, rule: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
+    """The groups of :func:`near_duplicates` with each row's ``set_id``, and the verified links ``set_a, set_b, similarity``.
+
+    Rows with equal sets of shingles share a ``set_id`` (null without words),
+    so a link holds for all rows of its two sets. The links span each
+    component; they do not list every pair of similar sets in it, whose number
+    grows with the square of its size.
+    """
+    groups, links = _grouped(_numbered(docs.select("doc_id", "text")), rule)
+    return groups.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("first.doc_id", "doc_id").alias("component_id"), "set_id"), links
 
 
 def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -267,8 +284,7 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
     blank) have none and are linked with nothing. Rows that repeat an id, or
     have none, are compared each with its own text; other columns are ignored.
     """
-    groups = _grouped(_numbered(docs.select("doc_id", "text")), rule)
-    return groups.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("first.doc_id", "doc_id").alias("component_id"))
+    return similarity_join(docs, rule)[0].drop("set_id")
 
 
 def similar_shingles(spark, root: str) -> DataFrame:
@@ -282,5 +298,5 @@ def keep_one(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     Rows without an id stay only where no row of their group has one.
     """
     numbered = _numbered(docs)
-    gone = _grouped(numbered, rule).filter("first.row <> row").select("row")
+    gone = _grouped(numbered, rule)[0].filter("first.row <> row").select("row")
     return numbered.join(gone, "row", "left_anti").select("doc.*")
