@@ -6,6 +6,7 @@ import random
 from heapq import heappop, heappush
 
 import numpy as np
+import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -69,6 +70,15 @@ def test_files_give_back_all_ids_in_order(spark, docs, no_docs, texts, tmp_path)
     assert read_token_files(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_ids_over_16_bits(spark, docs, tmp_path):
+    ids = [5, 70_000, 65_536, 70_000, 131_071]
+    wide = spark.createDataFrame([(1, bytearray(np.array(ids, "<u4").tobytes()))], "doc_id long, ids binary")
+    write_token_files(wide, f"{tmp_path}/wide", width="<u4")
+    assert [_read(r.ids) for r in read_token_files(spark, f"{tmp_path}/wide").collect()] == [ids]
+    with pytest.raises(Exception, match="token id 70000 does not fit <u2"):
+        token_ids(docs, tokenizer_path(WORD_BPE), end_id=70_000, width="<u2").collect()
+
+
 def test_codes_are_prefix_free_and_limited():
     counts = np.array([1, 1, 2, 3, 5, 8, 13, 21, 34, 55, 89, 144])
     free, limited = code_lengths(counts, 16), code_lengths(counts, 5)

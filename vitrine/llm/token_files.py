@@ -87,14 +87,14 @@ def unpack_bits(data: bytes, starts: np.ndarray, n: int, table: np.ndarray, bits
     return out.reshape(-1)[:n]
 
 
-def _id_counts(ids: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _id_counts(ids: DataFrame, width: str) -> tuple[np.ndarray, np.ndarray]:
     """All ids in use and how often each occurs; no more rows than the vocabulary has entries."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
         for batch in batches:
             for value in batch["ids"]:
-                more = np.bincount(np.frombuffer(value.as_buffer(), "<u2"))
+                more = np.bincount(np.frombuffer(value.as_buffer(), width))
                 if len(more) > len(counts):
                     counts, more = more, counts
                 counts[: len(more)] += more
@@ -105,10 +105,10 @@ def _id_counts(ids: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return rows["id"].to_numpy(), rows["n"].to_numpy()
 
 
-def write_token_files(documents: DataFrame, folder: str) -> None:
+def write_token_files(documents: DataFrame, folder: str, width: str = "<u2") -> None:
     """Write ``documents(doc_id, ids)`` to ``folder`` in ascending order of ``doc_id`` (nulls first).
 
-    ``ids`` holds little-endian unsigned 16-bit numbers. Rows may repeat; other columns are ignored.
+    ``ids`` holds little-endian unsigned numbers of ``width``: ``<u2`` for 16 bits, or ``<u4`` for 32. Rows may repeat; other columns are ignored.
     """
     spark = documents.sparkSession
 
@@ -116,11 +116,12 @@ def write_token_files(documents: DataFrame, folder: str) -> None:
     first = f"{work_dir(spark, 'token-ids')}/data"
     documents.select("doc_id", F.coalesce("ids", F.lit(b"")).alias("ids")).write.option("compression", "zstd").parquet(first)
     ids = spark.read.parquet(first)
-    symbols, counts = _id_counts(ids)
+    symbols, counts = _id_counts(ids, width)
     lengths = code_lengths(counts, max(_LONGEST, len(counts).bit_length()))
     codes = canonical_codes(lengths)
     spark.createDataFrame(pa.table({"id": pa.array(symbols, pa.int64()), "bits": pa.array(lengths, pa.int64())})).coalesce(1).write.parquet(f"{folder}/codes")
-    code_of, bits_of = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.uint8)
+    size = int(symbols.max(initial=0)) + 1
+    code_of, bits_of = np.zeros(size, np.uint32), np.zeros(size, np.uint8)
     code_of[symbols], bits_of[symbols] = codes, lengths
     coder = spark.sparkContext.broadcast((code_of, bits_of))
 
@@ -136,7 +137,7 @@ def write_token_files(documents: DataFrame, folder: str) -> None:
 
         for batch in batches:
             for doc_id, value in zip(batch["doc_id"], batch["ids"], strict=True):
-                held.append(np.frombuffer(value.as_buffer(), "<u2"))
+                held.append(np.frombuffer(value.as_buffer(), width))
                 docs.append((doc_id.as_py(), len(held[-1])))
                 size += len(held[-1])
                 if size >= BLOCK_IDS:

@@ -85,12 +85,17 @@ def encoder(path: str) -> Encoder:
 def token_ids(docs: DataFrame, path: str, end_id: int | None = 2, width: str = "<u4") -> DataFrame:
     """``doc_id, ids`` for every row of ``docs(doc_id, text, ...)``: ids as little-endian unsigned numbers, then ``end_id``.
 
-    ``width`` is ``<u4`` for 32 bits or ``<u2`` for 16, which holds ids below 65,536.
+    ``width`` is ``<u4`` for 32 bits or ``<u2`` for 16, which holds ids below 65,536; a larger one is an error.
     """
     end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
 
     def narrow(ids: bytes) -> bytes:
-        return ids if width == "<u4" else np.frombuffer(ids, "<u4").astype(width).tobytes()
+        if width == "<u4":
+            return ids
+        wide = np.frombuffer(ids, "<u4")
+        if wide.max(initial=0) > np.iinfo(width).max:
+            raise ValueError(f"token id {wide.max()} does not fit {width}")
+        return wide.astype(width).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = encoder(path)
