@@ -10,7 +10,9 @@ own, and adds the rows of all earlier ranges.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,27 +20,30 @@ from pyspark.sql import functions as F
 from vitrine.session import materialize
 
 
-def positions(df: DataFrame, order: Sequence[Column], partition_by: Sequence[str] = (), name: str = "position") -> DataFrame:
-    """Add a 1-based ``name`` column: the row's place in ``order`` within ``partition_by``.
+def positions(df: DataFrame, order: Sequence[Column], partition_by: Sequence[str] = (), name: str = "position", kind: str = "int") -> DataFrame:
+    """Add a 1-based ``name`` column of type ``kind``: the row's place in ``order`` within ``partition_by``.
 
-    The order must be total (end with a key). The ranges are written once, so
-    that numbers and offsets agree on them.
+    The order must be total (end with a key). Rows are shuffled once: each
+    range is sorted where it lands and written with every row's place in it,
+    and the places of a group then move by what earlier ranges hold of it.
     """
     spark, parts = df.sparkSession, list(partition_by)
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = df.repartitionByRange(ranges, *parts, *order).withColumn("_range", F.spark_partition_id())
-    dealt = materialize(dealt, "ordered-ranges")
-    counts = dealt.groupBy(*parts, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    dealt = df.repartitionByRange(ranges, *parts, *order).sortWithinPartitions(*parts, *order)
+    place = F.monotonically_increasing_id()  # the range in the upper bits, then the place in it
+    dealt = materialize(dealt.withColumn("_place", place).withColumn("_range", F.spark_partition_id()), "ordered-ranges")
+    counts = dealt.groupBy(*parts, "_range").agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first"))
     if parts:
         before = Window.partitionBy(*parts).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = counts.select(*parts, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+        shifts = counts.select(*parts, "_range", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
     else:
-        rows = sorted(counts.collect())  # one row per range
+        rows = sorted(counts.select("_range", "_n", "_first").collect())  # one row per range
         sums = accumulate((r["_n"] for r in rows), initial=0)
-        offsets = spark.createDataFrame([(r["_range"], n) for r, n in zip(rows, sums, strict=False)], "_range int, _offset long")
-    inside = F.row_number().over(Window.partitionBy(*parts, "_range").orderBy(*order))
-    numbered = dealt.withColumn("_local", inside).join(offsets, [*parts, "_range"])
-    return numbered.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop("_range", "_offset", "_local")
+        shifts = spark.createDataFrame([(r["_range"], n - r["_first"]) for r, n in zip(rows, sums, strict=False)], "_range int, _shift long")
+    keys = [*parts, "_range"]
+    shifts = shifts.toDF(*(f"_at_{c}" for c in keys), "_shift")
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_at_{c}")) for c in keys))  # a null group is a group too
+    return dealt.join(shifts, same).select(*df.columns, (F.col("_place") + F.col("_shift") + 1).cast(kind).alias(name))
 
 
 def top_positions(
