@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.timeutil import instant_lit
+from vitrine.session import materialize
 
 # CPU of each resource tier in thousandths of a core.
 TIER_MILLICORES = {"small": 250, "medium": 500, "large": 2000}
@@ -97,3 +98,54 @@ SELECT CAST(d AS DATE) AS day, MAX(n) AS peak_environments, MAX(cpu) AS peak_mil
 FROM (SELECT d, t, COUNT(*) AS n, SUM(cpu) AS cpu FROM moments JOIN standing ON a <= t AND b > t GROUP BY d, t)
 GROUP BY d
 """
+
+
+def record_owners(records: DataFrame, previews: DataFrame, key: str) -> DataFrame:
+    """``id, preview_id, removed`` for every one of ``records(id, at, <key>)``.
+
+    The owner is the environment with the same ``key`` that was created last
+    before the record; each environment owns the time until the next one, so a
+    record meets at most one. It is removed when its owner is gone.
+    """
+    order = Window.partitionBy(key).orderBy("created_at", "preview_id")
+    spans = previews.filter(F.col(key).isNotNull()).select(
+        F.col(key).alias("_key"), "preview_id", F.col("expired_at").isNotNull().alias("gone"), F.col("created_at").alias("_from"), F.lead("created_at").over(order).alias("_until")
+    )
+    owned = (F.col(key) == F.col("_key")) & (F.col("at") >= F.col("_from")) & (F.col("_until").isNull() | (F.col("at") < F.col("_until")))
+    return records.join(spans, owned, "left").select("id", "preview_id", F.coalesce("gone", F.lit(False)).alias("removed"))
+
+
+def preview_teardown(previews: DataFrame, test_plans: DataFrame, test_runs: DataFrame, events: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The three tables without the records of environments that are gone, and ``table_name, id, preview_id, removed`` for every record."""
+    sources = {
+        "test_plans": (test_plans, "plan_id", "requested_at", "pr_number", F.col("change_id")),
+        "test_runs": (test_runs, "run_id", "started_at", "pr_number", F.col("pr_number")),
+        "lifecycle_events": (events, "event_id", "occurred_at", "environment", F.col("environment")),
+    }
+    parts = []
+    for name, (table, id_, at, key, value) in sources.items():
+        records = table.select(F.col(id_).alias("id"), F.col(at).alias("at"), value.alias(key))
+        if name == "lifecycle_events":  # delivered again, an event is still one record
+            records = records.dropDuplicates(["id"])
+        parts.append(record_owners(records, previews, key).select(F.lit(name).alias("table_name"), "id", "preview_id", "removed"))
+    verdicts = materialize(parts[0].union(parts[1]).union(parts[2]), "teardown")
+    gone = verdicts.filter("removed")
+    kept = {
+        name: table.join(gone.filter(F.col("table_name") == name).select(F.col("id").alias(id_)), id_, "left_anti").select(*table.columns)
+        for name, (table, id_, *_) in sources.items()
+    }
+    return kept, verdicts
+
+
+PREVIEW_TEARDOWN_SQL = """
+WITH records AS (
+  SELECT 'test_plans' AS table_name, plan_id AS id, requested_at AS at, change_id AS pr_number, NULL AS environment FROM test_plans
+  UNION ALL SELECT 'test_runs', run_id, started_at, pr_number, NULL FROM test_runs
+  UNION ALL SELECT DISTINCT 'lifecycle_events', event_id, occurred_at, NULL, environment FROM lifecycle_events
+),
+owned AS (
+  SELECT r.table_name, r.id, arg_max(p, (p.created_at, p.preview_id)) AS owner
+  FROM records r LEFT JOIN previews p ON (p.pr_number = r.pr_number OR p.environment = r.environment) AND p.created_at <= r.at GROUP BY ALL
+)
+SELECT table_name, id, owner.preview_id AS preview_id, owner.expired_at IS NOT NULL AS removed FROM owned
+"""

@@ -275,3 +275,33 @@ def failure_clusters(reports: DataFrame) -> DataFrame:
     _log.info("failure clusters converged in %d rounds", rounds)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select("report_id", F.col("label").alias("cluster_id"), "cluster_size")
+
+
+def diagnosis_lineage(reports: DataFrame) -> DataFrame:
+    """For every evidence item a diagnosis cites, the first report, commit and pull request that showed the same evidence.
+
+    Evidence is the same when type, source, resource and message are, whatever
+    its id. ``reports`` counts the reports that hold it. Citations are resolved
+    on the report's own row; only digests of the evidence cross reports, with
+    one row per report and digest added up before the shuffle.
+    """
+
+    def digest(e: Column) -> Column:
+        return F.sha2(F.to_json(F.struct(e["type"], e["source"], e["resource"], e["message"]), {"ignoreNullFields": "false"}), 256)
+
+    items = F.transform(F.coalesce(F.from_json("evidence", EVIDENCE), F.array().cast(EVIDENCE)), lambda e: F.struct(e["id"].alias("id"), digest(e).alias("digest")))
+    here = ["report_id", "pr_number", "commit_sha", "created_at"]
+    held = reports.select(*here, "diagnoses", F.explode(F.array(items)).alias("items"))
+
+    shown = held.select(*here, F.explode(F.array_distinct(F.transform("items", lambda i: i["digest"]))).alias("digest"))
+    first = F.min(F.struct("created_at", "report_id", "pr_number", "commit_sha"))
+    history = shown.groupBy("digest").agg(F.count(F.lit(1)).alias("reports"), first.alias("first"))
+
+    cited = held.select(*here[:3], "items", F.posexplode(F.from_json("diagnoses", DIAGNOSES)).alias("diagnosis_position", "diagnosis"))
+    refs = cited.select(*here[:3], "items", "diagnosis_position", F.explode(F.array_distinct("diagnosis.evidence_refs")).alias("evidence_id"))
+    found = F.try_element_at(F.filter("items", lambda i: i["id"] == F.col("evidence_id")), F.lit(1))["digest"]
+    refs = refs.withColumn("digest", found).filter("digest is not null").drop("items")
+    return refs.join(history, "digest").select(
+        "report_id", F.col("diagnosis_position").cast("int"), "evidence_id", "pr_number", "commit_sha", "reports",
+        F.col("first.report_id").alias("first_report_id"), F.col("first.pr_number").alias("first_pr_number"), F.col("first.commit_sha").alias("first_commit_sha"),
+    )

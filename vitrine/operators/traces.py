@@ -393,3 +393,41 @@ def service_dependencies(traces: DataFrame) -> DataFrame:
     return per_trace.groupBy("caller", "callee").agg(
         F.sum("calls").alias("calls"), F.count(F.lit(1)).alias("traces"), F.sum("error_calls").alias("error_calls")
     )
+
+
+def operation_self_time(traces: DataFrame) -> DataFrame:
+    """Per service and operation its spans, their total time, and the part that no direct child covers.
+
+    A span's parent is the first listed span with the id of its first
+    ``CHILD_OF`` reference. Parents and children meet by that id, then the
+    children of a span are put in order and each adds what earlier ones have
+    not covered, so the work grows with a trace's spans and not with their pairs.
+    """
+    s = explode_spans(parse_traces(traces, span_schema("spanID", "operationName", "references", "startTime", "duration", "processID")))
+    span = F.col("span")
+    child_of = F.filter(F.coalesce(span["references"], F.array()), lambda r: r["refType"] == F.lit("CHILD_OF"))
+    start = F.coalesce(span["startTime"], F.lit(0))
+    named = F.struct(F.coalesce("service_name", F.lit(MISSING)).alias("service"), F.coalesce(span["operationName"], F.lit(MISSING)).alias("operation"))
+    spans = s.select(
+        "trace_id", "position", named.alias("owner"), start.alias("start"), (start + F.greatest(F.coalesce(span["duration"], F.lit(0)), F.lit(0))).alias("end"),
+        F.explode(F.array(
+            F.struct(span["spanID"].alias("id"), F.lit(False).alias("child")),
+            F.struct(F.try_element_at(child_of, F.lit(1))["spanID"].alias("id"), F.lit(True).alias("child")),
+        )).alias("link"),
+    ).filter("not link.child or link.id is not null")
+    first = F.min(F.when(~F.col("link.child") & F.col("link.id").isNotNull(), F.struct("position", "start", "end", "owner")))
+    placed = spans.withColumn("parent", first.over(Window.partitionBy("trace_id", "link.id"))).filter("not link.child or parent.position <> position")
+
+    is_child = F.col("link.child")
+    inside = placed.select(
+        "trace_id", F.when(is_child, F.col("parent.position")).otherwise(F.col("position")).alias("of"), F.when(is_child, F.col("parent.owner")).otherwise(F.col("owner")).alias("owner"),
+        F.when(~is_child, F.col("end") - F.col("start")).alias("duration"),
+        F.when(is_child, F.greatest("start", "parent.start")).alias("low"), F.when(is_child, F.least("end", "parent.end")).alias("high"),
+    )
+    earlier = Window.partitionBy("trace_id", "of").orderBy(F.col("low").asc_nulls_first(), "high").rowsBetween(Window.unboundedPreceding, -1)
+    seen = F.coalesce(F.max("high").over(earlier), F.col("low"))
+    covered = F.greatest(F.col("high") - F.greatest("low", seen), F.lit(0))
+    sums = inside.withColumn("covered", F.coalesce(covered, F.lit(0))).groupBy("owner.service", "owner.operation").agg(
+        F.count("duration").alias("spans"), F.sum("duration").alias("total_us"), F.sum("covered").alias("covered")
+    )
+    return sums.select("service", "operation", "spans", "total_us", (F.col("total_us") - F.col("covered")).alias("self_us"))

@@ -123,3 +123,16 @@ def failure_report_build(spark: SparkSession, root: str) -> DataFrame:
     """Build and write the evidence of a failure report for every failed test run."""
     tables = [read_table(spark, root, t) for t in ("test_runs", "pull_requests", "lifecycle_events")]
     return materialize(ev.build_evidence(*tables), "failure-reports")
+
+
+def diagnosis_lineage(spark: SparkSession, root: str) -> DataFrame:
+    return ev.diagnosis_lineage(_reports(spark, root))
+
+
+def preview_teardown(spark: SparkSession, root: str) -> DataFrame:
+    """Say which records go with their environments, and write the three tables without them."""
+    kept, verdicts = env.preview_teardown(*(read_table(spark, root, t) for t in ("previews", "test_plans", "test_runs", "lifecycle_events")))
+    out = work_dir(spark, "preview-teardown")
+    for name, table in kept.items():
+        table.write.parquet(f"{out}/{name}")
+    return verdicts

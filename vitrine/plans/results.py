@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.operators import outcomes
+from vitrine.operators import outcomes, responses, run_history
 from vitrine.operators import results as ops
 from vitrine.operators.changes import REPORT_MARKER
 from vitrine.session import materialize, work_dir
@@ -57,8 +57,8 @@ def test_log_tally(spark: SparkSession, root: str) -> DataFrame:
 def check_responses(spark: SparkSession, root: str) -> DataFrame:
     """Judge what the smoke and regression checks got back from the API; calls that are no checks are left out."""
     expected = ops.expectations(spark)
-    responses = read_table(spark, root, "api_responses").select("response_id", "run_id", "suite", "name", "url", "status", "body", "error")
-    return ops.check_responses(responses.join(expected, ["suite", "name"], "left_semi"), expected)
+    answers = read_table(spark, root, "api_responses").select("response_id", "run_id", "suite", "name", "url", "status", "body", "error")
+    return ops.check_responses(answers.join(expected, ["suite", "name"], "left_semi"), expected)
 
 
 def suite_duration_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -79,3 +79,15 @@ def pull_request_scorecard(spark: SparkSession, root: str) -> DataFrame:
 
 def plan_backtest(spark: SparkSession, root: str) -> DataFrame:
     return outcomes.plan_backtest(read_table(spark, root, "test_plans"), _runs(spark, root))
+
+
+def plan_duration_estimate(spark: SparkSession, root: str) -> DataFrame:
+    return run_history.plan_duration_estimate(read_table(spark, root, "test_plans"), _runs(spark, root))
+
+
+def test_breakages(spark: SparkSession, root: str) -> DataFrame:
+    return run_history.test_breakages(_runs(spark, root))
+
+
+def validate_responses(spark: SparkSession, root: str) -> DataFrame:
+    return responses.validate_responses(read_table(spark, root, "api_responses"))

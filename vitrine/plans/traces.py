@@ -65,3 +65,7 @@ def service_dependencies(spark: SparkSession, root: str) -> DataFrame:
 
 def span_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return ops.span_latency_quantiles(_traces(spark, root))
+
+
+def operation_self_time(spark: SparkSession, root: str) -> DataFrame:
+    return ops.operation_self_time(_traces(spark, root))
