@@ -33,10 +33,10 @@ def py_text(v):
     return json.dumps(v, default=str, separators=(", ", ": ")) if isinstance(v, (list, dict)) else str(v)
 
 
-def as_int(v):
+def as_int(v, booleans=False):
     """int() as the services use it; None when it would raise."""
     if isinstance(v, bool) or v is None:
-        return None
+        return int(v) if booleans and v is not None else None
     if isinstance(v, int):
         return v
     if isinstance(v, Decimal):
@@ -48,9 +48,9 @@ def as_int(v):
     return None
 
 
-def as_decimal(v):
+def as_decimal(v, booleans=False):
     if isinstance(v, bool) or v is None:
-        return None
+        return Decimal(int(v)) if booleans and v is not None else None
     if isinstance(v, (int, Decimal)):
         return Decimal(v)
     if isinstance(v, str):
@@ -90,8 +90,8 @@ def products(category_ids, reqs):
         if not name or b.get("price") is None:
             out[seq] = 400
             continue
-        stock = as_int(b["stock"]) if "stock" in b else 0
-        disc = as_decimal(b["discount_pct"]) if "discount_pct" in b else Decimal(0)
+        stock = as_int(b["stock"], True) if "stock" in b else 0
+        disc = as_decimal(b["discount_pct"], True) if "discount_pct" in b else Decimal(0)
         price = as_decimal(b["price"])
         cat = b.get("category_id")
         cat_ok = True
@@ -109,7 +109,7 @@ def reviews(product_ids, reqs):
     out = {}
     for seq, pid, body in reqs:
         b = body_of(body)
-        rating = as_int(b["rating"]) if "rating" in b else 0
+        rating = as_int(b["rating"], True) if "rating" in b else 0
         if rating is None:
             out[seq] = 500
         elif not 1 <= rating <= 5:
@@ -143,7 +143,9 @@ def orders(stock, reqs):
             key = int(pid)
         elif isinstance(pid, str) and re.fullmatch(r"[+-]?[0-9]+", pid.strip(WS)):
             key = int(pid.strip(WS))
-        if key not in stock:
+        if isinstance(pid, bool) or (key is None and not isinstance(pid, Decimal)):
+            out[seq] = 500
+        elif key not in stock:
             out[seq] = 404
         elif stock[key] < q:
             out[seq] = 409

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from vitrine.operators import results as ops
 from vitrine.plans import results as jobs
@@ -185,6 +186,8 @@ def test_check_responses_rules(spark):
         "products_list": (True, None), "health": (False, "expected 200 got 500"), "/healthz": (False, "timeout"),
         "unknown_check": (True, None), "related_products": (True, None),
     }
+    no_body = resp.filter("name = 'products_list'").withColumn("body", F.lit(None).cast("string"))
+    assert ops.check_responses(no_body, ops.expectations(spark)).first().reason == "response check failed"
 
 
 def test_check_responses_judges_recorded_checks(spark, sf001):

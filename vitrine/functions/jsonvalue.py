@@ -69,11 +69,12 @@ def python_text(v: Column, absent: str) -> Column:
     )
 
 
-def integer_like(v: Column) -> tuple[Column, Column]:
+def integer_like(v: Column, booleans: bool = False) -> tuple[Column, Column]:
     """``int(value)`` as the services apply it to a count or rating.
 
     Returns ``(ok, value)``: a JSON number is truncated toward zero, a string
-    holding an integer is read as that integer; anything else is not ok.
+    holding an integer is read as that integer; anything else is not ok. With
+    ``booleans``, true counts as 1 and false as 0.
     Values are capped to the long range only for comparison purposes by
     returning them as ``decimal(38,0)``.
     """
@@ -85,6 +86,9 @@ def integer_like(v: Column) -> tuple[Column, Column]:
     from_text = int_text.try_cast("decimal(38,0)")
     ok = (k.isin("integer", "number") & truncated_num.isNotNull()) | ((k == "string") & (int_text != "") & from_text.isNotNull())
     value = F.when(k.isin("integer", "number"), truncated_num).when(k == "string", from_text)
+    if booleans:
+        bit = F.when(k == "boolean", F.try_variant_get(v, "$", "boolean").cast("int").cast("decimal(38,0)"))
+        ok, value = ok | bit.isNotNull(), F.coalesce(bit, value)
     return ok, F.when(ok, value)
 
 

@@ -255,13 +255,13 @@ def check_responses(responses: DataFrame, expected: DataFrame, default_status: i
     its text; then the status must equal the expected one (``expected X got Y``);
     then an optional body check must hold (``response check failed``). A check
     without an expectation expects ``default_status``. When neither a status
-    nor an error was recorded the verdict is null (``status not recorded``);
-    a body check is only applied to a recorded body.
+    nor an error was recorded the verdict is null (``status not recorded``). A
+    missing body fails every body check.
     """
     j = responses.join(expected, ["suite", "name"], "left")
     exp = F.coalesce(F.col("expected_status"), F.lit(default_status))
     status_ok = F.col("status") == exp
-    body_ok = F.when(F.col("body_check").isNull() | F.col("body").isNull(), F.lit(True)).otherwise(
+    body_ok = F.when(F.col("body_check").isNull(), F.lit(True)).otherwise(
         F.coalesce(_body_ok(F.col("body_check"), F.col("body")), F.lit(False))
     )
     passed = (

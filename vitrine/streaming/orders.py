@@ -77,15 +77,11 @@ def order_outcomes(requests: DataFrame, products: DataFrame, max_order_id: int)
     )
     f = writes.order_fields(F.col("obj"))
     parsed = r.select(
-        "seq", f["quantity_ok"].alias("quantity_ok"), f["quantity"].cast("long").alias("quantity"),
-        f["product_falsy"].alias("product_falsy"), f["product_id"].alias("product_id"),
+        "seq", f["refused"].alias("refused"), f["quantity"].cast("long").alias("quantity"), f["product_id"].alias("product_id"),
     )
     stock = products.select(F.col("id").alias("product_id"), F.col("stock").cast("long").alias("stock"))
     joined = parsed.join(stock, "product_id", "left")
-    pre = (
-        F.when(~F.col("quantity_ok"), 500).when(F.col("product_falsy") | (F.col("quantity") < 1), 400)
-        .when(F.col("stock").isNull(), 404).when(F.col("quantity") > F.col("stock"), 409)
-    )
+    pre = F.coalesce("refused", F.when(F.col("stock").isNull(), 404).when(F.col("quantity") > F.col("stock"), 409))
     checked = joined.select("seq", "product_id", "quantity", "stock", pre.alias("pre_code"))
     errors = F.create_map(*(F.lit(x) for code, text in ERRORS.items() if text for x in (code, text)))
     refused = checked.filter("pre_code is not null").select(
