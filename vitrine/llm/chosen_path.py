@@ -8,8 +8,8 @@ wanted, so that two similar enough sets keep meeting at some node however deep
 it lies, while others part. Independent trees are repeated until a linked pair
 is found with the wanted probability.
 
-The nodes of all trees are rows of one table. Sets that share a node are first
-compared with its first and last set, which joins groups of near copies at
+The nodes of all trees are rows of one table. Each set is first compared with
+a few hubs, sets that meet many others, which joins groups of near copies at
 linear cost. What still lies in different components is compared
 exhaustively where a node is small, and branched further where it is not.
 Every link is confirmed on the full sets.
@@ -36,7 +36,8 @@ _LEVELS = 32
 _CHOICES = 4  # positions of the signature that a level can choose from
 _POSITIONS = _LEVELS * _CHOICES
 _MULTIPLIERS = mix(np.arange(1, _POSITIONS + 1, dtype=np.uint64)) | np.uint64(1)
-_SKETCH = ["s0", "s1"]  # one bit of each position
+_PARITIES = [f"p{i}" for i in range(16)]  # 1,024 bits; each shingle flips one
+_HUBS = 5
 _SLOTS = 1 << 22
 _BLOCK_ROWS = 2_000
 
@@ -54,7 +55,7 @@ class ChosenPath:
     words: int = 5
     percent: int = 85
     recall: float = 0.999
-    small: int = 50
+    small: int = 1_000
 
     @property
     def smallest(self) -> int:
@@ -105,7 +106,7 @@ def _signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _profiles(docs: DataFrame, rule: ChosenPath) -> DataFrame:
-    """``doc_id, text_key, n, set_id`` of every document; of equal sets in one task only the first has a ``signature``."""
+    """``doc_id, text_key, n, set_id`` of every document; of equal sets in one task only the first has a ``signature`` and parities."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
@@ -124,11 +125,17 @@ def _profiles(docs: DataFrame, rule: ChosenPath) -> DataFrame:
                     if new:
                         for i, row in zip(new, _signatures(list(new.values())), strict=True):
                             signatures[i] = row.tobytes()
+                    bits = np.zeros((len(block), 64 * len(_PARITIES)), np.uint8)
+                    for i, tokens in new.items():
+                        bits[i] = np.bincount((tokens % np.uint64(bits.shape[1])).astype(np.int64), minlength=bits.shape[1]) & 1
+                    parities = np.packbits(bits, axis=1).view(np.int64)
                     columns = [block["doc_id"], block["text_key"], pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), pa.array(signatures, pa.binary())]
-                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n", "set_id", "signature"])
+                    columns += [pa.array(parities[:, k].copy(), mask=np.array([s is None for s in signatures], np.bool_)) for k in range(len(_PARITIES))]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n", "set_id", "signature", *_PARITIES])
 
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
-    return texts.mapInArrow(profile, "doc_id long, text_key long, n long, set_id binary, signature binary")
+    ddl = "doc_id long, text_key long, n long, set_id binary, signature binary, " + ", ".join(f"{p} long" for p in _PARITIES)
+    return texts.mapInArrow(profile, ddl)
 
 
 def _descend(signatures: np.ndarray, tree: np.ndarray, path: np.ndarray, levels: range, branches: float) -> tuple[np.ndarray, np.ndarray]:
@@ -148,9 +155,6 @@ def _descend(signatures: np.ndarray, tree: np.ndarray, path: np.ndarray, levels:
     return row, path
 
 
-_NODE = ["tree", "path", "set", "n", *_SKETCH]
-
-
 def _nodes(sets: DataFrame, levels: range, rule: ChosenPath) -> DataFrame:
     """The nodes that ``sets`` reach at the end of ``levels``: from the roots, or from the column ``path`` of a ``tree``."""
     roots = "path" not in sets.columns
@@ -165,23 +169,16 @@ def _nodes(sets: DataFrame, levels: range, rule: ChosenPath) -> DataFrame:
                 else:
                     at, tree, path = np.arange(len(block)), block["tree"].to_numpy(), block["path"].to_numpy().view(np.uint64)
                 row, path = _descend(signatures[at], tree, path, levels, rule.branches)
-                of = pa.array(at[row])
-                yield pa.RecordBatch.from_arrays([pa.array(tree[row]), pa.array(path.view(np.int64)), *(block[c].take(of) for c in _NODE[2:])], _NODE)
+                yield pa.RecordBatch.from_arrays([pa.array(tree[row]), pa.array(path.view(np.int64)), block["set"].take(pa.array(at[row]))], ["tree", "path", "set"])
 
-    columns = [*([] if roots else ["tree", "path"]), "signature", *_NODE[2:]]
-    return sets.select(*columns).mapInArrow(branch, "tree long, path long, set long, n long, s0 long, s1 long")
+    return sets.select(*([] if roots else ["tree", "path"]), "set", "signature").mapInArrow(branch, "tree long, path long, set long")
 
 
 def _near(rule: ChosenPath) -> Column:
-    """Whether two sets ``x`` and ``y`` can be similar enough, by size and by sketch.
-
-    In a linked pair each bit of the sketch differs with a chance of at most
-    half the distance; six standard deviations are allowed on top.
-    """
-    chance = (1 - rule.percent / 100) / 2
-    most = math.ceil(_POSITIONS * chance + 6 * math.sqrt(_POSITIONS * chance * (1 - chance)))
-    differ = sum((F.bit_count(F.col(f"x_{s}").bitwiseXOR(F.col(f"y_{s}"))) for s in _SKETCH), F.lit(0))
-    return (100 * F.least("x_n", "y_n") >= rule.percent * F.greatest("x_n", "y_n")) & (differ <= most)
+    """Whether two sets ``x`` and ``y`` can be similar enough, by their sizes and the parities that differ."""
+    sizes = 100 * F.least("x_n", "y_n") >= rule.percent * F.greatest("x_n", "y_n")
+    differ = sum((F.bit_count(F.col(f"x_{p}").bitwiseXOR(F.col(f"y_{p}"))) for p in _PARITIES), F.lit(0))
+    return sizes & ((100 + rule.percent) * differ <= (100 - rule.percent) * (F.col("x_n") + F.col("y_n")))
 
 
 def _sided(df: DataFrame, side: str) -> DataFrame:
@@ -219,7 +216,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, rule: ChosenPath) -> DataFram
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, rule: ChosenPath) -> DataFrame:
     """``a, b, similarity`` of those ``pairs(x_set, y_set)`` that are similar enough."""
-    facts = sets.select("set", "n", *_SKETCH)
+    facts = sets.select("set", "n", *_PARITIES)
     likely = pairs.distinct().join(_sided(facts, "x"), "x_set").join(_sided(facts, "y"), "y_set").filter(_near(rule))
     likely = materialize(likely.select(F.col("x_set").alias("a"), F.col("y_set").alias("b")), "likely-pairs")
     ends = likely.select(F.explode(F.array("a", "b")).alias("set")).distinct()
@@ -231,38 +228,59 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, rule: ChosenP
     return materialize(both.filter(100 * F.col("common") >= rule.percent * F.col("all")).select("a", "b", (F.col("common") / F.col("all")).alias("similarity")), "links")
 
 
-def _search(docs: DataFrame, sets: DataFrame, rule: ChosenPath) -> DataFrame:
-    """The links ``a, b, similarity`` that join every component of ``sets``."""
+def _stars(nodes: DataFrame) -> DataFrame:
+    """``x_set, y_set``: every set with the few hubs that it meets most often.
+
+    A node's hub is the set that meets the most others over all nodes; in a
+    group of near copies that is the text they stem from.
+    """
+    fame = nodes.groupBy("set").agg(F.sum("size").alias("fame"))
+    hubs = nodes.select("path", "set").join(fame, "set").groupBy("path").agg(F.max_by("set", "fame").alias("hub"))
+    met = nodes.select("path", "set").join(hubs, "path").filter("set <> hub").groupBy("set", "hub").agg(F.count(F.lit(1)).alias("times"))
+    often = F.slice(F.sort_array(F.collect_list(F.struct("times", "hub")), asc=False), 1, _HUBS)  # a set has a hub for each of its nodes at most
+    pairs = met.groupBy("set").agg(often.alias("hubs")).select("set", F.explode("hubs.hub").alias("hub"))
+    return pairs.select(F.least("set", "hub").alias("x_set"), F.greatest("set", "hub").alias("y_set"))
+
+
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``set, component`` after ``links(a, b, ...)`` have joined some of the ``classes(set, component)``."""
+    if links.isEmpty():
+        return classes
+    return connected_components(classes.union(links.select("a", "b")).toDF("a", "b")).toDF("set", "component")
+
+
+def _search(docs: DataFrame, sets: DataFrame, rule: ChosenPath) -> tuple[DataFrame, DataFrame]:
+    """``set, component`` of the sets that are linked with any, and the links ``a, b, similarity`` that show it."""
     spark, depth = docs.sparkSession, 2
     links = spark.createDataFrame([], "a long, b long, similarity double")
+    classes = spark.createDataFrame([], "set long, component long")
     nodes = _nodes(sets.filter("signature is not null"), range(depth), rule)
     while True:
         nodes = materialize(nodes, "nodes")
-        ends = nodes.groupBy("path").agg(F.min("set").alias("low"), F.max("set").alias("high")).filter("low <> high")
-        nodes = materialize(nodes.join(ends, "path"), "shared-nodes")
-        stars = nodes.select(F.col("set").alias("x_set"), F.explode(F.array("low", "high")).alias("y_set")).filter("x_set <> y_set")
-        stars = stars.select(F.least("x_set", "y_set").alias("x_set"), F.greatest("x_set", "y_set").alias("y_set"))
-        links = links.union(_confirmed(stars, docs, sets, rule))
-
-        merged = connected_components(links.select("a", "b")).toDF("set", "component")
-        placed = nodes.drop("low", "high").join(merged, "set", "left").withColumn("component", F.coalesce("component", "set"))
+        shared = nodes.groupBy("path").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+        nodes = materialize(nodes.join(shared, "path"), "shared-nodes")
+        if depth == 2:  # deeper nodes hold the same groups again
+            found = _confirmed(_stars(nodes), docs, sets, rule)
+            links, classes = links.union(found), _merged(classes, found)
+
+        placed = nodes.drop("size").join(classes, "set", "left").withColumn("component", F.coalesce("component", "set"))
         # sets outside a node's largest component have something left to be compared with
         crowds = placed.groupBy("path", "component").agg(F.count(F.lit(1)).alias("size"))
-        crowds = crowds.groupBy("path").agg(F.sum("size").alias("all"), F.max(F.struct("size", "component")).alias("largest"))
-        crowds = crowds.select("path", (F.col("all") - F.col("largest.size")).alias("outside"), F.col("largest.component").alias("main")).filter("outside > 0")
-        placed = materialize(placed.join(crowds, "path"), "open-nodes")
+        crowds = crowds.groupBy("path").agg((F.sum("size") - F.max("size")).alias("outside"), F.max_by("component", "size").alias("main")).filter("outside > 0")
+        placed = materialize(placed.join(crowds, "path").join(sets.select("set", "n", *_PARITIES), "set"), "open-nodes")
         last = depth == _LEVELS
         small = placed if last else placed.filter(F.col("outside") <= rule.small)
         x, y = _sided(small.filter("component <> main"), "x"), _sided(small, "y")
         # of two sets outside the largest component one is enough to bring the pair up
         apart = (F.col("x_path") == F.col("y_path")) & ((F.col("y_component") == F.col("y_main")) | (F.col("x_component") < F.col("y_component"))) & _near(rule)
         pairs = x.join(y, apart & (F.col("x_component") != F.col("y_component")))
-        links = links.union(_confirmed(pairs.select(F.least("x_set", "y_set").alias("x_set"), F.greatest("x_set", "y_set").alias("y_set")), docs, sets, rule))
+        found = _confirmed(pairs.select(F.least("x_set", "y_set").alias("x_set"), F.greatest("x_set", "y_set").alias("y_set")), docs, sets, rule)
+        links, classes = links.union(found), _merged(classes, found)
         large = placed.filter(F.col("outside") > rule.small)
         if last or large.isEmpty():
-            return links
-        deeper = large.select("tree", "path", "set").join(sets, "set")
-        nodes, depth = _nodes(deeper, range(depth, min(2 * depth, _LEVELS)), rule), min(2 * depth, _LEVELS)
+            return classes, links
+        nodes = _nodes(large.select("tree", "path", "set").join(sets, "set"), range(depth, min(2 * depth, _LEVELS)), rule)
+        depth = min(2 * depth, _LEVELS)
 
 
 def similar_sets(docs: DataFrame, rule: ChosenPath = ChosenPath()) -> tuple[DataFrame, DataFrame]:
@@ -272,13 +290,11 @@ def similar_sets(docs: DataFrame, rule: ChosenPath = ChosenPath()) -> tuple[Data
     sets and span each class; they do not list every similar pair in it.
     """
     profiles = materialize(_profiles(docs, rule), "profiles")
-    bits = F.col("signature")
     sets = profiles.filter("n > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_id"), F.min("text_key").alias("text_key"), F.max("n").alias("n"), F.max(bits).alias("signature")
+        F.min("doc_id").alias("first_id"), F.min("text_key").alias("text_key"), F.max("n").alias("n"), F.max("signature").alias("signature"), *(F.max(p).alias(p) for p in _PARITIES)
     )
-    sets = materialize(_with_sketch(sets).withColumn("set", F.monotonically_increasing_id()), "sets")
-    links = _search(docs, sets, rule)
-    merged = connected_components(links.select("a", "b")).toDF("set", "component")
+    sets = materialize(sets.withColumn("set", F.monotonically_increasing_id()), "sets")
+    merged, links = _search(docs, sets, rule)
     classes = sets.select("set", "set_id", "first_id").join(merged, "set", "left").withColumn("component", F.coalesce("component", "set"))
     firsts = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
     classes = classes.join(firsts, "component").select("set_id", "component_id")
@@ -289,19 +305,6 @@ def similar_sets(docs: DataFrame, rule: ChosenPath = ChosenPath()) -> tuple[Data
     return rows, links
 
 
-def _with_sketch(sets: DataFrame) -> DataFrame:
-    """``sets`` with the lowest bit of every position of the signature in two numbers."""
-
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            whole = [s or bytes(4 * _POSITIONS) for s in batch["signature"].to_pylist()]
-            values = np.frombuffer(b"".join(whole), np.uint32).reshape(-1, _POSITIONS)
-            bits = np.packbits((values & 1).astype(np.uint8), axis=1).view(np.int64)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(bits[:, 0].copy()), pa.array(bits[:, 1].copy())], [*batch.schema.names, *_SKETCH])
-
-    return sets.mapInArrow(fold, "set_id binary, first_id long, text_key long, n long, signature binary, s0 long, s1 long")
-
-
 def near_copies(docs: DataFrame, rule: ChosenPath = ChosenPath()) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs(doc_id, text, ...)``.
 
