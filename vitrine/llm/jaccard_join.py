@@ -38,6 +38,7 @@ from vitrine.session import materialize
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
 _PARITY_LONGS = 16
 _PARITIES = [f"p{i}" for i in range(_PARITY_LONGS)]
+_BLOCK_ROWS = 2_000  # bounds the parities a task holds at once
 _LEVEL_SHIFT = np.uint64(58)  # a token: its words' frequency level, then a hash
 
 
@@ -133,17 +134,17 @@ def _index_entries(tokens: np.ndarray, rare: int, rule: Similarity) -> np.ndarra
 
 
 def _profiles(docs: DataFrame, rule: Similarity, levels, frequent: int) -> DataFrame:
-    """``row, doc_id`` of every document with its set's size, digest (also cut to a number, ``key``), parities and index entries.
+    """``doc_id, text_key`` of every document with its set's size, digest (also cut to a number, ``key``), parities and index entries.
 
     Of equal sets in one task only the first carries entries.
     """
     codes = letter_codes(WHITE_SPACE)
-    fields = [("row", pa.int64()), ("doc_id", pa.int64()), ("n", pa.int64()), ("set_id", pa.binary()), ("key", pa.int64()), ("entries", pa.list_(pa.int64()))]
+    fields = [("doc_id", pa.int64()), ("text_key", pa.int64()), ("n", pa.int64()), ("set_id", pa.binary()), ("key", pa.int64()), ("entries", pa.list_(pa.int64()))]
     schema = pa.schema(fields + [(p, pa.int64()) for p in _PARITIES])
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
-        for batch in batches:
+        for batch in (b.slice(i, _BLOCK_ROWS) for b in batches for i in range(0, len(b), _BLOCK_ROWS)):
             for block in blocks(batch, "text"):
                 ids, sizes, keys, entries, parity = [], [], [], [], np.zeros((len(block), _PARITY_LONGS * 64), np.uint8)
                 for i, tokens in enumerate(_token_sets(block, codes, levels.value, rule.words)):
@@ -156,35 +157,43 @@ def _profiles(docs: DataFrame, rule: Similarity, levels, frequent: int) -> DataF
                     seen.add(key)
                     parity[i] = np.bincount((tokens % np.uint64(parity.shape[1])).astype(np.int64), minlength=parity.shape[1]) & 1
                 bits = np.packbits(parity, axis=1).view(np.int64)
-                columns = [block["row"], block["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), pa.array(keys, pa.int64()), pa.array(entries, pa.list_(pa.int64()))]
+                columns = [block["doc_id"], block["text_key"], pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), pa.array(keys, pa.int64()), pa.array(entries, pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns + [pa.array(bits[:, k].copy()) for k in range(_PARITY_LONGS)], schema=schema)
 
-    ddl = "row long, doc_id long, n long, set_id binary, key long, entries array<long>, " + ", ".join(f"{p} long" for p in _PARITIES)
-    return docs.select("row", F.col("doc_id").cast("long"), "text").mapInArrow(profile, ddl)
+    ddl = "doc_id long, text_key long, n long, set_id binary, key long, entries array<long>, " + ", ".join(f"{p} long" for p in _PARITIES)
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key")).mapInArrow(profile, ddl)
 
 
-def _tokens_of(docs: DataFrame, rows: DataFrame, rule: Similarity, levels) -> DataFrame:
-    """``row, tokens`` of the documents in ``rows``, and of few others.
+def _tokens_of(docs: DataFrame, wanted: DataFrame, rule: Similarity, levels) -> DataFrame:
+    """``doc, tokens`` of the sets in ``wanted(doc, set_id, text_key)``, from the texts they came from.
 
-    The row numbers are folded into a bit table of fixed size, so that texts are read
-    again in place and only sets that are asked for leave their task.
+    The keys of the texts are folded into a bit table of fixed size, so that
+    texts are read again in place and few others are cut into tokens.
     """
     size = 1 << 22
-    slots = rows.select(F.pmod(F.xxhash64("row"), F.lit(size)).cast("int").alias("slot")).distinct().toArrow()["slot"].to_numpy()
-    wanted = np.zeros(size, np.bool_)
-    wanted[slots] = True
-    wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+    slot = F.pmod("text_key", F.lit(size)).cast("int").alias("slot")
+    marked = np.zeros(size, np.bool_)
+    marked[wanted.select(slot).distinct().toArrow()["slot"].to_numpy()] = True
+    marked = docs.sparkSession.sparkContext.broadcast(np.packbits(marked))
     codes = letter_codes(WHITE_SPACE)
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.unpackbits(wanted.value).astype(np.bool_)
+        seen: set[bytes] = set()
         for batch in batches:
-            for block in blocks(batch.filter(pa.array(bits[batch["slot"].to_numpy()])), "text"):
-                sets = [t.view(np.int64) for t in _token_sets(block, codes, levels.value, rule.words)]
-                yield pa.RecordBatch.from_arrays([block["row"], pa.array(sets, pa.list_(pa.int64()))], ["row", "tokens"])
-
-    keyed = docs.select("row", "text", F.pmod(F.xxhash64("row"), F.lit(size)).cast("int").alias("slot"))
-    return keyed.mapInArrow(tokens, "row long, tokens array<long>")
+            slots = batch["slot"].to_numpy()
+            asked = (marked.value[slots >> 3] >> (7 - (slots & 7))) & 1
+            for block in blocks(batch.filter(pa.array(asked.astype(np.bool_))), "text"):
+                found = {}
+                for t in _token_sets(block, codes, levels.value, rule.words):
+                    key = hashlib.blake2b(t, digest_size=16).digest()
+                    if key not in seen:  # copies of a text are one set
+                        seen.add(key)
+                        found[key] = t.view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.list_(pa.int64()))], ["set_id", "tokens"])
+
+    texts = docs.select("text", F.xxhash64("text").alias("text_key")).select("text", slot)
+    found = texts.mapInArrow(tokens, "set_id binary, tokens array<long>")
+    return found.join(wanted.select("doc", "set_id"), "set_id").select("doc", "tokens").dropDuplicates(["doc"])
 
 
 def _near(rule: Similarity) -> Column:
@@ -203,35 +212,29 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, rule: Similari
     facts = sets.select("key", "doc", "n", *_PARITIES)
     likely = pairs.join(_sided(facts, "x"), "x_key").join(_sided(facts, "y"), "y_key").filter(_near(rule))
     likely = materialize(likely.select(F.col("x_doc").alias("a"), F.col("y_doc").alias("b")), "likely-pairs")
-    rows = likely.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-    tokens = _tokens_of(docs, rows, rule, levels).join(rows, "row", "left_semi")
-    both = likely.join(tokens.select(F.col("row").alias("a"), F.col("tokens").alias("s")), "a").join(
-        tokens.select(F.col("row").alias("b"), F.col("tokens").alias("t")), "b"
-    )
+    ends = likely.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    wanted = materialize(sets.select("doc", "set_id", "first.text_key").join(ends, "doc"), "wanted-sets")
+    tokens = _tokens_of(docs, wanted, rule, levels)
+    both = likely.join(tokens.toDF("a", "s"), "a").join(tokens.toDF("b", "t"), "b")
     common = F.size(F.array_intersect("s", "t"))
     both = both.select("a", "b", common.alias("common"), (F.size("s") + F.size("t") - common).alias("all"))
     return materialize(both.filter(100 * F.col("common") >= rule.percent * F.col("all")).select("a", "b", (F.col("common") / F.col("all")).alias("similarity")), "verified")
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``row, doc``: every row of ``docs`` with a number of its own, written so that all later passes see the same one."""
-    return materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-rows")
-
-
-def _grouped(numbered: DataFrame, rule: Similarity) -> tuple[DataFrame, DataFrame]:
-    """``row, doc_id, n, set_id, first`` for every row of :func:`_numbered`, and the links ``set_a, set_b, similarity``.
+def _grouped(docs: DataFrame, rule: Similarity) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, text_key, n, set_id, first`` for every row of ``docs``, and the links ``set_a, set_b, similarity``.
 
     ``first`` describes the first row of the group: the one with the smallest
-    ``doc_id`` (nulls last), then the smallest number. It is null for texts without words.
+    ``doc_id`` (nulls last), then the smallest key of its text. It is null for
+    texts without words.
     """
-    docs = numbered.select("row", "doc.doc_id", "doc.text")
     spark = docs.sparkSession
     table, frequent = _word_levels(docs, rule)
     levels = spark.sparkContext.broadcast(table)
     profiles = materialize(_profiles(docs, rule, levels, frequent), "profiles")
-    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")
     sets = profiles.filter("n > 0").groupBy("set_id").agg(F.min(place).alias("first"), *(F.first(c).alias(c) for c in ("key", "n", *_PARITIES)))
-    sets = materialize(sets.withColumn("doc", F.col("first.row")), "sets")
+    sets = materialize(sets.withColumn("doc", F.monotonically_increasing_id()), "sets")
 
     entries = profiles.select("key", F.explode("entries").alias("entry"))
     several = entries.groupBy("entry").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low <> high").select("entry")
@@ -255,7 +258,7 @@ def _grouped(numbered: DataFrame, rule: Similarity) -> tuple[DataFrame, DataFram
     firsts = merged.join(sets, sets["doc"] == merged["node"]).groupBy("component").agg(F.min("first").alias("group_first"))
     merged = merged.join(materialize(firsts, "group-firsts"), "component")
     classes = sets.join(merged, sets["doc"] == merged["node"], "left").select("set_id", F.coalesce("group_first", "first").alias("first"))
-    groups = profiles.select("row", "doc_id", "n", "set_id").join(classes, "set_id", "left").select("row", "doc_id", "n", "set_id", "first")
+    groups = profiles.select("doc_id", "text_key", "n", "set_id").join(classes, "set_id", "left").select("doc_id", "text_key", "n", "set_id", "first")
     # two sets can each be the hub of an entry they share
     links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "similarity").distinct()
     ends = sets.select("doc", "set_id")
@@ -271,7 +274,7 @@ def similarity_join(docs: DataFrame, rule: Similarity = Similarity()) -> tuple[D
     component; they do not list every pair of similar sets in it, whose number
     grows with the square of its size.
     """
-    groups, links = _grouped(_numbered(docs.select("doc_id", "text")), rule)
+    groups, links = _grouped(docs, rule)
     return groups.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("first.doc_id", "doc_id").alias("component_id"), "set_id"), links
 
 
@@ -297,6 +300,22 @@ def keep_one(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
 
     Rows without an id stay only where no row of their group has one.
     """
-    numbered = _numbered(docs)
-    gone = _grouped(numbered, rule)[0].filter("first.row <> row").select("row")
-    return numbered.join(gone, "row", "left_anti").select("doc.*")
+    groups = materialize(_grouped(docs, rule)[0].filter("first is not null").select("doc_id", "text_key", "first"), "groups")
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    rest = docs.join(_named(groups.filter(~is_first)), _same_row(docs), "left_anti")
+    repeated = materialize(groups.filter(is_first).groupBy("doc_id", "text_key").count().filter("count > 1"), "repeated-rows")
+    if repeated.isEmpty():
+        return rest
+    copies = rest.join(_named(repeated), _same_row(rest), "left_semi").withColumn(_TEXT_KEY, F.xxhash64("text"))
+    return rest.join(_named(repeated), _same_row(rest), "left_anti").union(copies.dropDuplicates(["doc_id", _TEXT_KEY]).drop(_TEXT_KEY))
+
+
+_TEXT_KEY = "key of the text"  # a name that no table is likely to use
+
+
+def _named(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("doc_id").alias("id of the row"), F.col("text_key").alias(_TEXT_KEY)).distinct()
+
+
+def _same_row(docs: DataFrame) -> Column:
+    return docs["doc_id"].cast("long").eqNullSafe(F.col("id of the row")) & (F.xxhash64(docs["text"]) == F.col(_TEXT_KEY))
