@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,25 +79,35 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     total = pieces.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
     groups = max(1, math.ceil(total / capacity / _GROUP_SEQUENCES))
-    place = F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)).alias("_group")
+    # by the whole row, so that rows without an id are dealt out too
+    place = F.pmod(F.xxhash64(*(name for name, kind in pieces.dtypes if not kind.startswith(("map", "variant")))), F.lit(groups))
 
-    def fill(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "start"], ignore_index=True)
-        sequence, rows["offset"] = first_fit_decreasing(rows["length"].to_numpy(), capacity)
-        rows["sequence_id"] = rows["_group"].astype("int64") * (1 << 32) + sequence
-        return rows.drop(columns="_group")
+    def fill(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+        sequence, offset = first_fit_decreasing(rows["length"].to_numpy(), capacity)
+        first = rows["group of sequences"].to_numpy().astype(np.int64) << 32
+        return rows.drop(["group of sequences"]).append_column("sequence_id", pa.array(first + sequence)).append_column("offset", pa.array(offset))
 
-    schema = ", ".join([*(f"`{name}` {kind}" for name, kind in pieces.dtypes), "offset long", "sequence_id long"])
-    return pieces.select("*", place).groupBy("_group").applyInPandas(fill, schema)
+    schema = ", ".join([*(f"`{name}` {kind}" for name, kind in pieces.dtypes), "sequence_id long", "offset long"])
+    return pieces.select("*", place.alias("group of sequences")).groupBy("group of sequences").applyInArrow(fill, schema)
 
 
 def sequences(packed: DataFrame, capacity: int = 4096, pad_id: int = 0) -> DataFrame:
-    """``sequence_id, ids``: the packed pieces (with their ``ids``) joined up and padded to ``capacity`` ids."""
-    parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
+    """``sequence_id, doc_ids, ids``: the packed pieces (with their ``ids``) joined up and padded to ``capacity`` ids."""
+    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     joined = packed.groupBy("sequence_id").agg(parts.alias("parts"))
     ids = F.aggregate("parts", F.lit(b""), lambda all_, part: F.concat(all_, part["ids"]))
     padding = F.lit(np.full(capacity, pad_id, "<u4").tobytes())
-    return joined.select("sequence_id", F.substring(F.concat(ids, padding), F.lit(1), F.lit(4 * capacity)).alias("ids"))
+    return joined.select("sequence_id", F.col("parts.doc_id").alias("doc_ids"), F.substring(F.concat(ids, padding), F.lit(1), F.lit(4 * capacity)).alias("ids"))
+
+
+def training_sequences(docs: DataFrame, path: str | None = None, capacity: int = 4096) -> DataFrame:
+    """The documents of ``docs(doc_id, text, ...)`` as padded sequences of token ids, ready to train on.
+
+    Returns ``sequence_id``, ``doc_ids`` (the document of each piece, in order)
+    and ``ids``, ``capacity`` little-endian unsigned 32-bit numbers.
+    """
+    return sequences(pack(cut(token_ids(docs, path or tokenizer_path(WORD_BPE)), capacity), capacity), capacity)
 
 
 def pack_documents(docs: DataFrame, path: str | None = None, capacity: int = 4096) -> DataFrame:

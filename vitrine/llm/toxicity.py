@@ -131,11 +131,12 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
 
 
 def _scores(model: ToxicityModel):
-    wanted, weights = np.zeros(1 << model.bits, np.bool_), np.zeros(1 << model.bits)
-    wanted[model.slots], weights[model.slots] = True, model.weights
+    wanted, order = np.zeros(1 << model.bits, np.bool_), np.argsort(model.slots)
+    wanted[model.slots] = True
+    slots, weights = model.slots[order], model.weights[order]
 
     def score(texts: pa.Array) -> np.ndarray:
-        sums = np.array([weights[_slots(text.as_py(), model.bits, wanted)].sum() for text in texts], np.float64)
+        sums = np.array([weights[np.searchsorted(slots, _slots(text.as_py(), model.bits, wanted))].sum() for text in texts], np.float64)
         return 1 / (1 + np.exp(-np.clip(sums + model.intercept, -500, 500)))
 
     return score
@@ -156,7 +157,9 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def remove_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
-    """``docs`` without the rows that score ``limit`` or more."""
+    """``docs`` without the rows that score ``limit`` or more; a model without n-grams tells no texts apart and removes none."""
+    if not len(model.slots):
+        return docs
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = _scores(model)
