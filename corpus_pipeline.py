@@ -14,23 +14,28 @@ from vitrine.session import materialize
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the learned quality rules keep."""
     return quality_rules.remove_poor(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def harmless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that do not score as toxic."""
     return toxicity.remove_toxic(docs, toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
 
 def distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near duplicates."""
     return jaccard_join.keep_one(docs)
 
 
 def unseen(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without passages of the benchmark."""
     return decontaminate.remove_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packing.pack_documents(docs)
+    """The documents as padded sequences of token ids."""
+    return packing.training_sequences(docs)
 
 
 STAGES = [("quality rules", quality), ("toxicity", harmless), ("n-gram Jaccard join", distinct), ("benchmark decontamination", unseen), ("packing", packed)]
