@@ -26,6 +26,7 @@ ORACLES = {
     "category_report": catalog.CATEGORY_REPORT_SQL,
     "daily_orders_by_category": catalog.DAILY_ORDERS_BY_CATEGORY_SQL,
     "reviewer_activity": catalog.REVIEWER_ACTIVITY_SQL,
+    "product_recommendations": catalog.PRODUCT_RECOMMENDATIONS_SQL,
 }
 
 
@@ -191,3 +192,13 @@ def test_distinct_reviewers_within_five_percent(spark, sf001):
     assert rows and all(r.n is not None and r.reviews is not None for r in rows)
     for r in rows:
         assert r.reviews == r.n and abs(r.approx_authors - r.exact) <= 0.05 * r.exact
+
+
+def test_recommendations_count_people_once(spark):
+    # made-up reviewers: x rates product 1 twice, anonymous visitors are nobody, product 3 is out of stock
+    rated = [("x", 1), ("x", 1), ("x", 2), ("x", 3), ("y", 1), ("y", 4), ("z", 1), ("z", 4), (" Anonymous ", 1), (" Anonymous ", 5), ("w", 9), ("w", None)]
+    reviews = [(i, pid, author, 4, None, T0) for i, (author, pid) in enumerate(rated)]
+    p, _, r, _ = _catalog(spark, [_p(1), _p(2), _p(3, stock=0), _p(4), _p(5)], reviews=reviews)
+    got = sorted(tuple(row) for row in catalog.product_recommendations(r, p).collect())
+    assert got == [(1, 1, 4, 2), (1, 2, 2, 1), (2, 1, 1, 1), (3, 1, 1, 1), (3, 2, 2, 1), (4, 1, 1, 2)]
+    assert catalog.product_recommendations(r.limit(0), p).count() == 0

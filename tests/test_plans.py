@@ -24,7 +24,7 @@ JOBS = {
         "list_categories", "list_products", "product_details", "list_reviews", "list_orders", "catalog_stats",
         "discounted_products", "related_products", "search_products", "top_rated", "product_cards",
         "product_cards_template", "category_sections", "category_report", "daily_orders_by_category",
-        "reviewer_activity", "distinct_reviewers_approx"]},
+        "reviewer_activity", "product_recommendations", "distinct_reviewers_approx"]},
     **{n: getattr(traces, n) for n in [
         "read_spans", "list_services", "find_traces", "trace_summaries", "span_details", "span_log_messages",
         "service_error_rates", "operation_latency", "http_status_breakdown", "span_depths", "trace_critical_path",

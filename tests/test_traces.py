@@ -189,3 +189,22 @@ def test_depth_cycle_is_null(spark):
     spans = [_span("a", 0, 1, parent="b"), _span("b", 0, 1, parent="a"), _span("c", 0, 1), _span("d", 0, 1, parent="c")]
     got = {r.span_id: (r.depth, r.root_span_id) for r in ops.span_depths(_traces_df(spark, [spans])).collect()}
     assert got == {"a": (None, None), "b": (None, None), "c": (0, "c"), "d": (1, "c")}
+
+
+def test_one_very_large_trace(spark):
+    n = 50_000
+    spans = [_span("s0", 0, n)] + [_span(f"s{i}", i, n - i, parent=f"s{i - 1 if i % 2 else i // 2}") for i in range(1, n)]
+    want = [0]
+    for i in range(1, n):
+        want.append(want[i - 1 if i % 2 else i // 2] + 1)
+    df = _traces_df(spark, [spans])
+    assert {r.position: r.depth for r in ops.span_depths(df).collect()} == dict(enumerate(want))
+    path = ops.trace_critical_path(df).orderBy("step").collect()
+    assert path[0].span_id == "s0" and [r.step for r in path] == list(range(len(path)))
+
+
+def test_critical_path_ties_and_cycles(spark):
+    tie = [_span("r", 0, 10), _span("q", 0, 10), _span("x", 0, 5, parent="r"), _span("y", 1, 4, parent="r"), _span("r", 3, 1, parent="x")]
+    cycle = [_span("a", 0, 1, parent="b"), _span("b", 0, 1, parent="a")]
+    got = ops.trace_critical_path(_traces_df(spark, [tie, cycle])).orderBy("trace_id", "step").collect()
+    assert [(r.trace_id, r.position, r.self_us) for r in got] == [("t0", 0, 5), ("t0", 2, 4), ("t0", 4, 1)]

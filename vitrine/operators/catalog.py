@@ -425,6 +425,25 @@ def reviewer_activity(reviews: DataFrame) -> DataFrame:
     )
 
 
+def product_recommendations(reviews: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
+    """For every product, up to ``k`` others in stock that most of the same people reviewed.
+
+    A reviewer is an exact author name; ``anonymous`` in any spelling is nobody.
+    Most people review a single product and are set aside before products are
+    paired, so the pairs grow with what the others reviewed: for one person,
+    with the square of the products they rated.
+    """
+    named = reviews.filter(F.col("author").isNotNull() & ~F.col("author").rlike(r"(?i)^\s*anonymous\s*$"))
+    rated = named.select("author", "product_id").distinct().join(products.select(F.col("id").alias("product_id"), "stock"), "product_id")
+    several = rated.withColumn("_rated", F.count(F.lit(1)).over(Window.partitionBy("author"))).filter("_rated > 1")
+    others = several.filter("stock > 0").select("author", F.col("product_id").alias("recommended_id"))
+    pairs = several.select("author", "product_id").join(others, "author").filter("product_id <> recommended_id")
+    shared = pairs.groupBy("product_id", "recommended_id").agg(F.count(F.lit(1)).alias("shared_reviewers"))
+    order = [F.col("shared_reviewers").desc(), F.col("recommended_id").asc()]
+    best = ordering.top_positions(shared, order, k, partition_by=["product_id"], name="rank")
+    return best.select("product_id", "rank", "recommended_id", "shared_reviewers")
+
+
 def distinct_reviewers_approx(reviews: DataFrame, products: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct authors per category (HyperLogLog++), exact review counts.
 
@@ -586,3 +605,16 @@ SELECT author, COUNT(*) AS reviews, COUNT(DISTINCT product_id) AS products,
        MIN(created_at) AS first_at, MAX(created_at) AS last_at
 FROM {_DISTINCT_REVIEWS} WHERE author IS NOT NULL GROUP BY author
 """
+
+PRODUCT_RECOMMENDATIONS_SQL = r"""
+WITH rated AS (
+  SELECT DISTINCT r.author, p.id, p.stock FROM reviews r JOIN products p ON p.id = r.product_id
+  WHERE r.author IS NOT NULL AND NOT regexp_full_match(r.author, '(?i)\s*anonymous\s*')
+), shared AS (
+  SELECT a.id AS product_id, b.id AS recommended_id, COUNT(*) AS shared_reviewers
+  FROM rated a JOIN rated b ON a.author = b.author AND a.id <> b.id AND b.stock > 0 GROUP BY ALL
+)
+SELECT product_id, ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY shared_reviewers DESC, recommended_id) AS rank,
+       recommended_id, shared_reviewers
+FROM shared QUALIFY rank <= 5
+"""

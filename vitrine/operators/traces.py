@@ -253,115 +253,105 @@ def span_latency_quantiles(traces: DataFrame, accuracy: int = 10_000) -> DataFra
     )
 
 
-# Per-trace tree logic in SQL over the typed spans array. `parent` holds, for each
-# span, the 1-based index of the first span whose spanID equals the spanID of
-# its first CHILD_OF reference (0 for a root).
-_PARENTS = """
-transform(spans, s -> cast(coalesce(array_position(
-    transform(spans, x -> x.spanID),
-    try_element_at(filter(coalesce(s.references, array()), r -> r.refType = 'CHILD_OF'), 1).spanID), 0) as int))
-"""
+def _with_parents(spans: DataFrame) -> DataFrame:
+    """``spans(trace_id, position, span, ...)`` with ``parent``, the position of the span's parent, or null for a root.
 
-# Pointer jumping: every span points at an ancestor and knows its distance to it;
-# roots point at themselves. After ceil(log2(n)) + 1 rounds every span that is
-# not caught in a cycle points at its root.
-_JUMP = f"""
+    The parent is the first listed span whose id equals that of the span's
+    first ``CHILD_OF`` reference. Each span is listed under its own id and
+    under its parent's, so that they meet by id: the work grows with the
+    number of spans, however many of them one trace has.
+    """
+    span = F.col("span")
+    child_of = F.filter(F.coalesce(span["references"], F.array()), lambda r: r["refType"] == F.lit("CHILD_OF"))
+    whole = F.struct(*(c for c in spans.columns if c not in ("trace_id", "position")))
+    links = spans.select("trace_id", "position", F.inline(F.array(
+        F.struct(span["spanID"].alias("id"), F.when(F.lit(False), whole).alias("child")),
+        F.struct(F.try_element_at(child_of, F.lit(1))["spanID"].alias("id"), whole.alias("child")),
+    )))
+    first = F.min(F.when(F.col("child").isNull() & F.col("id").isNotNull(), F.col("position"))).over(Window.partitionBy("trace_id", "id"))
+    return links.withColumn("parent", first).filter("child is not null").select("trace_id", "position", "child.*", "parent")
+
+
+# Pointer jumping over `up`, the 1-based places of the parents (0 for a top span):
+# every span points at an ancestor and knows its distance to it; top spans point
+# at themselves. After ceil(log2(n)) + 1 rounds every span that is not caught in
+# a cycle points at its top span.
+_JUMP = """
 aggregate(
-  sequence(0, cast(ceil(log2(size(spans) + 1)) as int) + 1),
+  sequence(0, cast(ceil(log2(size(up) + 1)) as int) + 1),
   named_struct(
-    'a', transform(parent, (p, i) -> if(p = 0, i + 1, p)),
-    'd', transform(parent, p -> if(p = 0, 0, 1))),
+    'a', transform(up, (p, i) -> if(p = 0, i + 1, p)),
+    'd', transform(up, p -> if(p = 0, 0, 1))),
   (acc, _) -> named_struct(
     'a', transform(acc.a, x -> try_element_at(acc.a, x)),
     'd', transform(acc.d, (dd, i) -> dd + if(try_element_at(acc.a, i + 1) = i + 1, 0, try_element_at(acc.d, try_element_at(acc.a, i + 1))))))
 """
 
 
-def span_depths(traces: DataFrame) -> DataFrame:
-    """Each span's depth in its trace tree and the root it reaches via CHILD_OF references.
+def _with_tops(nodes: DataFrame) -> DataFrame:
+    """``trace_id, nodes, jump`` from rows ``trace_id, node``, where a node has ``position`` and ``up``.
 
-    Computed on the trace row with O(n log n) array operations; spans in a
-    reference cycle get null depth and root.
+    ``jump`` holds the place of each node's top span and the distance to it.
     """
-    t = parse_traces(traces, span_schema("spanID", "references")).filter(F.size("spans") > 0)
-    with_parent = t.select("trace_id", "spans", F.expr(_PARENTS).alias("parent"))
-    bound = F.expr(
-        "element_at(transform(array(parent), parent -> " + _JUMP + "), 1)"
-    )
-    jumped = with_parent.select("trace_id", "spans", "parent", bound.alias("j"))
-    zipped = jumped.select(
-        "trace_id",
-        F.posexplode(F.arrays_zip(F.col("spans"), F.col("j")["a"].alias("a"), F.col("j")["d"].alias("d"))).alias("position", "z"),
-        "parent",
-        "spans",
-    )
-    root_idx = F.col("z")["a"]
-    resolved = F.try_element_at(F.col("parent"), root_idx.cast("int")) == 0
-    return zipped.select(
-        "trace_id", F.col("position").cast("int"),
-        F.col("z")["spans"]["spanID"].alias("span_id"),
-        F.when(resolved, F.col("z")["d"]).cast("int").alias("depth"),
-        F.when(resolved, F.try_element_at(F.col("spans"), root_idx.cast("int"))["spanID"]).alias("root_span_id"),
-    )
+    trees = nodes.groupBy("trace_id").agg(F.array_sort(F.collect_list("node")).alias("nodes"))
+    # bound to a lambda variable, so that the optimiser cannot copy the loop into the expressions that use it
+    jump = F.expr(f"element_at(transform(array(transform(nodes, n -> n.up)), up -> {_JUMP}), 1)")
+    return trees.select("trace_id", "nodes", jump.alias("jump"))
 
 
-# Critical path: start at the root that ends last; at each step move to the child
-# (by the parent indices above) that ends last, ties to the earlier-listed span.
-# The walk stops at a span without children; a visited span is never re-entered.
-# It works on two primitive arrays only: `parent` and `ends` (start + duration).
-_IDX = "if(size(parent) = 0, cast(array() as array<int>), sequence(1, size(parent)))"
-_CRITICAL = f"""
-aggregate(
-  {_IDX},
-  array(array_max(transform(filter({_IDX}, i -> try_element_at(parent, i) = 0),
-        i -> named_struct('e', try_element_at(ends, i), 'neg', -i, 'i', i))).i),
-  (path, _) -> if(try_element_at(path, -1) is null, path,
-    concat(path, array(array_max(transform(
-      filter({_IDX}, j -> try_element_at(parent, j) = try_element_at(path, -1) and not array_contains(path, j)),
-      j -> named_struct('e', try_element_at(ends, j), 'neg', -j, 'i', j))).i))))
-"""
+def span_depths(traces: DataFrame) -> DataFrame:
+    """Each span's depth in its trace tree and the root it reaches via CHILD_OF references.
+
+    Parents are found by a shuffle on span ids, depths by O(n log n) array
+    operations on their positions; spans in a reference cycle get null depth
+    and root.
+    """
+    parsed = parse_traces(traces, span_schema("spanID", "references"))
+    spans = _with_parents(parsed.select("trace_id", F.posexplode("spans").alias("position", "span")))
+    node = F.struct("position", (F.coalesce("parent", F.lit(-1)) + 1).alias("up"), F.col("span.spanID").alias("span_id"))
+    found = """inline(element_at(transform(array(jump), j -> transform(nodes, (n, i) -> named_struct(
+        'position', n.position, 'span_id', n.span_id,
+        'depth', if(try_element_at(nodes, try_element_at(j.a, i + 1)).up = 0, try_element_at(j.d, i + 1), null),
+        'root_span_id', if(try_element_at(nodes, try_element_at(j.a, i + 1)).up = 0, try_element_at(nodes, try_element_at(j.a, i + 1)).span_id, null)))), 1))"""
+    return _with_tops(spans.select("trace_id", node.alias("node"))).select("trace_id", F.expr(found))
 
 
 def trace_critical_path(traces: DataFrame) -> DataFrame:
     """The chain of spans that ends each trace: from the root that finishes last,
-    repeatedly the child that finishes last.
+    repeatedly the child that finishes last; ties go to the span listed first.
 
     One row per step: trace_id, step (0-based from the root), position, span_id,
     service, operation, start_us, end_us, and self_us, the part of the span's
     time not covered by the next step.
+
+    Of the children of each span only the last to finish keeps its link; the
+    path is then all spans whose links lead up to the last root.
     """
-    t = parse_traces(
-        traces, span_schema("spanID", "references", "startTime", "duration", "processID", "operationName")
-    ).filter(F.size("spans") > 0)
-    with_parent = t.select(
-        "trace_id", "spans", "processes", F.expr(_PARENTS).alias("parent"),
-        F.transform(
-            "spans", lambda s: F.coalesce(s["startTime"], F.lit(0).cast("long")) + F.coalesce(s["duration"], F.lit(0).cast("long"))
-        ).alias("ends"),
-    )
-    bound = F.expr(
-        "element_at(transform(array(named_struct('parent', parent, 'ends', ends)), st -> "
-        + _CRITICAL.replace("parent", "st.parent").replace("ends", "st.ends")
-        + "), 1)"
+    fields = span_schema("spanID", "references", "startTime", "duration", "processID", "operationName")
+    spans = _with_parents(explode_spans(parse_traces(traces, fields)))
+    start, duration = (F.coalesce(F.col("span")[name], F.lit(0).cast("long")) for name in ("startTime", "duration"))
+    timed = spans.select(
+        "trace_id", "position", "parent", start.alias("start_us"), (start + duration).alias("end_us"), duration.alias("duration"),
+        F.col("span.spanID").alias("span_id"), F.coalesce("service_name", F.lit(MISSING)).alias("service"),
+        F.coalesce(F.col("span.operationName"), F.lit(MISSING)).alias("operation"),
     )
-    pathed = with_parent.select(
-        "trace_id", "spans", "processes",
-        F.filter(bound, lambda x: x.isNotNull()).alias("path"),
-    )
-    steps = pathed.select("trace_id", "spans", "processes", "path", F.posexplode("path").alias("step", "idx"))
-    span = F.try_element_at(F.col("spans"), F.col("idx"))
-    nxt = F.try_element_at(F.col("spans"), F.try_element_at(F.col("path"), F.col("step") + 2))
-    start = F.coalesce(span["startTime"], F.lit(0).cast("long"))
-    end = start + F.coalesce(span["duration"], F.lit(0).cast("long"))
-    nxt_dur = F.coalesce(nxt["duration"], F.lit(0).cast("long"))
-    return steps.select(
-        "trace_id", F.col("step").cast("int"), (F.col("idx") - 1).cast("int").alias("position"),
-        span["spanID"].alias("span_id"),
-        F.coalesce(service_of(span, F.col("processes")), F.lit(MISSING)).alias("service"),
-        F.coalesce(span["operationName"], F.lit(MISSING)).alias("operation"),
-        start.alias("start_us"), end.alias("end_us"),
-        F.greatest(end - start - nxt_dur, F.lit(0).cast("long")).alias("self_us"),
+    last = F.max(F.struct("end_us", (-F.col("position")).alias("listed"))).over(Window.partitionBy("trace_id", "parent"))
+    chosen = timed.withColumn("chosen", last["listed"] == -F.col("position"))
+    details = F.struct("span_id", "service", "operation", "start_us", "end_us", "duration")
+    node = F.struct(
+        "position", F.when(F.col("chosen"), F.coalesce("parent", F.lit(-1)) + 1).otherwise(0).alias("up"),
+        (F.col("chosen") & F.col("parent").isNull()).alias("is_last_root"), F.when(F.col("chosen"), details).alias("span"),
     )
+    path = """element_at(transform(array(jump), j -> array_sort(filter(
+        transform(nodes, (n, i) -> if(try_element_at(nodes, try_element_at(j.a, i + 1)).is_last_root,
+            named_struct('step', try_element_at(j.d, i + 1), 'position', n.position, 'span', n.span), null)),
+        s -> s is not null))), 1)"""
+    paths = _with_tops(chosen.select("trace_id", node.alias("node"))).select("trace_id", F.expr(path).alias("path"))
+    next_duration = "coalesce(try_element_at(path, s.step + 2).span.duration, 0)"
+    return paths.select("trace_id", F.expr(f"""inline(transform(path, s -> named_struct(
+        'step', s.step, 'position', s.position, 'span_id', s.span.span_id, 'service', s.span.service, 'operation', s.span.operation,
+        'start_us', s.span.start_us, 'end_us', s.span.end_us,
+        'self_us', greatest(s.span.end_us - s.span.start_us - {next_duration}, 0L))))"""))
 
 
 def service_dependencies(traces: DataFrame) -> DataFrame:

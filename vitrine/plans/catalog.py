@@ -92,6 +92,10 @@ def reviewer_activity(spark: SparkSession, root: str) -> DataFrame:
     return catalog.reviewer_activity(read_table(spark, root, "reviews"))
 
 
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.product_recommendations(read_table(spark, root, "reviews"), read_table(spark, root, "products"))
+
+
 def distinct_reviewers_approx(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return catalog.distinct_reviewers_approx(t["reviews"], t["products"])
