@@ -8,6 +8,8 @@ every stored payload against its digest.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,16 +25,18 @@ def base32_sha1(payload: Column) -> Column:
 
 
 def _record_id(page_id: str) -> Column:
-    return F.concat(F.lit("<urn:page:"), F.coalesce(F.col(page_id).cast("string"), F.lit("")), F.lit(">"))
+    """A page and its payload: a page fetched again with another payload gets a record of its own."""
+    return F.concat(F.lit("<urn:page:"), F.coalesce(F.col(page_id).cast("string"), F.lit("")), F.lit(":"), F.col("sha1"), F.lit(">"))
 
 
-def _header(page_id: str, refers_to: str) -> Column:
+def _header(page_id: str, refers_to: str, captured: datetime) -> Column:
     """The header of a page's record, each line ended by CR LF, with an empty line last."""
     revisit = F.col(refers_to).isNotNull()
     lines = [
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: "), _record_id(page_id)),
+        F.lit(f"WARC-Date: {captured.astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace(F.coalesce("url", F.lit("")), "[\r\n]+", " ")),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), _record_id(refers_to))),
         F.when(revisit, F.lit(f"WARC-Profile: {_REVISIT_PROFILE}")),
@@ -43,14 +47,15 @@ def _header(page_id: str, refers_to: str) -> Column:
     return F.concat(F.concat_ws("\r\n", *lines), F.lit("\r\n\r\n"))
 
 
-def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
+def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0, captured: datetime | None = None) -> None:
     """Archive ``pages(page_id, url, html)`` in ``folder`` as the tables ``headers`` and ``payloads``.
 
     The payload is the html in UTF-8 (null: empty). Of pages with equal
     payloads of at least ``least_bytes`` bytes, the one with the largest id is
     a response and the others are revisits of it; pages with smaller payloads
     are all responses. Rows that repeat an id and a payload share its record
-    type. Other columns are ignored.
+    type, and a row without an id is a response. Other columns are ignored.
+    Records are dated ``captured``, or else the time of this call.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     pages = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
@@ -59,12 +64,20 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
     first = digests.groupBy("digest").agg(F.max("page_id").alias("keeper"))
     records = digests.join(first, "digest")
     refers_to = F.when((F.col("size") >= least_bytes) & (F.col("page_id") < F.col("keeper")), F.col("keeper"))
-    records.withColumn("refers_to", refers_to).select("digest", _header("page_id", "refers_to").alias("header")).write.parquet(f"{folder}/headers")
+    records.withColumn("refers_to", refers_to).select("digest", _header("page_id", "refers_to", captured or datetime.now(timezone.utc)).alias("header")).write.parquet(f"{folder}/headers")
     # pages whose payload another page stores: mostly few, so that the payloads themselves need not be shuffled;
     # an id alone does not tell, as a page fetched again can have another payload
-    stored_elsewhere = materialize(records.filter("page_id < keeper").select("page_id", "digest"), "repeated-pages")
-    kept = pages.withColumn("digest", F.sha2("payload", 256)).join(stored_elsewhere, ["page_id", "digest"], "left_anti")
-    kept.select("digest", "payload").write.parquet(f"{folder}/payloads")
+    elsewhere = F.coalesce(F.col("page_id") < F.col("keeper"), F.col("keeper").isNotNull())
+    stored_elsewhere = materialize(records.filter(elsewhere).select(F.col("page_id").alias("other"), F.col("digest").alias("other_digest")), "repeated-pages")
+    pages = pages.withColumn("digest", F.sha2("payload", 256))
+    kept = pages.join(stored_elsewhere, F.col("page_id").eqNullSafe(F.col("other")) & (F.col("digest") == F.col("other_digest")), "left_anti").select("digest", "payload")
+    # rows that repeat the keeper's id, or that all lack one, would each store the payload: only these are shuffled
+    again = materialize(records.filter(~elsewhere).groupBy("digest").count().filter("count > 1").select("digest"), "repeated-keepers")
+    if again.isEmpty():
+        kept.write.parquet(f"{folder}/payloads")
+    else:
+        once = kept.join(again, "digest", "left_semi").dropDuplicates(["digest"])
+        kept.join(again, "digest", "left_anti").union(once).write.parquet(f"{folder}/payloads")
 
 
 def _checked(payloads: DataFrame) -> DataFrame:
@@ -77,7 +90,7 @@ def _field(name: str, pattern: str) -> Column:
 
 
 def _number(name: str) -> Column:
-    return F.nullif(_field(name, "<urn:page:(-?[0-9]*)>"), F.lit("")).cast("long")
+    return F.nullif(_field(name, "<urn:page:(-?[0-9]*):[A-Z2-7]+>"), F.lit("")).cast("long")
 
 
 def read_headers(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +102,7 @@ def read_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """``page_id, record, payload``: each original record as written to a WARC file, and the page's full payload."""
-    payloads = _checked(spark.read.parquet(f"{folder}/payloads").dropDuplicates(["digest"]))
+    payloads = _checked(spark.read.parquet(f"{folder}/payloads"))
     body = F.when(F.col("record_type") == "response", F.col("payload")).otherwise(F.lit(b""))
     record = F.concat(F.encode("header", "UTF-8"), body, F.lit(b"\r\n\r\n"))
     return read_headers(spark, folder).join(payloads, "digest").select("page_id", record.alias("record"), "payload")
@@ -104,7 +117,7 @@ def payload_facts(spark: SparkSession, folder: str) -> DataFrame:
     facts = _checked(spark.read.parquet(f"{folder}/payloads")).select(
         "digest", F.octet_length("payload").cast("long").alias("payload_bytes"), base32_sha1(F.col("payload")).alias("payload_digest")
     )
-    return read_headers(spark, folder).join(facts.distinct(), "digest").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return read_headers(spark, folder).join(facts, "digest").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def archive_round_trip(spark, root: str) -> DataFrame:
