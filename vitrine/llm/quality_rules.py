@@ -181,10 +181,10 @@ def _counts(rows: DataFrame, conditions: list[Column]) -> list[tuple[int, int]]:
 def learn(statistics: DataFrame, covering: Covering = Covering()) -> DecisionList:
     """A decision list from ``statistics``: the columns of :func:`text_statistics` and ``bad``, 1 for documents to reject, else 0.
 
-    Two thirds of the rows grow the rules, the others prune them. Without
-    rows of both kinds the list is empty and accepts everything.
+    Two thirds of the rows, drawn by a hash of their statistics, grow the
+    rules, the others prune them. Without rows of both kinds the list is empty and accepts everything.
     """
-    rows = materialize(statistics.select("bad", *_COUNTS, (F.rand(7) < 2 / 3).alias("grows")), "quality-statistics")
+    rows = materialize(statistics.select("bad", *_COUNTS, (F.pmod(F.xxhash64(*_COUNTS), F.lit(3)) > 0).alias("grows")), "quality-statistics")
     rules: list[list[Condition]] = []
     while len(rules) < covering.rules:
         left = rows.filter(reduce(lambda a, rule: a & ~_all(rule), rules, F.lit(True)))
@@ -230,4 +230,6 @@ def quality_verdicts(spark, root: str) -> DataFrame:
 def remove_poor(docs: DataFrame, labels: DataFrame, covering: Covering = Covering()) -> DataFrame:
     """``docs`` without the rows that the base rules or the learned list reject."""
     rules = learn_from_labels(docs, labels, covering)
-    return text_statistics(docs).filter(~base_failed() & rules.accepts()).select(docs.columns)
+    # whole rows in one column, so that no name of theirs meets that of a statistic
+    rows = docs.select(F.struct("*").alias("row"))
+    return text_statistics(rows, "row.text").filter(~base_failed() & rules.accepts()).select("row.*")
