@@ -51,19 +51,47 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return fits.groupBy("url").agg(best).select("url", "best.rule", "best.verdict")
 
 
+def _without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` segments carried out."""
+    steps = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+    walked = F.aggregate(
+        steps, F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))).when(step == ".", done).otherwise(F.concat(done, F.array(step))),
+    )
+    return F.when(path.rlike(r"/\.\.?(/|$)"), F.array_join(walked, "/")).otherwise(path)
+
+
+def resolve(target: Column, url: Column) -> Column:
+    """The address that a link ``target`` names on the page at ``url``.
+
+    A target may be whole or begin with ``//``, ``/``, ``?``, ``#`` or a path
+    segment; ``&amp;`` stands for ``&``.
+    """
+    target = F.replace(target, F.lit("&amp;"), F.lit("&"))
+    site, page = F.regexp_extract(url, r"^(.*?://[^/?#]*)", 1), F.regexp_extract(url, r"^([^?#]*)", 1)
+    folder = F.coalesce(F.nullif(F.regexp_extract(path(url), r"^(.*/)", 1), F.lit("")), F.lit("/"))
+    from_root = F.when(target.startswith("/"), target).otherwise(F.concat(folder, target))
+    file, rest = F.regexp_extract(from_root, r"^([^?#]*)", 1), F.regexp_extract(from_root, r"^[^?#]*(.*)", 1)
+    return (
+        F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(url, "^(.*?:)//", 1), target))
+        .when(target.startswith("?"), F.concat(page, target))
+        .when(target.startswith("#"), F.concat(F.regexp_extract(url, "^([^#]*)", 1), target))
+        .otherwise(F.concat(site, _without_dots(file), rest))
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """``a, b``: each page's url with the one it redirects to or names as canonical, from its ``html``.
 
     Reads ``<link rel="canonical" href=...>`` and ``<meta http-equiv="refresh"
-    content="...url=...">``. A target that begins with ``/`` lies on the page's host.
+    content="...url=...">``; targets are resolved against the page's url.
     """
     link = F.regexp_extract("html", r"(?i)<link\b[^>]*\brel=[\"']?canonical\b[^>]*>", 0)
     meta = F.regexp_extract("html", r"(?i)<meta\b[^>]*\bhttp-equiv=[\"']?refresh\b[^>]*>", 0)
     targets = F.array(F.regexp_extract(link, r"(?i)\bhref=[\"']?([^\"'\s>]+)", 1), F.regexp_extract(meta, r"(?i)\burl=[\"']?([^\"'\s>]+)", 1))
     found = pages.filter("url is not null and html is not null").select("url", F.explode(targets).alias("target")).filter("target <> ''")
-    site = F.regexp_extract("url", r"^(.*?://[^/?#]*)", 1)
-    target = F.when(F.col("target").startswith("/") & ~F.col("target").startswith("//"), F.concat(site, "target")).otherwise(F.col("target"))
-    return found.select(F.col("url").alias("a"), target.alias("b"))
+    return found.select(F.col("url").alias("a"), resolve(F.col("target"), F.col("url")).alias("b"))
 
 
 def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
@@ -86,4 +114,5 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
 
 
 def rule_table(spark, rules: Sequence[tuple[str, str]] = EXAMPLE_RULES) -> DataFrame:
+    """``rule, verdict`` rows for :func:`judge_pages` from pairs of them."""
     return spark.createDataFrame(list(rules), "rule string, verdict string")
