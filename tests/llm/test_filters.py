@@ -7,6 +7,10 @@ import hashlib
 import random
 import re
 from collections import Counter
+from datetime import datetime, timezone
+from urllib.parse import urljoin
+
+from pyspark.sql import functions as F
 
 from vitrine.llm import license_rules, quality_rules, toxicity, url_rules, warc_store
 
@@ -106,6 +110,12 @@ def test_common_notices_and_texts(spark):
         bsd: ["BSD-2-Clause"],
         bsd + names: ["BSD-3-Clause"],
         "One. Two. Three. This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0-only"],
+        "This project is not licensed under the MIT License.": [],
+        "The code isn't released under the GPL but under the zlib license.": ["Zlib"],
+        "It may not be distributed under the terms of the GNU General Public License, version 3.": [],
+        "                                 Apache License\n                           Version 2.0, January 2004\n                        http://www.apache.org/licenses/\n": ["Apache-2.0"],
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007": ["GPL-3.0-only"],
+        "Mozilla Public License Version 2.0\n==================================\n\n1. Definitions": ["MPL-2.0"],
         "The permit was released under a limit of 3 clauses. A licence is long.": [],
     }
     docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
@@ -115,6 +125,21 @@ def test_common_notices_and_texts(spark):
     assert [r.licenses for r in own.orderBy("doc_id").collect() if r.licenses] == [["House-1"], ["Long"]]
 
 
+def test_poor_documents_go_and_columns_stay(spark):
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(60 if i % 2 else 5)), -i, "mine", None) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_words int, _words string, row string")
+    kept = quality_rules.remove_poor(docs, spark.createDataFrame([], "doc_id long, quality int"))
+    assert kept.schema == docs.schema and sorted(map(tuple, kept.collect())) == [r for r in rows if r[0] % 2]
+
+
+def test_link_targets_are_resolved_like_a_browser(spark):
+    pages = ["http://a.org/x/y.html?q=1#f", "https://a.org", "http://a.org/x/"]
+    targets = ["//b.org/c", "/d", "page.html", "../up?a=1&amp;b=2", "./z/../w", "?n=2", "#top", "https://c.org/e&amp;f", "..", "a/b/../../../../r"]
+    df = spark.createDataFrame([(p, t) for p in pages for t in targets], "url string, target string")
+    got = df.select("url", "target", url_rules.resolve(F.col("target"), F.col("url")).alias("found")).collect()
+    assert [(r.url, r.target, r.found) for r in got] == [(r.url, r.target, urljoin(r.url, r.target.replace("&amp;", "&"))) for r in got]
+
+
 def test_blocks_reach_aliases_but_not_allowed_ones(spark):
     link = '<head><link rel="canonical" href="%s"></head>'
     pages = spark.createDataFrame([
@@ -152,3 +177,15 @@ def test_archive_keeps_all_payloads_of_a_page_fetched_again(spark, tmp_path):
     assert sorted((r.page_id, bytes(r.payload)) for r in records) == [(1, b"A"), (1, b"B"), (5, b"A")]
     facts = warc_store.payload_facts(spark, str(tmp_path)).collect()
     assert sorted((f.page_id, f.record_type, f.refers_to or 0) for f in facts) == [(1, "response", 0), (1, "revisit", 5), (5, "response", 0)]
+
+
+def test_archive_stores_each_payload_once(spark, tmp_path):
+    pages = [(1, "u1", "A"), (1, "u1", "A"), (None, "u2", "A"), (None, "u3", "B"), (None, "u4", "B"), (2, "u5", "C"), (2, "u5", "D")]
+    captured = datetime(2026, 3, 1, 12, tzinfo=timezone.utc)
+    warc_store.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path), captured=captured)
+    assert sorted(bytes(r.payload) for r in spark.read.parquet(f"{tmp_path}/payloads").collect()) == [b"A", b"B", b"C", b"D"]
+    records = warc_store.read_records(spark, str(tmp_path)).collect()
+    assert Counter((r.page_id, bytes(r.payload).decode()) for r in records) == Counter((i, h) for i, _, h in pages)
+    assert all(b"\r\nWARC-Date: 2026-03-01T12:00:00Z\r\n" in bytes(r.record) for r in records)
+    names = {re.search(rb"WARC-Record-ID: (\S+)", bytes(r.record))[1] for r in records if r.page_id == 2}
+    assert len(names) == 2

@@ -20,6 +20,12 @@ _LEAD = (
 )
 _LABEL = r"\blicen[sc]ed?(?: identifier| as| is)?(?: the| gnu| a)*"
 
+# a licence denied: "is not licensed under the", "may not be distributed under"; what follows "but" applies again ("but under the")
+_DENIED = (
+    r"\b(?:not|never|no longer|[a-z]+n t)(?: (?:be|been|being|yet|currently|itself))?"
+    r" (?:(?:licen[sc]ed|released|(?:re)?distributed|published|available|provided|covered|offered|shared)(?: \S+){0,8}? under|governed by|subject to)\b.*?(?= but | instead |$)"
+)
+
 
 def _gnu_names() -> list[tuple[str, str]]:
     """The GNU licences by version, each alone or with later versions, and without a version."""
@@ -89,6 +95,13 @@ SENTENCES = (
     ("bsd-advertising", r"all advertising materials mentioning features or use of this software must display"),
     ("bsd-names", r"(?:neither )?the names? .*\bused to endorse or promote products derived from this software"),
     ("unlicense-grant", r"this is free and unencumbered software released into the public domain"),
+    ("apache-2-title", r"apache license version 2\.0 january 2004"),
+    ("gpl-2-title", r"gnu general public license version 2 june 1991"),
+    ("gpl-3-title", r"gnu general public license version 3 29 june 2007"),
+    ("lgpl-2.1-title", r"gnu lesser general public license version 2\.1 february 1999"),
+    ("lgpl-3-title", r"gnu lesser general public license version 3 29 june 2007"),
+    ("agpl-3-title", r"gnu affero general public license version 3 19 november 2007"),
+    ("mpl-2-title", r"mozilla public license version 2\.0$"),
 )
 
 # a licence applies where the sentences of one of its rules follow each other; longer rules stand before their beginnings
@@ -100,6 +113,13 @@ RULES = (
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("Unlicense", ("unlicense-grant",)),
+    ("Apache-2.0", ("apache-2-title",)),
+    ("GPL-2.0-only", ("gpl-2-title",)),
+    ("GPL-3.0-only", ("gpl-3-title",)),
+    ("LGPL-2.1-only", ("lgpl-2.1-title",)),
+    ("LGPL-3.0-only", ("lgpl-3-title",)),
+    ("AGPL-3.0-only", ("agpl-3-title",)),
+    ("MPL-2.0", ("mpl-2-title",)),
     ("all-rights-reserved", ("all-rights",)),
 )
 
@@ -121,11 +141,15 @@ def sentences(text: Column) -> Column:
 
 
 def known_sentences(text: Column, names: Sequence[tuple[str, str]] = NAMES, known: Sequence[tuple[str, str]] = SENTENCES) -> Column:
-    """Identifiers of the licence sentences in a text, in order; a notice has the licence's with ``-notice`` added."""
+    """Identifiers of the licence sentences in a text, in order; a notice has the licence's with ``-notice`` added.
+
+    A notice that denies a licence ("not licensed under ...") gives none.
+    """
     patterns = [(identifier, f"^(?:{pattern})") for identifier, pattern in known]
     patterns += [(f"{licence}-notice", f"(?:{_LEAD}(?: \\S+){{0,12}}?|{_LABEL}) (?:{pattern})") for licence, pattern in names]
     likely = "|".join([_LEAD, _LABEL + " ", *(f"^(?:{pattern})" for _, pattern in known)])
     found = F.filter(F.transform(sentences(text), lambda s: F.trim(s)), lambda s: s.rlike(likely))
+    found = F.transform(found, lambda s: F.regexp_replace(s, _DENIED, "licensed"))
     return F.flatten(F.transform(found, lambda s: F.array_compact(F.array(*(F.when(s.rlike(p), F.lit(i)) for i, p in patterns)))))
 
 
