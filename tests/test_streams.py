@@ -6,7 +6,7 @@ import datetime as dt
 import json
 import tempfile
 
-from vitrine.streaming import assembly, cycles, published
+from vitrine.streaming import assembly, cycles, orders, published
 from vitrine.streaming.events import EVENT_SCHEMA
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -61,3 +61,25 @@ def test_a_late_span_replaces_a_published_trace(spark):
         assembly.wait_until_quiet(query, 0.5)
         query.stop()
         assert [tuple(r) for r in assembly.current_traces(spark, f"{base}/out").collect()] == [want]
+
+
+def test_many_products_share_state_entries(spark):
+    base = tempfile.mkdtemp(prefix="run-")
+    stock = {n: n % 7 for n in range(3000)}
+    products = spark.createDataFrame(list(stock.items()), "id bigint, stock int")
+    placed = spark.createDataFrame([(100,)], "id bigint")
+    wanted = [(seq, 1 + seq * 7919 % 2999, 1 + seq % 4) for seq in range(1, 9001)]
+    want = set()
+    for seq, product, quantity in wanted:
+        accepted = quantity <= stock[product]
+        stock[product] -= quantity * accepted
+        want.add((seq, 201 if accepted else 409, 100 + seq if accepted else None))
+    for n, part in enumerate([wanted[:4000], wanted[4000:]]):
+        rows = [(seq, T0, "POST", "/api/orders", json.dumps({"product_id": product, "quantity": quantity})) for seq, product, quantity in reversed(part)]
+        spark.createDataFrame(rows, orders.REQUEST_SCHEMA).repartition(3).write.parquet(f"{base}/in/{n}")  # several files, in no order
+        query = orders.run_order_allocation(spark, f"{base}/in/*", products, placed, f"{base}/out", f"{base}/ck", max_files_per_trigger=None)
+        query.processAllAvailable()
+        entries = max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["numInputRows"])
+        query.stop()
+        assert entries <= orders.STOCK_ENTRIES
+    assert {(r.seq, r.code, r.order_id) for r in spark.read.parquet(f"{base}/out/outcomes").collect()} == want

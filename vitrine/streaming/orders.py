@@ -1,10 +1,12 @@
 """Stock allocation on a stream of order requests.
 
 Remaining stock per product is keyed state that survives batches and
-restarts and never times out. Within a batch a product's requests are served
-in seq order with the same rounds as the batch allocator, vectorised with
-numpy: refuse what exceeds the remaining stock, accept the prefix whose
-running total fits, refuse the first overflow, repeat on the rest.
+restarts and never times out. Products share a fixed number of state entries,
+so that a batch makes few calls into Python, however many products it names.
+Within a batch the requests of an entry are served in seq order with the same
+rounds as the batch allocator, for all its products at once with numpy: refuse
+what exceeds the remaining stock, accept the prefix whose running total fits,
+repeat on the rest.
 """
 
 from __future__ import annotations
@@ -24,34 +26,45 @@ REQUEST_SCHEMA = "seq bigint, received_at timestamp, method string, path string,
 OUTCOME_SCHEMA = "seq bigint, code int, error string, order_id bigint, product_id bigint, quantity bigint"
 
 
+# products are spread over so many state entries; a checkpoint holds for one number only
+STOCK_ENTRIES = 1024
+_STATE = "products binary, stock binary"
+
+
 def _allocate(max_order_id: int):
     # the fold is defined inside the factory so the pickled function carries it to the workers
-    def fold_stock(left: int, quantities: np.ndarray) -> tuple[np.ndarray, int]:
-        """Serve ``quantities`` in order against ``left``; returns (accepted mask, stock left)."""
-        accepted = np.zeros(len(quantities), dtype=bool)
-        pending = np.arange(len(quantities))
-        while len(pending):
-            q = quantities[pending]
-            pending = pending[q <= left]
-            if not len(pending):
-                break
-            cum = np.cumsum(quantities[pending])
-            over = np.nonzero(cum > left)[0]
-            cut = over[0] if len(over) else len(pending)
-            accepted[pending[:cut]] = True
-            left -= int(cum[cut - 1]) if cut else 0
-            pending = pending[cut + 1:]
-        return accepted, left
+    def fold_stock(left: np.ndarray, product: np.ndarray, quantity: np.ndarray) -> np.ndarray:
+        """Serve requests, ordered by product, against ``left[product]`` and lower it; returns the accepted mask."""
+        accepted = np.zeros(len(quantity), dtype=bool)
+        pending = np.arange(len(quantity))
+        while len(pending := pending[quantity[pending] <= left[product[pending]]]):
+            of, wanted = product[pending], quantity[pending]
+            total = np.cumsum(wanted)
+            first = np.searchsorted(of, of)  # where the product's pending requests begin
+            fits = total - (total - wanted)[first] <= left[of]
+            accepted[pending[fits]] = True
+            np.subtract.at(left, of[fits], wanted[fits])
+            pending = pending[~fits]
+        return accepted
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq")
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["product_id", "seq"], ignore_index=True)
+        ids, first, product = np.unique(pdf["product_id"].to_numpy("int64"), return_index=True, return_inverse=True)
+        left = pdf["stock"].to_numpy("int64")[first]
+        if state.exists:
+            known, stock = (np.frombuffer(part, "<i8") for part in state.get)
+            _, here, there = np.intersect1d(ids, known, assume_unique=True, return_indices=True)
+            left[here] = stock[there]
+            others = ~np.isin(known, ids, assume_unique=True)
+        else:
+            known = stock = np.empty(0, "<i8")
+            others = np.empty(0, bool)
+        accepted = fold_stock(left, product, pdf["quantity"].to_numpy("int64"))
+        state.update((np.concatenate([known[others], ids]).astype("<i8").tobytes(), np.concatenate([stock[others], left]).astype("<i8").tobytes()))
         out = pdf[["seq", "product_id", "quantity"]].copy()
-        left = int(state.get[0]) if state.exists else int(pdf["stock"].iloc[0])
-        accepted, left = fold_stock(left, pdf["quantity"].to_numpy(dtype="int64"))
-        state.update((left,))
         out["code"] = np.where(accepted, 201, 409).astype("int32")
         out["error"] = out["code"].map(ERRORS)
-        out["order_id"] = np.where(out["code"] == 201, max_order_id + out["seq"], None)
+        out["order_id"] = np.where(accepted, max_order_id + out["seq"], None)
         yield out[["seq", "code", "error", "order_id", "product_id", "quantity"]]
 
     return update
@@ -88,9 +101,10 @@ def order_outcomes(requests: DataFrame, products: DataFrame, max_order_id: int)
         "seq", F.col("pre_code").cast("int").alias("code"), errors[F.col("pre_code")].alias("error"),
         F.lit(None).cast("long").alias("order_id"), "product_id", "quantity",
     )
-    keyed = checked.filter("pre_code is null")
-    return refused.unionByName(keyed.groupBy("product_id").applyInPandasWithState(
-        _allocate(max_order_id), OUTCOME_SCHEMA, "left long", "append", GroupStateTimeout.NoTimeout
+    entry = F.pmod(F.xxhash64("product_id"), F.lit(STOCK_ENTRIES)).alias("entry")
+    keyed = checked.filter("pre_code is null").select("seq", "product_id", "quantity", "stock", entry)
+    return refused.unionByName(keyed.groupBy("entry").applyInPandasWithState(
+        _allocate(max_order_id), OUTCOME_SCHEMA, _STATE, "append", GroupStateTimeout.NoTimeout
     ))
 
 
@@ -102,7 +116,9 @@ def run_order_allocation(
 
     Each batch is written under its batch id, so a batch replayed after a
     failure overwrites its own output instead of adding to it. At most
-    ``max_files_per_trigger`` files make a batch, also when a backlog waits.
+    ``max_files_per_trigger`` files make a batch, also when a backlog waits;
+    without that limit a batch takes all files that wait, and only batches
+    need to arrive in seq order, not the files of each.
     """
     reader = spark.readStream.schema(REQUEST_SCHEMA)
     if max_files_per_trigger:
