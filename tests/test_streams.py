@@ -63,6 +63,19 @@ def test_a_late_span_replaces_a_published_trace(spark):
         assert [tuple(r) for r in assembly.current_traces(spark, f"{base}/out").collect()] == [want]
 
 
+def test_the_state_of_a_published_trace_is_dropped(spark):
+    base = tempfile.mkdtemp(prefix="run-")
+    span = json.dumps({"startTime": 5, "duration": 1, "processID": "p1", "tags": []})
+    spans = [(f"t{n}", position, span, "{}") for n in range(50) for position in range(2)]
+    spark.createDataFrame(spans, assembly.SPAN_SCHEMA).coalesce(1).write.parquet(f"{base}/in/0")
+    query = assembly.run_trace_assembly(spark, f"{base}/in/*", f"{base}/out", f"{base}/ck", quiet_seconds=0.5)
+    assembly.wait_until_quiet(query, 0.5)
+    left = query.lastProgress["stateOperators"][0]["numRowsTotal"]
+    query.stop()
+    assert left < 10  # the clock's own rows
+    assert {tuple(r) for r in assembly.current_traces(spark, f"{base}/out").collect()} == {(f"t{n}", 2, 5, 6, 1, False) for n in range(50)}
+
+
 def test_many_products_share_state_entries(spark):
     base = tempfile.mkdtemp(prefix="run-")
     stock = {n: n % 7 for n in range(3000)}

@@ -1,22 +1,19 @@
 """Traces put together from spans that arrive one by one.
 
-The services of a trace report their spans on their own. A trace is published
-once none of its spans has arrived for a while; a span that comes later still
-counts and replaces what was published.
+The services of a trace report their spans on their own. What has arrived of a
+trace is published once none of its spans has arrived for a while; a span that
+comes later still counts: it is published in its turn, and readers put the
+parts of a trace together.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import time
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vitrine.operators.traces import MISSING, service_of, span_in_error
 from vitrine.sources.schemas import PROCESSES, span_schema
@@ -24,8 +21,7 @@ from vitrine.streaming import published
 
 # a span as it arrives: its place in the trace, the span and the processes of its trace as JSON
 SPAN_SCHEMA = "trace_id string, position int, span string, processes string"
-SUMMARY = "trace_id string, span_count bigint, start_us bigint, end_us bigint, services bigint, has_error boolean"
-_STATE = "positions binary, services array<string>, start_us bigint, end_us bigint, has_error boolean"
+_PART = ["trace_id", "arrived_from"]
 
 
 def span_facts(arrived: DataFrame) -> DataFrame:
@@ -41,36 +37,23 @@ def span_facts(arrived: DataFrame) -> DataFrame:
     )
 
 
-def _assemble(quiet_ms: int):
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            positions, services, start, end, error = state.get
-            row = (key[0], len(positions) // 4, start, end, len(services), error)
-            yield pd.DataFrame([row], columns=["trace_id", "span_count", "start_us", "end_us", "services", "has_error"])
-            return
-        positions, services, start, end, error = state.get if state.exists else (b"", [], None, None, False)
-        seen, names = [np.frombuffer(positions, "<i4")], set(services)
-        for spans in batches:  # every fact takes a repeated span without a change
-            seen.append(spans["position"].to_numpy("<i4"))
-            names.update(spans["service"])
-            low, high = int(spans["start_us"].min()), int(spans["end_us"].max())
-            start, end = (low, high) if start is None else (min(start, low), max(end, high))
-            error = bool(error or spans["error"].any())
-        state.update((np.unique(np.concatenate(seen)).tobytes(), sorted(names), start, end, error))
-        state.setTimeoutDuration(quiet_ms)
-
-    return update
-
-
 def assembled_traces(arrived: DataFrame, quiet_seconds: float = 30) -> DataFrame:
-    """A summary of each trace whenever no span of it has arrived for ``quiet_seconds``.
+    """What arrived of each trace, whenever no span of it has arrived for ``quiet_seconds``.
 
-    A trace's state is the places of the spans seen (four bytes each), its
-    services and three figures. It is kept for late spans and never expires.
+    Spans that follow each other closely make one session of their trace; its
+    state is the places of its spans, their services and three figures, and
+    goes once the session is over. Sessions also end while no span arrives at
+    all, since a clock ticks in the same stream (rows with ``tick`` set). The
+    machine's clock must not be set back by more than ``quiet_seconds``.
     """
-    return span_facts(arrived).groupBy("trace_id").applyInPandasWithState(
-        _assemble(int(1000 * quiet_seconds)), SUMMARY, _STATE, "update", GroupStateTimeout.ProcessingTimeTimeout
-    )
+    spans = span_facts(arrived).withColumn("tick", F.lit(False))
+    clock = arrived.sparkSession.readStream.format("rate").option("rowsPerSecond", 1).load().select(F.lit(True).alias("tick"))
+    timed = spans.unionByName(clock, allowMissingColumns=True).withColumn("arrived", F.current_timestamp()).withWatermark("arrived", "0 seconds")
+    session = F.session_window("arrived", f"{int(1000 * quiet_seconds)} milliseconds").alias("session")
+    return timed.groupBy("tick", "trace_id", session).agg(
+        F.collect_set("position").alias("positions"), F.collect_set("service").alias("services"),
+        F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us"), F.bool_or("error").alias("has_error"),
+    ).withColumn("arrived_from", F.col("session.start")).drop("session")
 
 
 def run_trace_assembly(
@@ -81,25 +64,28 @@ def run_trace_assembly(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     traces = assembled_traces(reader.parquet(source), quiet_seconds)
-    writer = traces.writeStream.foreachBatch(published.publisher(sink, ["trace_id"])).option("checkpointLocation", checkpoint).outputMode("update")
-    return writer.trigger(**(trigger or {"processingTime": "1 second"})).start()
+    publish = published.publisher(sink, _PART)
+    writer = traces.writeStream.foreachBatch(lambda batch, number: publish(batch.filter("not tick").drop("tick"), number))
+    return writer.option("checkpointLocation", checkpoint).outputMode("append").trigger(**(trigger or {"processingTime": "1 second"})).start()
+
+
+def _spans_read(batch) -> int:
+    return sum(source["numInputRows"] for source in batch["sources"] if source["description"].startswith("FileStreamSource"))
 
 
 def wait_until_quiet(query: StreamingQuery, quiet_seconds: float = 30) -> None:
     """Block until all spans that have arrived are read and their traces published.
 
-    Batches without input go on to run while traces wait; the first one that
-    starts ``quiet_seconds`` after the last input has ended publishes them all.
+    Batches go on to run with the clock alone; the first one whose watermark
+    lies ``quiet_seconds`` after the last span publishes what still waits.
     """
-    read_until, last = dt.datetime.now(dt.timezone.utc), None
+    last = dt.datetime.now(dt.timezone.utc)
     while query.isActive:
-        progress = query.lastProgress
-        if progress is not None and progress["batchId"] != last:
-            last = progress["batchId"]
-            started = dt.datetime.fromisoformat(progress["timestamp"].replace("Z", "+00:00"))
-            if progress["numInputRows"]:
-                read_until = dt.datetime.now(dt.timezone.utc)
-            elif (started - read_until).total_seconds() > quiet_seconds:
+        batches = query.recentProgress
+        last = max([last, *(dt.datetime.fromisoformat(b["eventTime"]["max"]) for b in batches if _spans_read(b))])
+        if batches and not _spans_read(batches[-1]):
+            watermark = dt.datetime.fromisoformat(batches[-1]["eventTime"]["watermark"])
+            if (watermark - last).total_seconds() > quiet_seconds:
                 return
         time.sleep(0.05)
     if query.exception():
@@ -107,5 +93,15 @@ def wait_until_quiet(query: StreamingQuery, quiet_seconds: float = 30) -> None:
 
 
 def current_traces(spark: SparkSession, sink: str) -> DataFrame | None:
-    """The latest summary of every published trace."""
-    return published.current(spark, sink, ["trace_id"])
+    """One summary of every published trace, over all that has been published of it."""
+    parts = published.current(spark, sink, _PART)
+    if parts is None:
+        return None
+
+    def distinct(column: str) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_list(column)))).cast("long")
+
+    return parts.groupBy("trace_id").agg(
+        distinct("positions").alias("span_count"), F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us"),
+        distinct("services").alias("services"), F.bool_or("has_error").alias("has_error"),
+    )
